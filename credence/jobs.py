@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from credence.plans import prepare
+from credence.plans import explore, metrics, prepare, profile
 from credence.session import fresh_folder
 from credence.sources.splits import read_splits, write_splits
 from credence.sources.tables import read_table
@@ -79,3 +79,120 @@ def prepare_splits(spark: SparkSession, folder: str, output: str | None = None)
 def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare and write the splits once, then count classes from the written output."""
     return prepare.split_class_counts(prepare_splits(spark, folder))
+
+
+# --- Corpus profiles ---
+
+def raw_label_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.raw_label_profile(read_table(spark, folder, "articles"))
+
+
+def labelled_article_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.labelled_article_counts(_articles(spark, folder))
+
+
+def domain_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.domain_label_counts(read_table(spark, folder, "articles"))
+
+
+def duplicate_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.duplicate_label_conflicts(read_table(spark, folder, "articles"))
+
+
+def corpus_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.corpus_null_profile(read_table(spark, folder, "articles"))
+
+
+def approx_distinct_articles(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.approx_distinct_articles(read_table(spark, folder, "articles"))
+
+
+def latest_article_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.latest_article_versions(read_table(spark, folder, "articles"))
+
+
+# --- Model-run metrics over stored predictions ---
+
+def _predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "predictions")
+
+
+def roc_auc_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.roc_auc_by_run(_predictions(spark, folder))
+
+
+def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.roc_auc_binned(_predictions(spark, folder))
+
+
+def accuracy_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.accuracy_by_run(_predictions(spark, folder))
+
+
+def confusion_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.confusion_by_run(_predictions(spark, folder))
+
+
+def repeated_prediction_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.repeated_prediction_rows(_predictions(spark, folder))
+
+
+# --- Explorer ---
+
+def search_all(spark: SparkSession, folder: str, term: str | None = "update") -> DataFrame:
+    return explore.search_all(_predictions(spark, folder), term)
+
+
+def search_title(spark: SparkSession, folder: str, term: str | None = "update") -> DataFrame:
+    return explore.search_title(_predictions(spark, folder), term)
+
+
+def filter_outcome(spark: SparkSession, folder: str, outcome: str = "incorrect") -> DataFrame:
+    return explore.filter_outcome(_predictions(spark, folder), outcome)
+
+
+def decode_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.decode_predictions(_predictions(spark, folder))
+
+
+def add_snippet(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.add_snippet(_predictions(spark, folder))
+
+
+def sort_results(spark: SparkSession, folder: str, key: str = "title",
+                 direction: str = "ascending") -> DataFrame:
+    return explore.sort_results(_predictions(spark, folder), key, direction)
+
+
+def first_pages(spark: SparkSession, folder: str, key: str = "title",
+                direction: str = "ascending", pages: int = 2) -> DataFrame:
+    return explore.first_pages(_predictions(spark, folder), key, direction, pages)
+
+
+def count_matches(spark: SparkSession, folder: str, term: str | None = "", scope: str = "all",
+                  outcome: str = "all") -> DataFrame:
+    return explore.count_matches(_predictions(spark, folder), term, scope, outcome)
+
+
+def explore_predictions(spark: SparkSession, folder: str, term: str | None = "",
+                        scope: str = "all", outcome: str = "all", sort_key: str | None = None,
+                        direction: str | None = "ascending", pages: int = 1) -> DataFrame:
+    return explore.explore_predictions(_predictions(spark, folder), term, scope, outcome,
+                                       sort_key, direction, pages)
+
+
+def article_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Open every row of the first page of the default listing, as a reader clicking through."""
+    predictions = _predictions(spark, folder)
+    listing = explore.explore_predictions(predictions)
+    return explore.article_detail(predictions, listing)
+
+
+def saved_search_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.saved_search_listings(_predictions(spark, folder),
+                                         read_table(spark, folder, "saved_searches"))
+
+
+def saved_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.saved_search_counts(_predictions(spark, folder),
+                                       read_table(spark, folder, "saved_searches"))

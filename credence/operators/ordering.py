@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from credence.session import ensure_checkpoint_dir
 
 _PART = "__range_part"
+_TAG = "__row_tag"
 _VALUE = "__running_value"
 _LOCAL = "__running_local"
 _TOTAL = "__running_total"
@@ -40,12 +41,16 @@ def running_sum(df: DataFrame, value: Column, order: Sequence[Column], out: str,
     """
     ensure_checkpoint_dir(df.sparkSession)
     part_cols = [F.col(c) for c in partition]
+    # A unique tag ends the order, so rows tied on ``order`` (such as repeated copies of one
+    # row) can still be spread over several ranges instead of landing in one.
+    full_order = [*order, F.col(_TAG)]
     ordered = (df.withColumn(_VALUE, value)
-               .repartitionByRange(*part_cols, *order)
+               .withColumn(_TAG, F.monotonically_increasing_id())
+               .repartitionByRange(*part_cols, *full_order)
                .withColumn(_PART, F.spark_partition_id())
                .checkpoint(eager=True))
     last = Window.currentRow if inclusive else -1
-    local_frame = (Window.partitionBy(_PART, *partition).orderBy(*order)
+    local_frame = (Window.partitionBy(_PART, *partition).orderBy(*full_order)
                    .rowsBetween(Window.unboundedPreceding, last))
     with_local = ordered.withColumn(_LOCAL, F.coalesce(F.sum(_VALUE).over(local_frame), F.lit(0)))
     totals = ordered.groupBy(_PART, *partition).agg(F.sum(_VALUE).alias(_TOTAL))
@@ -58,7 +63,7 @@ def running_sum(df: DataFrame, value: Column, order: Sequence[Column], out: str,
         offsets = F.broadcast(offsets)
     joined = with_local.join(offsets, on=[_PART, *partition], how="inner")
     return (joined.withColumn(out, F.col(_OFFSET) + F.col(_LOCAL))
-            .drop(_PART, _VALUE, _LOCAL, _OFFSET))
+            .drop(_PART, _TAG, _VALUE, _LOCAL, _OFFSET))
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], out: str = "position",
