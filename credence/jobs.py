@@ -9,10 +9,15 @@ is meant to be shared, such as the model that later jobs load.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from credence.plans import explore, metrics, prepare, profile
-from credence.session import fresh_folder
+from credence.plans import explore, features, metrics, prepare, profile, training
+from credence.plans import model as M
+from credence.session import fresh_folder, path_exists, workspace
+from credence.sources import prediction_store
 from credence.sources.splits import read_splits, write_splits
 from credence.sources.tables import read_table
 
@@ -196,3 +201,103 @@ def saved_search_listings(spark: SparkSession, folder: str) -> DataFrame:
 def saved_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     return explore.saved_search_counts(_predictions(spark, folder),
                                        read_table(spark, folder, "saved_searches"))
+
+
+# --- Text features ---
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return features.documents(_predictions(spark, folder))
+
+
+def tokenize_content(spark: SparkSession, folder: str) -> DataFrame:
+    return features.tokenize_content(_documents(spark, folder))
+
+
+def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return features.hashed_term_counts(_documents(spark, folder))
+
+
+def document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return features.document_frequencies(_documents(spark, folder))
+
+
+def tfidf_vectors(spark: SparkSession, folder: str, fit_runs: tuple[int, ...] = (101, 102, 103, 104, 105),
+                  applied_runs: tuple[int, ...] = (106,)) -> DataFrame:
+    docs = _documents(spark, folder)
+    return features.tfidf_vectors(docs.filter(F.col("run_id").isin(*fit_runs)),
+                                  docs.filter(F.col("run_id").isin(*applied_runs)))
+
+
+def index_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return features.index_labels(read_table(spark, folder, "articles"))
+
+
+def strip_non_ascii(spark: SparkSession, folder: str) -> DataFrame:
+    return features.strip_corpus_text(read_table(spark, folder, "articles"))
+
+
+def export_clean_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return features.export_clean_predictions(_predictions(spark, folder))
+
+
+# --- Model training and scoring ---
+
+def _prepared(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.prepare_splits(read_table(spark, folder, "articles"))
+
+
+def _tag(folder: str) -> str:
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def model_path(spark: SparkSession, folder: str, name: str = "reliability") -> str:
+    """Where the tuned model fitted from ``folder``'s corpus is kept for later scoring jobs."""
+    return f"{workspace(spark)}/models/{name}-{_tag(folder)}"
+
+
+def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
+    return training.assign_folds(_prepared(spark, folder))
+
+
+def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return training.fit_classifier(_prepared(spark, folder))
+
+
+def cross_validate_grid(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
+    return M.grid_table(spark, training.tune(_prepared(spark, folder), fraction))
+
+
+def grid_search_best(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
+    prepared = _prepared(spark, folder)
+    result = training.tune(prepared, fraction)
+    M.save_model(result.model, model_path(spark, folder, "grid-search"))
+    return training.best_point_report(prepared, result, fraction)
+
+
+def train_and_evaluate(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
+    """Tune, save the model for later scoring, report, and publish the scored test rows."""
+    run = fresh_folder(spark, "training")
+    return training.train_and_evaluate(
+        _prepared(spark, folder), model_path(spark, folder), f"{run}/report",
+        predictions_path=f"{workspace(spark)}/predictions-{_tag(folder)}", fraction=fraction)
+
+
+def fit_text_model(spark: SparkSession, folder: str) -> DataFrame:
+    return training.fit_text_model(_prepared(spark, folder),
+                                   model_path(spark, folder, "fixed-parameters"))
+
+
+def _saved_model(spark: SparkSession, folder: str):
+    path = model_path(spark, folder)
+    if not path_exists(spark, f"{path}/metadata"):
+        train_and_evaluate(spark, folder)
+    return M.load_model(path)
+
+
+def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every submission with the saved model and write the labels to a results table."""
+    submissions = read_table(spark, folder, "new_articles").dropDuplicates(["item_id"])
+    labelled = M.classify(_saved_model(spark, folder), submissions)
+    output = fresh_folder(spark, "classified")
+    labelled.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
