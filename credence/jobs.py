@@ -14,10 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credence.plans import explore, features, metrics, prepare, profile, training
+import uuid
+
+from credence.plans import explore, feed, features, metrics, prepare, profile, training
 from credence.plans import model as M
 from credence.session import fresh_folder, path_exists, workspace
-from credence.sources import prediction_store
+from credence.sources import prediction_store, versioned
 from credence.sources.splits import read_splits, write_splits
 from credence.sources.tables import read_table
 
@@ -301,3 +303,37 @@ def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     output = fresh_folder(spark, "classified")
     labelled.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
+
+
+# --- Feed ingestion ---
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_files")
+
+
+def feed_store(spark: SparkSession, folder: str) -> str:
+    """The corpus store that feed deliveries for ``folder``'s corpus are appended to."""
+    return f"{workspace(spark)}/feed-store-{_tag(folder)}"
+
+
+def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the valid rows of files not ingested before to the corpus store, quarantine the
+    rejects, and return every valid row of the counted deliveries."""
+    deliveries = _feed(spark, folder)
+    feed.ingest_into(deliveries, feed_store(spark, folder), uuid.uuid4().hex)
+    return feed.ingest_feed_files(deliveries)
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_quarantine(_feed(spark, folder))
+
+
+def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_file_summary(_feed(spark, folder), read_table(spark, folder, "articles"))
+
+
+def merge_feed_into_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert valid feed rows into the corpus and write the result as a new table version."""
+    merged = feed.merge_feed_into_corpus(read_table(spark, folder, "articles"),
+                                         feed.ingest_feed_files(_feed(spark, folder)))
+    return versioned.write_version(merged, f"{workspace(spark)}/corpus-{_tag(folder)}")
