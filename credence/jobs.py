@@ -19,7 +19,7 @@ import uuid
 from credence.plans import explore, feed, features, metrics, prepare, profile, training
 from credence.plans import model as M
 from credence.session import fresh_folder, path_exists, workspace
-from credence.sources import prediction_store, versioned
+from credence.sources import csv_corpus, prediction_store, versioned
 from credence.sources.splits import read_splits, write_splits
 from credence.sources.tables import read_table
 
@@ -337,3 +337,32 @@ def merge_feed_into_corpus(spark: SparkSession, folder: str) -> DataFrame:
     merged = feed.merge_feed_into_corpus(read_table(spark, folder, "articles"),
                                          feed.ingest_feed_files(_feed(spark, folder)))
     return versioned.write_version(merged, f"{workspace(spark)}/corpus-{_tag(folder)}")
+
+
+# --- Exports and the predictions store ---
+
+def export_corpus_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as header-named CSV files and return the rows read back from them."""
+    output = fresh_folder(spark, "corpus-csv")
+    csv_corpus.write_corpus_csv(read_table(spark, folder, "articles"), output)
+    return csv_corpus.read_corpus_csv(spark, output)
+
+
+def publish_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Create an empty predictions table, append every stored prediction to it twice (two
+    jobs), and read the table back."""
+    target = fresh_folder(spark, "published-predictions")
+    prediction_store.create_predictions_table(spark, target)
+    rows = _predictions(spark, folder)
+    prediction_store.append_predictions(rows, target)
+    prediction_store.append_predictions(rows, target)
+    return prediction_store.read_predictions(spark, target)
+
+
+def upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every stored prediction into a store keyed by pred_id, then upsert them again:
+    the second write replaces each stored row by key, so the store keeps one row per pred_id."""
+    root = fresh_folder(spark, "keyed-predictions")
+    rows = _predictions(spark, folder)
+    prediction_store.upsert_predictions(spark, rows, root)
+    return prediction_store.upsert_predictions(spark, rows, root)

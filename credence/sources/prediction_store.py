@@ -67,3 +67,15 @@ def upsert_predictions(spark: SparkSession, updates: DataFrame, root: str,
     else:
         merged = current.join(latest.select(*key), list(key), "left_anti").unionByName(latest)
     return versioned.write_version(merged, root)
+
+
+# --- The stores' contents after the publishing jobs, stated in SQL for DuckDB. ---
+
+_COLUMNS = ", ".join(PREDICTION_COLUMNS)
+
+# Two appends of every stored prediction.
+PUBLISH_PREDICTIONS_SQL = (f"SELECT {_COLUMNS} FROM predictions "
+                           f"UNION ALL SELECT {_COLUMNS} FROM predictions")
+
+# A keyed store of the predictions: rows equal in pred_id are copies, so one of each.
+UPSERT_PREDICTIONS_SQL = f"SELECT DISTINCT {_COLUMNS} FROM predictions"
