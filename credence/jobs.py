@@ -21,7 +21,10 @@ from credence.plans import model as M
 from credence.session import fresh_folder, path_exists, workspace
 from credence.sources import csv_corpus, prediction_store, versioned
 from credence.sources.splits import read_splits, write_splits
-from credence.sources.tables import read_table
+from credence.sources.tables import (CORPUS_SCHEMA, FEED_FILES_SCHEMA, NEW_ARTICLES_SCHEMA,
+                                     read_table)
+from credence.streaming import jobs as streams
+from credence.streaming.runner import table_stream
 
 
 def _articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,3 +369,30 @@ def upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
     rows = _predictions(spark, folder)
     prediction_store.upsert_predictions(spark, rows, root)
     return prediction_store.upsert_predictions(spark, rows, root)
+
+
+# --- Streaming jobs: process what has arrived, resumable from their checkpoints ---
+
+def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "stream-label-counts")
+    articles = table_stream(spark, folder, "articles", CORPUS_SCHEMA)
+    return streams.label_counts(articles, f"{run}/counts", f"{run}/checkpoint")
+
+
+def stream_deduplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "stream-deduplicate")
+    articles = table_stream(spark, folder, "articles", CORPUS_SCHEMA)
+    return streams.deduplicate_articles(articles, f"{run}/pairs", f"{run}/checkpoint")
+
+
+def stream_ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "stream-feed")
+    deliveries = table_stream(spark, folder, "feed_files", FEED_FILES_SCHEMA)
+    return streams.ingest_feed_files(deliveries, f"{run}/store", f"{run}/checkpoint")
+
+
+def stream_classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "stream-classify")
+    submissions = table_stream(spark, folder, "new_articles", NEW_ARTICLES_SCHEMA)
+    return streams.classify_new_articles(submissions, _saved_model(spark, folder),
+                                         f"{run}/classified", f"{run}/checkpoint")

@@ -49,3 +49,8 @@ def write_version(df: DataFrame, root: str) -> DataFrame:
     path = f"{root}/{_PREFIX}{nxt}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def write_version_at(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as version ``version``, replacing a partial earlier attempt at it."""
+    df.write.mode("overwrite").parquet(f"{root}/{_PREFIX}{version}")
