@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -156,42 +156,80 @@ def cached_for_fitting(df: DataFrame) -> DataFrame:
     return fitted
 
 
+def _fit_runs(train: DataFrame, test: DataFrame, reg_param: float, elastic_net_param: float,
+              max_iters: Sequence[int]) -> dict[int, float]:
+    """Held-out AUC for each iteration budget of one (regParam, L1 ratio) pair.
+
+    Each optimiser iteration is a full pass over the training rows. The optimiser is
+    deterministic, so a run that converged after k iterations is also the run for every
+    budget above k: the longest budget is fitted first and reused for smaller budgets it
+    converged within; only the others are fitted.
+    """
+    scores: dict[int, float] = {}
+    longest: tuple[int, float] | None = None
+    for budget in sorted(max_iters, reverse=True):
+        if longest is not None and longest[0] < budget - 1:
+            scores[budget] = longest[1]
+            continue
+        fitted = regression(GridPoint(budget, reg_param, elastic_net_param)).fit(train)
+        auc = float(auc_evaluator().evaluate(fitted.transform(test)))
+        scores[budget] = auc
+        if longest is None:
+            longest = (fitted.summary.totalIterations, auc)
+    return scores
+
+
 def cross_validate(train: DataFrame, grid: Sequence[GridPoint] | None = None,
                    folds: int = NUM_FOLDS, parallelism: int = 8,
                    seed: int = DEFAULT_SEED) -> TuningResult:
     """Mean held-out AUC of every grid point, and the best point refitted on all rows.
 
-    ``train`` holds ``content`` and ``label``. Term counts are computed once and cached; each
-    fold fits its own IDF and regression on the other folds.
+    ``train`` holds ``content`` and ``label``. Term counts are computed once and cached. Each
+    fold fits its own IDF on the other folds (so held-out rows never inform the weights), then
+    the regressions; fits run ``parallelism`` at a time, each a distributed Spark job.
     """
     grid = list(grid or full_grid())
     distinct = sorted({p.distinct() for p in grid},
                       key=lambda p: (p.max_iter, p.reg_param, p.elastic_net_param))
+    pairs = sorted({(p.reg_param, p.elastic_net_param) for p in distinct})
     counts = cached_for_fitting(
         featurise(with_folds(train, folds, seed)).select("tf", "label", "fold"))
+    cached: list[DataFrame] = []
     try:
-        lr = LogisticRegression(featuresCol="features", labelCol="label", threshold=THRESHOLD,
-                                family="binomial")
-        maps = [{lr.maxIter: p.max_iter, lr.regParam: p.reg_param,
-                 lr.elasticNetParam: p.elastic_net_param} for p in distinct]
-        validator = CrossValidator(estimator=Pipeline(stages=[features.idf(), lr]),
-                                   estimatorParamMaps=maps, evaluator=auc_evaluator(),
-                                   numFolds=folds, foldCol="fold", parallelism=parallelism,
-                                   seed=seed)
-        fitted = validator.fit(counts)
-        by_point = dict(zip(distinct, (float(m) for m in fitted.avgMetrics)))
-        best_index = max(range(len(distinct)), key=lambda i: (fitted.avgMetrics[i], -i))
-        best = distinct[best_index]
-        model = PipelineModel(stages=[*text_stages(), *fitted.bestModel.stages])
+        fold_data = []
+        for fold in range(folds):
+            fold_train = counts.filter(F.col("fold") != fold)
+            weights = features.idf().fit(fold_train)
+            train_f = weights.transform(fold_train).persist(StorageLevel.MEMORY_AND_DISK)
+            test_f = weights.transform(counts.filter(F.col("fold") == fold)).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            cached += [train_f, test_f]
+            fold_data.append((train_f, test_f))
+
+        def run(task):
+            fold, (reg, alpha) = task
+            budgets = [p.max_iter for p in distinct if (p.reg_param, p.elastic_net_param)
+                       == (reg, alpha)]
+            return fold, reg, alpha, _fit_runs(*fold_data[fold], reg, alpha, budgets)
+
+        tasks = [(fold, pair) for fold in range(folds) for pair in pairs]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            outcomes = list(pool.map(run, tasks))
     finally:
+        for df in cached:
+            df.unpersist()
         counts.unpersist()
+    totals: dict[GridPoint, float] = {}
+    for _, reg, alpha, scores in outcomes:
+        for budget, auc in scores.items():
+            point = GridPoint(budget, reg, alpha)
+            totals[point] = totals.get(point, 0.0) + auc
+    by_point = {p: totals[p] / folds for p in distinct}
     results = [(p, by_point[p.distinct()]) for p in grid]
     best_mean = max(auc for _, auc in results)
     best_point = min((p for p, auc in results if auc == best_mean),
                      key=lambda p: (p.max_iter, p.reg_param, p.elastic_net_param))
-    if best_point.distinct() != best:
-        model = fit_pipeline(train, best_point)
-    return TuningResult(results, best_point, best_mean, model)
+    return TuningResult(results, best_point, best_mean, fit_pipeline(train, best_point))
 
 
 def grid_table(spark: SparkSession, result: TuningResult) -> DataFrame:

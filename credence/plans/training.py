@@ -63,7 +63,7 @@ def train_and_evaluate(prepared: DataFrame, model_path: str, report_path: str,
     result = tune(prepared, fraction, grid)
     M.save_model(result.model, model_path)
     model = M.load_model(model_path)
-    test_scored = score_rows(model, split_rows(prepared, "test", fraction))
+    test_scored = score_rows(model, split_rows(prepared, "test", fraction)).persist()
     report = spark.createDataFrame(
         [(result.best.max_iter, result.best.reg_param, result.best.elastic_net_param,
           result.best_mean_auc, M.roc_auc(test_scored), M.accuracy(test_scored))],

@@ -98,3 +98,15 @@ def test_folds_are_fixed_by_id(spark, prepared):
     assert sorted(tuple(r) for r in folds.collect()) == sorted(tuple(r) for r in again.collect())
     assert {r.fold for r in folds.select("fold").distinct().collect()} == {0, 1, 2}
     assert folds.filter(F.col("fold").isNull()).count() == 0
+
+
+def test_reusing_a_converged_run_equals_fitting_each_budget(spark, prepared):
+    rows = training.split_rows(prepared, "train")
+    counts = M.featurise(M.with_folds(rows)).select("tf", "label", "fold")
+    weights = M.features.idf().fit(counts.filter("fold != 0"))
+    train = weights.transform(counts.filter("fold != 0")).cache()
+    test = weights.transform(counts.filter("fold = 0")).cache()
+    budgets = [10, 50, 100]
+    shared = M._fit_runs(train, test, 0.3, 0.0, budgets)
+    separate = {b: M._fit_runs(train, test, 0.3, 0.0, [b])[b] for b in budgets}
+    assert shared == separate
