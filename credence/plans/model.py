@@ -95,9 +95,10 @@ def featurise(df: DataFrame) -> DataFrame:
     return PipelineModel(stages=text_stages()).transform(df)
 
 
-def auc_evaluator() -> BinaryClassificationEvaluator:
-    """Exact ROC AUC (no down-sampling), ties counting one half."""
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+def auc_evaluator(score_col: str = "rawPrediction") -> BinaryClassificationEvaluator:
+    """Exact ROC AUC (no down-sampling), ties counting one half. ``score_col`` is the model's
+    raw prediction vector or any double score."""
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score_col,
                                          metricName="areaUnderROC", numBins=0)
 
 
@@ -121,13 +122,13 @@ def scored(model: PipelineModel, df: DataFrame) -> DataFrame:
                         .otherwise(0.0)))
 
 
-def roc_auc(scored_df: DataFrame) -> float | None:
-    """Exact ROC AUC of scored rows; None unless both classes are present."""
+def roc_auc(scored_df: DataFrame, score_col: str = "probability") -> float | None:
+    """Exact ROC AUC of scored rows (see ``scored``); None unless both classes are present."""
     classes = scored_df.agg(F.sum(F.col("label")).alias("pos"),
                             F.sum(1.0 - F.col("label")).alias("neg")).first()
     if not classes.pos or not classes.neg:
         return None
-    return float(auc_evaluator().evaluate(scored_df))
+    return float(auc_evaluator(score_col).evaluate(scored_df))
 
 
 def accuracy(scored_df: DataFrame) -> float | None:

@@ -110,3 +110,27 @@ def test_reusing_a_converged_run_equals_fitting_each_budget(spark, prepared):
     shared = M._fit_runs(train, test, 0.3, 0.0, budgets)
     separate = {b: M._fit_runs(train, test, 0.3, 0.0, [b])[b] for b in budgets}
     assert shared == separate
+
+
+def test_roc_auc_of_scored_rows(spark, prepared, fitted):
+    out = M.scored(fitted, training.split_rows(prepared, "val"))
+    auc = M.roc_auc(out)
+    assert auc is not None and 0.0 <= auc <= 1.0
+    fixed = spark.createDataFrame([(0.0, 0.1), (0.0, 0.4), (1.0, 0.4), (1.0, 0.8)],
+                                  "label double, probability double")
+    assert M.roc_auc(fixed) == 0.875
+    assert M.roc_auc(fixed.filter("label = 1.0")) is None
+
+
+def test_full_grid_on_all_training_rows_beats_the_quality_floor(spark, data_root):
+    import os
+    prepared = jobs._prepared(spark, os.path.join(data_root, "sf0.1")).persist()
+    assert training.split_rows(prepared, "train").count() >= 2000
+    result = training.tune(prepared, fraction=1.0)
+    assert len(result.grid) == 27
+    test = training.score_rows(result.model, training.split_rows(prepared, "test"))
+    assert M.roc_auc(test) >= 0.78
+    val = training.fit_text_model(prepared, os.path.join(spark.conf.get("credence.workspace"),
+                                                         "fixed-model"))
+    assert M.roc_auc(val) >= 0.78
+    prepared.unpersist()
