@@ -4,6 +4,10 @@
 of the ordering keys followed by the row, so map tasks combine rows before the shuffle: a key
 held by a third of the table sends one row per map task, not a third of the table, to one
 reducer. NULL keys group together.
+
+The struct buffer makes Spark aggregate by sorting on the keys. A 64-bit hash of the keys is
+added as the leading grouping key: the groups are unchanged (the hash is a function of the
+keys), but the sort then compares fixed-width prefixes instead of long texts.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 _BEST = "__best"
 _ROW = "__row"
+_HASH = "__key_hash"
 
 
 def nulls_first(col: Column) -> list[Column]:
@@ -37,7 +42,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     payload = [c for c in df.columns if c not in keys]
     ordering = [o.alias(f"__k{i}") for i, o in enumerate(order)]
     best = F.min(F.struct(*ordering, F.struct(*payload).alias(_ROW))).alias(_BEST)
-    grouped = df.groupBy(*keys).agg(best, *extra_aggs)
+    hashed = df.withColumn(_HASH, F.xxhash64(*[F.col(k) for k in keys]))
+    grouped = hashed.groupBy(_HASH, *keys).agg(best, *extra_aggs).drop(_HASH)
     extra_names = [c for c in grouped.columns if c not in (*keys, _BEST)]
     columns = [F.col(c) if c in keys else F.col(f"{_BEST}.{_ROW}.{c}").alias(c)
                for c in df.columns]

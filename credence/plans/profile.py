@@ -48,12 +48,13 @@ def duplicate_label_conflicts(corpus: DataFrame) -> DataFrame:
     articles = prepare.collapse_fake_labels(prepare.select_articles(corpus))
     order = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(
         [*numeric_id_order(F.col("id")), *nulls_first(F.col("type"))])], F.col("type").alias("t"))
-    return (articles.groupBy("title", "content")
+    # The key hash leads the grouping so the aggregation sorts on a fixed-width prefix.
+    return (articles.groupBy(F.xxhash64("title", "content").alias("__h"), "title", "content")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  (F.count_distinct("type") + F.max(F.col("type").isNull().cast("long")))
                  .alias("n_labels"),
                  F.min(order)["t"].alias("kept_type"))
-            .filter((F.col("n_rows") >= 2) & (F.col("n_labels") >= 2)))
+            .filter((F.col("n_rows") >= 2) & (F.col("n_labels") >= 2)).drop("__h"))
 
 
 def corpus_null_profile(corpus: DataFrame) -> DataFrame:
