@@ -143,6 +143,15 @@ def confusion_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.confusion_by_run(_predictions(spark, folder))
 
 
+def calibration_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.calibration_by_run(_predictions(spark, folder))
+
+
+def domain_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.domain_error_rates(_predictions(spark, folder),
+                                      read_table(spark, folder, "articles"))
+
+
 def repeated_prediction_rows(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.repeated_prediction_rows(_predictions(spark, folder))
 
@@ -299,6 +308,10 @@ def _saved_model(spark: SparkSession, folder: str):
     return M.load_model(path)
 
 
+def repeated_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    return M.repeated_submissions(read_table(spark, folder, "new_articles"))
+
+
 def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Score every submission with the saved model and write the labels to a results table."""
     submissions = read_table(spark, folder, "new_articles").dropDuplicates(["item_id"])

@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.labels import decode_prediction
+from credence.functions.text import normalise_domain
+from credence.functions.timestamps import parse_corpus_time
+from credence.operators.keyed import keep_first, nulls_first, nulls_last
 from credence.operators.ordering import running_sum
 
 DEFAULT_BINS = 1000
@@ -97,6 +100,36 @@ def confusion_by_run(predictions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def calibration_by_run(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Per run and probability bin: rows, mean predicted probability of fake, and the share of
+    rows that are fake. A calibrated model has the two close in every bin."""
+    bin_of = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return (distinct_predictions(predictions).filter(F.col("probability").isNotNull())
+            .groupBy("run_id", bin_of.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg("probability").alias("mean_probability"),
+                 F.avg("label").alias("fake_share")))
+
+
+def domain_error_rates(predictions: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Per publishing domain of the scored article: rows with a prediction, wrong ones, and the
+    error rate. The domain comes from the newest corpus version of the article id; predictions
+    of ids missing from the corpus fall under a NULL domain."""
+    versions = corpus.select("id", parse_corpus_time(F.col("updated_at")).alias("updated_at"),
+                             "type", "title", "content", "domain")
+    order = [*nulls_last(-F.unix_micros(F.col("updated_at"))), *nulls_first(F.col("type")),
+             *nulls_first(F.col("title")), *nulls_first(F.col("content")),
+             *nulls_first(F.col("domain"))]
+    domains = keep_first(versions, ["id"], order).select(
+        F.col("id").alias("article_id"), normalise_domain(F.col("domain")).alias("domain"))
+    scored = (distinct_predictions(predictions).filter(F.col("prediction").isNotNull())
+              .select("article_id", (F.col("prediction") != F.col("label")).alias("wrong")))
+    return (scored.join(domains, "article_id", "left").groupBy("domain")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.col("wrong").cast("long")).alias("n_wrong"))
+            .withColumn("error_rate", F.col("n_wrong") / F.col("n")))
+
+
 def repeated_prediction_rows(predictions: DataFrame) -> DataFrame:
     """pred_ids appended more than once, with their run, article and number of copies."""
     return (predictions.groupBy("pred_id")
@@ -142,3 +175,27 @@ FROM {_DISTINCT} GROUP BY 1, 2, 3"""
 REPEATED_PREDICTION_ROWS_SQL = """
 SELECT pred_id, min(run_id) AS run_id, min(article_id) AS article_id, count(*) AS copies
 FROM predictions GROUP BY pred_id HAVING count(*) > 1"""
+
+CALIBRATION_BY_RUN_SQL = f"""
+SELECT run_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(*) AS n,
+       avg(probability) AS mean_probability, avg(label) AS fake_share
+FROM {_DISTINCT} WHERE probability IS NOT NULL GROUP BY 1, 2"""
+
+_VERSION_TIME = """CASE
+    WHEN regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+      OR regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+      THEN TRY_CAST(replace(replace(updated_at, 'T', ' '), 'Z', '') AS TIMESTAMP)
+    WHEN regexp_full_match(updated_at, '\\d{4}/\\d{2}/\\d{2} \\d{2}:\\d{2}')
+      THEN try_strptime(updated_at, '%Y/%m/%d %H:%M') END"""
+
+DOMAIN_ERROR_RATES_SQL = f"""
+WITH latest AS (
+    SELECT id AS article_id, regexp_replace(lower(domain), '^www\\.', '') AS domain FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_VERSION_TIME} DESC NULLS LAST,
+            type NULLS FIRST, title NULLS FIRST, content NULLS FIRST, domain NULLS FIRST) AS rn
+        FROM articles) WHERE rn = 1),
+scored AS (SELECT article_id, prediction <> label AS wrong FROM {_DISTINCT}
+           WHERE prediction IS NOT NULL)
+SELECT domain, count(*) AS n, sum(CAST(wrong AS BIGINT)) AS n_wrong,
+       sum(CAST(wrong AS BIGINT)) / count(*) AS error_rate
+FROM scored LEFT JOIN latest USING (article_id) GROUP BY domain"""

@@ -32,6 +32,8 @@ from pyspark.storagelevel import StorageLevel
 
 from credence.functions.labels import FAKE, RELIABLE, label_value
 from credence.functions.random import DEFAULT_SEED, FOLD, SAMPLE, uniform
+from credence.functions.text import WHITESPACE_CLASS
+from credence.operators.keyed import keep_first
 from credence.plans import features
 
 NUM_FOLDS = 3
@@ -122,6 +124,15 @@ def scored(model: PipelineModel, df: DataFrame) -> DataFrame:
                         .otherwise(0.0)))
 
 
+VECTOR_COLUMNS = ("tf", "features", "rawPrediction", "probability")
+
+
+def drop_vectors(scored_df: DataFrame) -> DataFrame:
+    """Drop the model's vector columns (term counts, features, raw prediction, probability)
+    before storing rows; the tokens stay."""
+    return scored_df.drop(*VECTOR_COLUMNS)
+
+
 def roc_auc(scored_df: DataFrame, score_col: str = "probability") -> float | None:
     """Exact ROC AUC of scored rows (see ``scored``); None unless both classes are present."""
     classes = scored_df.agg(F.sum(F.col("label")).alias("pos"),
@@ -256,6 +267,41 @@ def classify(model: PipelineModel, articles: DataFrame, key: str = "item_id") ->
                       .alias("predicted_type"))
 
 
+def repeated_submissions(submissions: DataFrame) -> DataFrame:
+    """Submissions whose content (not NULL, not only white space) equals an earlier
+    submission's, with that first submission; their scores can be reused instead of recomputed.
+
+    Earlier means smaller ``submitted_at``, then smaller ``item_id``. The first submission per
+    content is one partial-and-final aggregate keyed by a hash of the content and the content.
+    """
+    distinct = submissions.dropDuplicates(["item_id"]).filter(
+        F.col("content").isNotNull() & ~F.col("content").rlike(f"^{WHITESPACE_CLASS}*$"))
+    keyed = distinct.select("item_id", "submitted_at", "content",
+                            F.xxhash64("content").alias("content_hash"))
+    first = keep_first(keyed, ["content_hash", "content"],
+                       [F.col("submitted_at"), F.col("item_id")]).select(
+        "content_hash", "content", F.col("item_id").alias("first_item_id"),
+        F.col("submitted_at").alias("first_submitted_at"))
+    return (keyed.join(first, ["content_hash", "content"], "inner")
+            .filter(F.col("item_id") != F.col("first_item_id"))
+            .select("item_id", "submitted_at", "first_item_id", "first_submitted_at"))
+
+
+REPEATED_SUBMISSIONS_SQL = """
+WITH d AS (SELECT DISTINCT item_id, submitted_at, content FROM new_articles
+           WHERE content IS NOT NULL AND NOT regexp_full_match(content, '[ \\t\\n\\r\\v\\f]*')),
+f AS (SELECT content, item_id AS first_item_id, submitted_at AS first_submitted_at FROM (
+          SELECT *, row_number() OVER (PARTITION BY content ORDER BY submitted_at, item_id) AS rn
+          FROM d) WHERE rn = 1)
+SELECT item_id, submitted_at, first_item_id, first_submitted_at
+FROM d JOIN f USING (content) WHERE item_id <> first_item_id"""
+
+
+def classify_new(model_path: str, articles: DataFrame, key: str = "item_id") -> DataFrame:
+    """Load a saved model and label unlabelled articles with it (nothing is refitted)."""
+    return classify(load_model(model_path), articles, key)
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Persist the fitted pipeline, replacing an earlier one."""
     model.write().overwrite().save(path)

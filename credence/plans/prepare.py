@@ -65,6 +65,14 @@ def balance_classes(df: DataFrame, label: str = L.FAKE, fraction: float = 0.5,
     return df.filter((F.col("type") != label) | (uniform(BALANCE, seed=seed) < fraction))
 
 
+def union_articles(*frames: DataFrame) -> DataFrame:
+    """All rows of the given article frames, duplicates kept, matched by column name."""
+    result = frames[0]
+    for more in frames[1:]:
+        result = result.unionByName(more)
+    return result
+
+
 def deduplicate_articles(df: DataFrame, keys: Sequence[str] = DEDUP_KEYS) -> DataFrame:
     """One row per exact ``keys``: the smallest id as a number, then the smallest type."""
     return keep_first(df, keys, [*numeric_id_order(F.col("id")), *nulls_first(F.col("type"))])

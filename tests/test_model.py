@@ -134,3 +134,10 @@ def test_full_grid_on_all_training_rows_beats_the_quality_floor(spark, data_root
                                                          "fixed-model"))
     assert M.roc_auc(val) >= 0.78
     prepared.unpersist()
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_repeated_submissions_match_sql(spark, request, which):
+    from tests.conftest import assert_same_rows
+    folder = request.getfixturevalue(which)
+    assert_same_rows(jobs.repeated_submissions(spark, folder), folder, M.REPEATED_SUBMISSIONS_SQL)

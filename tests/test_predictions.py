@@ -14,6 +14,8 @@ CASES = [
     (jobs.accuracy_by_run, metrics.ACCURACY_BY_RUN_SQL),
     (jobs.confusion_by_run, metrics.CONFUSION_BY_RUN_SQL),
     (jobs.repeated_prediction_rows, metrics.REPEATED_PREDICTION_ROWS_SQL),
+    (jobs.calibration_by_run, metrics.CALIBRATION_BY_RUN_SQL),
+    (jobs.domain_error_rates, metrics.DOMAIN_ERROR_RATES_SQL),
     (jobs.search_all, explore.SEARCH_ALL_SQL),
     (jobs.search_title, explore.SEARCH_TITLE_SQL),
     (jobs.filter_outcome, explore.FILTER_OUTCOME_SQL),

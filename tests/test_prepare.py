@@ -94,3 +94,15 @@ def test_sample_fractions_nest(spark, sf01):
     small = {r.id for r in jobs.sample_rows(spark, sf01, 0.05).collect()}
     large = {r.id for r in jobs.sample_rows(spark, sf01, 0.2).collect()}
     assert small <= large
+
+
+def test_single_filter_balance_equals_sample_and_union(spark, sf01):
+    from credence.functions.random import BALANCE, uniform
+    articles = prepare.collapse_fake_labels(prepare.exclude_uncertain_labels(
+        prepare.select_articles(spark.read.parquet(f"{sf01}/articles.parquet"))))
+    sides = prepare.split_by_fake_label(articles)
+    fake = sides.filter("side = 'fake'").filter(uniform(BALANCE) < 0.5).drop("side")
+    other = sides.filter("side = 'other'").drop("side")
+    unioned = prepare.union_articles(fake, other)
+    single = prepare.balance_classes(articles)
+    assert sorted(tuple(r) for r in unioned.collect()) == sorted(tuple(r) for r in single.collect())
