@@ -18,7 +18,7 @@ import uuid
 
 from credence.plans import explore, feed, features, metrics, prepare, profile, training
 from credence.plans import model as M
-from credence.session import fresh_folder, path_exists, workspace
+from credence.session import fresh_folder, workspace
 from credence.sources import csv_corpus, prediction_store, versioned
 from credence.sources.splits import read_splits, write_splits
 from credence.sources.tables import (CORPUS_SCHEMA, FEED_FILES_SCHEMA, NEW_ARTICLES_SCHEMA,
@@ -303,7 +303,7 @@ def fit_text_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _saved_model(spark: SparkSession, folder: str):
     path = model_path(spark, folder)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not M.has_model(spark, path):
         train_and_evaluate(spark, folder)
     return M.load_model(path)
 
@@ -317,7 +317,7 @@ def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     submissions = read_table(spark, folder, "new_articles").dropDuplicates(["item_id"])
     labelled = M.classify(_saved_model(spark, folder), submissions)
     output = fresh_folder(spark, "classified")
-    labelled.write.mode("overwrite").parquet(output)
+    labelled.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -359,9 +359,9 @@ def merge_feed_into_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_corpus_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as header-named CSV files and return the rows read back from them."""
-    output = fresh_folder(spark, "corpus-csv")
-    csv_corpus.write_corpus_csv(read_table(spark, folder, "articles"), output)
-    return csv_corpus.read_corpus_csv(spark, output)
+    root = fresh_folder(spark, "corpus-csv")
+    csv_corpus.export_corpus_csv(read_table(spark, folder, "articles"), root)
+    return csv_corpus.read_corpus_csv(spark, csv_corpus.current_export(spark, root))
 
 
 def publish_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,13 +113,13 @@ def calibration_by_run(predictions: DataFrame, bins: int = 10) -> DataFrame:
 
 def domain_error_rates(predictions: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per publishing domain of the scored article: rows with a prediction, wrong ones, and the
-    error rate. The domain comes from the newest corpus version of the article id; predictions
-    of ids missing from the corpus fall under a NULL domain."""
+    error rate. The domain comes from the newest corpus version of the article id (greatest
+    parsed ``updated_at``, ties to the smallest domain, NULL first), so only the id, time and
+    domain columns of the corpus are read; predictions of ids missing from the corpus fall
+    under a NULL domain."""
     versions = corpus.select("id", parse_corpus_time(F.col("updated_at")).alias("updated_at"),
-                             "type", "title", "content", "domain")
-    order = [*nulls_last(-F.unix_micros(F.col("updated_at"))), *nulls_first(F.col("type")),
-             *nulls_first(F.col("title")), *nulls_first(F.col("content")),
-             *nulls_first(F.col("domain"))]
+                             "domain")
+    order = [*nulls_last(-F.unix_micros(F.col("updated_at"))), *nulls_first(F.col("domain"))]
     domains = keep_first(versions, ["id"], order).select(
         F.col("id").alias("article_id"), normalise_domain(F.col("domain")).alias("domain"))
     scored = (distinct_predictions(predictions).filter(F.col("prediction").isNotNull())
@@ -192,7 +192,7 @@ DOMAIN_ERROR_RATES_SQL = f"""
 WITH latest AS (
     SELECT id AS article_id, regexp_replace(lower(domain), '^www\\.', '') AS domain FROM (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_VERSION_TIME} DESC NULLS LAST,
-            type NULLS FIRST, title NULLS FIRST, content NULLS FIRST, domain NULLS FIRST) AS rn
+            domain NULLS FIRST) AS rn
         FROM articles) WHERE rn = 1),
 scored AS (SELECT article_id, prediction <> label AS wrong FROM {_DISTINCT}
            WHERE prediction IS NOT NULL)

@@ -35,6 +35,7 @@ from credence.functions.random import DEFAULT_SEED, FOLD, SAMPLE, uniform
 from credence.functions.text import WHITESPACE_CLASS
 from credence.operators.keyed import keep_first
 from credence.plans import features
+from credence.sources import versioned
 
 NUM_FOLDS = 3
 # The tuning grid: iterations x regularisation x L1 ratio, 27 points.
@@ -302,10 +303,20 @@ def classify_new(model_path: str, articles: DataFrame, key: str = "item_id") ->
     return classify(load_model(model_path), articles, key)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Persist the fitted pipeline, replacing an earlier one."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, root: str) -> str:
+    """Save the fitted pipeline as the new current version under ``root``; earlier versions
+    stay on disk but are no longer loaded. Returns the version's folder."""
+    return versioned.save_model_version(model, root)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(root: str) -> PipelineModel:
+    """The current saved pipeline under ``root``."""
+    spark = SparkSession.getActiveSession()
+    model = versioned.load_model_version(spark, root)
+    if model is None:
+        raise FileNotFoundError(f"no saved model under {root}")
+    return model
+
+
+def has_model(spark: SparkSession, root: str) -> bool:
+    return versioned.current_path(spark, root, versioned.MODEL_DONE) is not None

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from credence.functions.random import FOLD, uniform_sql
 from credence.plans import model as M
 from credence.plans.prepare import PREPARE_SPLITS_SQL
-from credence.sources import prediction_store
+from credence.sources import prediction_store, versioned
 
 SCORED_COLUMNS = ("id", "title", "type", "content", "label", "probability", "prediction")
 
@@ -54,8 +54,8 @@ def train_and_evaluate(prepared: DataFrame, model_path: str, report_path: str,
                        grid: Sequence[M.GridPoint] | None = None) -> DataFrame:
     """Tune on the training rows, save the model, score the test rows and report.
 
-    Writes the model to ``model_path`` (replacing an earlier one); the grid scores and the
-    test ROC AUC and accuracy to ``report_path``; and appends the scored rows, without feature
+    Saves the model as the new current version under ``model_path``; writes the grid scores
+    and the test ROC AUC and accuracy as new versions under ``report_path``; and appends the scored rows, without feature
     vectors, to the predictions table at ``predictions_path`` when given. Returns the scored
     test rows.
     """
@@ -69,8 +69,8 @@ def train_and_evaluate(prepared: DataFrame, model_path: str, report_path: str,
           result.best_mean_auc, M.roc_auc(test_scored), M.accuracy(test_scored))],
         "max_iter int, reg_param double, elastic_net_param double, mean_auc double, "
         "test_roc_auc double, test_accuracy double")
-    report.write.mode("overwrite").parquet(f"{report_path}/summary")
-    M.grid_table(spark, result).write.mode("overwrite").parquet(f"{report_path}/grid")
+    versioned.write_version(report, f"{report_path}/summary")
+    versioned.write_version(M.grid_table(spark, result), f"{report_path}/grid")
     if predictions_path is not None:
         run_id = int(time.time() * 1000)
         prediction_store.append_predictions(

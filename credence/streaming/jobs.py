@@ -5,7 +5,7 @@ what is available and returns. Calling it again with the same folders resumes: n
 counted, emitted or appended twice, and nothing is lost.
 
 - ``label_counts``: running rows per collapsed label; the counts are operator state, and each
-  micro-batch writes the complete table of counts as a new version.
+  micro-batch writes the complete table of counts; the latest committed one is the result.
 - ``deduplicate_articles``: each distinct (title, content) emitted once; the seen pairs are
   operator state (NULL equals NULL, exact comparison).
 - ``ingest_feed_files``: each micro-batch of delivered files goes through the batch ingestion
@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from credence.functions.labels import collapse_label
 from credence.plans import feed
 from credence.plans import model as M
-from credence.sources import versioned
-from credence.streaming.runner import batch_writer, read_batches, run_available, use_rocksdb_state
+from credence.sources import batches
+from credence.streaming.runner import (batch_name, batch_writer, read_batches, run_available,
+                                       use_rocksdb_state)
 
 LABEL_COUNTS_SCHEMA = T.StructType([T.StructField("type", T.StringType()),
                                     T.StructField("n", T.LongType())])
@@ -44,14 +45,8 @@ def label_counts(articles: DataFrame, output: str, checkpoint: str) -> DataFrame
     counts = (articles.select(collapse_label(F.col("type")).alias("type"))
               .groupBy("type").agg(F.count(F.lit(1)).alias("n")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version_at(batch, output, batch_id + 1)
-
-    run_available(counts, write, checkpoint, output_mode="complete")
-    current = versioned.read_current(articles.sparkSession, output, LABEL_COUNTS_SCHEMA)
-    if current is None:
-        return articles.sparkSession.createDataFrame([], LABEL_COUNTS_SCHEMA)
-    return current
+    run_available(counts, batch_writer(output), checkpoint, output_mode="complete")
+    return batches.latest_committed(articles.sparkSession, output, LABEL_COUNTS_SCHEMA)
 
 
 def deduplicate_articles(articles: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -65,15 +60,10 @@ def deduplicate_articles(articles: DataFrame, output: str, checkpoint: str) -> D
 def ingest_feed_files(deliveries: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Valid feed rows of every delivered file, each once, across restarts."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        feed.ingest_into(batch, store, f"{batch_id:012d}")
+        feed.ingest_into(batch, store, batch_name(batch_id))
 
     run_available(deliveries, ingest, checkpoint)
-    spark = deliveries.sparkSession
-    rows = feed.ingested_rows(spark, store)
-    if rows is None:
-        empty = feed.ingest_feed_files(spark.createDataFrame([], deliveries.schema))
-        return empty
-    return rows
+    return feed.ingested_rows(deliveries.sparkSession, store)
 
 
 def classify_new_articles(submissions: DataFrame, model: PipelineModel, output: str,

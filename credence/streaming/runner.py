@@ -2,10 +2,11 @@
 
 Sources are the tables' folders read as file streams: every new Parquet file of a table that
 lands in the folder is picked up once (the source remembers the files it has taken in the
-checkpoint). Sinks are ``foreachBatch`` writers that put each micro-batch in its own
-``batch=<id>`` folder with overwrite, so a micro-batch replayed after a failure replaces its
-own partial output instead of adding to it. Progress, offsets and operator state live in the
-checkpoint folder, which must be on shared storage.
+checkpoint). Sinks are ``foreachBatch`` writers that write each micro-batch as one committed
+batch of an append-only output (``credence.sources.batches``): a micro-batch replayed after a
+failure is skipped if it committed and otherwise written again as a new attempt, so output is
+never duplicated or lost. Progress, offsets and operator state live in the checkpoint folder,
+which must be on shared storage.
 
 State is kept in RocksDB, which holds large deduplication state on local disk with changelog
 checkpoints instead of in the executor heap.
@@ -18,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from credence.session import path_exists
+from credence.sources import batches
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -53,10 +54,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def batch_name(batch_id: int) -> str:
+    """Micro-batch ids as fixed-width text, so names sort in batch order."""
+    return f"{batch_id:012d}"
+
+
 def batch_writer(output: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``output/batch=<id>``."""
+    """A ``foreachBatch`` function writing each micro-batch once to ``output``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
+        batches.write_batch(batch, output, batch_name(batch_id))
     return write
 
 
@@ -70,7 +76,5 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
 
 
 def read_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """Everything the batch writer has written (an empty frame before the first batch)."""
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(output).select(*schema.fieldNames())
+    """Every committed micro-batch (an empty frame before the first)."""
+    return batches.read_committed(spark, output, schema)

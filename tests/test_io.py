@@ -59,3 +59,25 @@ def test_upsert_replaces_by_key(spark, tmp_path):
     prediction_store.upsert_predictions(spark, old, root)
     out = {r.pred_id: r.run_id for r in prediction_store.upsert_predictions(spark, new, root).collect()}
     assert out == {1: 102, 2: 101}
+
+
+def test_uncommitted_attempts_are_ignored_and_batches_written_once(spark, tmp_path):
+    from credence.sources import batches
+    root = str(tmp_path / "out")
+    df = spark.range(3).toDF("x")
+    batches.write_attempt(df, root, "000000000001", "failed")
+    assert batches.read_committed(spark, root, df.schema).count() == 0
+    assert batches.write_batch(df, root, "000000000001")
+    assert not batches.write_batch(df, root, "000000000001")
+    assert batches.write_batch(df.limit(1), root, "000000000002")
+    assert batches.read_committed(spark, root, df.schema).count() == 4
+    assert batches.latest_committed(spark, root, df.schema).count() == 1
+
+
+def test_new_versions_replace_old_ones_for_readers(spark, tmp_path):
+    from credence.sources import versioned
+    root = str(tmp_path / "table")
+    versioned.write_version(spark.range(2).toDF("x"), root)
+    versioned.write_version(spark.range(5).toDF("x"), root)
+    assert versioned.read_current(spark, root).count() == 5
+    assert sorted(p.name for p in (tmp_path / "table").iterdir()) == ["v=1", "v=2"]

@@ -21,7 +21,7 @@ def _staged_run(spark, tmp_path, folder, name, chunks, run):
     result = None
     for i in range(chunks):
         part = rows[i * size:(i + 1) * size]
-        spark.createDataFrame(part, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
+        spark.createDataFrame(part, SCHEMAS[name]).coalesce(1).write.parquet(
             str(source / f"{name}.parquet" / f"part={i}"))
         stream = table_stream(spark, str(source), name, SCHEMAS[name], files_per_batch=1)
         result = run(stream)
