@@ -100,9 +100,13 @@ def sort_results(predictions: DataFrame, key: str = "title",
 
 
 def _top(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """The first ``k`` rows with positions; each task keeps only its best ``k`` rows."""
+    """The first ``k`` rows with positions 1..k.
+
+    ``orderBy().limit(k)`` plans as a top-k: each task keeps only its best ``k`` rows and at
+    most ``k`` are merged, so numbering them in one window is bounded by ``k``.
+    """
     top = rows.orderBy(*order).limit(k)
-    return with_positions(top, order).withColumn("position", F.col("position").cast("int"))
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def first_pages(predictions: DataFrame, key: str = "title", direction: str = "ascending",

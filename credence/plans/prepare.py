@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions import labels as L
@@ -125,9 +125,11 @@ def preview_rows(df: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` rows with the smallest numeric id (ties: updated_at, title, content)."""
     order = [*numeric_id_order(F.col("id")), F.col("updated_at").asc_nulls_first(),
              F.col("title").asc_nulls_first(), F.col("content").asc_nulls_first()]
-    # A top-k: each partition keeps its n best rows, so only n rows per task are merged.
+    # A top-k: each task keeps its n best rows and at most n are merged, so numbering them in
+    # one window is bounded by n.
     top = df.select("id", "title", "type", "updated_at", "content").orderBy(*order).limit(n)
-    return with_positions(top, order).select(F.col("position").cast("int"), "id", "title", "type")
+    position = F.row_number().over(Window.orderBy(*order)).cast("int").alias("position")
+    return top.select(position, "id", "title", "type")
 
 
 def prepare_splits(corpus: DataFrame, fake_fraction: float = 0.5,
