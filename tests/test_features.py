@@ -79,3 +79,15 @@ def test_strip_non_ascii_cases(spark):
     row = df.select(strip_non_ascii(F.col("t")).alias("t"),
                     strip_non_ascii_tokens(F.col("w")).alias("w")).first()
     assert row.t == "caf\t" and row.w == ["", "caf", None]
+
+
+def test_ascii_clean_up_is_idempotent(spark, odd):
+    once = jobs.strip_non_ascii(spark, odd)
+    twice = features.strip_corpus_text(once)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    exported = jobs.export_clean_predictions(spark, odd)
+    from credence.functions.text import strip_non_ascii, strip_non_ascii_tokens
+    again = exported.select("pred_id", *[strip_non_ascii(F.col(c)).alias(c)
+                                          for c in ("title", "type", "content")],
+                            strip_non_ascii_tokens(F.col("words")).alias("words"))
+    assert exported.exceptAll(again).count() == 0
