@@ -27,11 +27,6 @@ def collapse_label(label: Column) -> Column:
     return F.when(label.isin(*FAKE_SOURCE_LABELS), F.lit(FAKE)).otherwise(label)
 
 
-def is_certain(label: Column) -> Column:
-    """True for labels kept before relabelling: not NULL, political or unreliable."""
-    return label.isNotNull() & ~label.isin(*UNCERTAIN_LABELS)
-
-
 def label_outcome(label: Column) -> Column:
     """What preparation does with a raw label value."""
     return (F.when(label.isNull() | label.isin(*UNCERTAIN_LABELS), "dropped")

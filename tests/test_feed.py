@@ -190,3 +190,4 @@ def test_rerun_adds_nothing(spark, sf01, tmp_path):
     assert not feed.ingest_into(deliveries, root, "a")
     assert feed.ingested_rows(spark, root).count() == first
     assert first == feed.ingest_feed_files(deliveries).count()
+    assert feed.quarantined_rows(spark, root).count() == feed.feed_quarantine(deliveries).count()

@@ -104,3 +104,15 @@ def test_snippet_counts_code_points(spark):
                                "t string")
     got = [r.s for r in df.select(snippet(F.col("t")).alias("s")).collect()]
     assert got == ["x" * 200, "x" * 200 + "...", "\U0001F600" * 200, None]
+
+
+def test_article_detail_of_chosen_ids(spark, sf01):
+    predictions = spark.read.parquet(f"{sf01}/predictions.parquet")
+    repeated = [r.pred_id for r in predictions.groupBy("pred_id").count()
+                .filter("count > 1").limit(2).collect()]
+    single = [r.pred_id for r in predictions.groupBy("pred_id").count()
+              .filter("count = 1").limit(2).collect()]
+    absent = [-1]
+    rows = explore.article_detail_for_ids(predictions, repeated + single + absent).collect()
+    assert sorted(r.pred_id for r in rows) == sorted(repeated + single)
+    assert all(r.predicted_type in ("fake", "reliable") for r in rows)
