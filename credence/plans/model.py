@@ -193,7 +193,7 @@ def _fit_runs(train: DataFrame, test: DataFrame, reg_param: float, elastic_net_p
 
 
 def cross_validate(train: DataFrame, grid: Sequence[GridPoint] | None = None,
-                   folds: int = NUM_FOLDS, parallelism: int = 8,
+                   folds: int = NUM_FOLDS, parallelism: int = 4,
                    seed: int = DEFAULT_SEED) -> TuningResult:
     """Mean held-out AUC of every grid point, and the best point refitted on all rows.
 

@@ -17,16 +17,23 @@ WORKSPACE_CONF = "credence.workspace"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "credence",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "credence",
+                  shuffle_partitions: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
-    Adaptive execution re-plans shuffles at run time (coalescing small partitions and splitting
-    skewed join partitions); time stamps are read and shown in UTC.
+    ``master`` is left to ``spark-submit`` unless given (``local[*]`` for one machine).
+    ``shuffle_partitions`` is the starting shuffle width; adaptive execution coalesces small
+    partitions and splits skewed join partitions at run time. Time stamps are read and shown
+    in UTC.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
