@@ -15,7 +15,9 @@ from credence.plans import training
 
 @pytest.fixture(scope="module")
 def prepared(spark, sf01):
-    return jobs._prepared(spark, sf01).persist()
+    rows = jobs._prepared(spark, sf01).persist()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture(scope="module")
