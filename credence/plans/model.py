@@ -61,6 +61,11 @@ class GridPoint:
         return self
 
 
+def grid_order(point: GridPoint) -> tuple[int, float, float]:
+    """Grid points in order of iterations, then regularisation, then L1 ratio."""
+    return point.max_iter, point.reg_param, point.elastic_net_param
+
+
 def full_grid(max_iters: Sequence[int] = MAX_ITERS, reg_params: Sequence[float] = REG_PARAMS,
               elastic_net_params: Sequence[float] = ELASTIC_NET_PARAMS) -> list[GridPoint]:
     return [GridPoint(m, r, a) for m, r, a in
@@ -150,9 +155,9 @@ def accuracy(scored_df: DataFrame) -> float | None:
 
 @dataclass
 class TuningResult:
-    grid: list[tuple[GridPoint, float]]
+    grid: list[tuple[GridPoint, float | None]]
     best: GridPoint
-    best_mean_auc: float
+    best_mean_auc: float | None
     model: PipelineModel
 
 
@@ -202,22 +207,30 @@ def cross_validate(train: DataFrame, grid: Sequence[GridPoint] | None = None,
     the regressions; fits run ``parallelism`` at a time, each a distributed Spark job.
     """
     grid = list(grid or full_grid())
-    distinct = sorted({p.distinct() for p in grid},
-                      key=lambda p: (p.max_iter, p.reg_param, p.elastic_net_param))
+    distinct = sorted({p.distinct() for p in grid}, key=grid_order)
     pairs = sorted({(p.reg_param, p.elastic_net_param) for p in distinct})
     counts = cached_for_fitting(
         featurise(with_folds(train, folds, seed)).select("tf", "label", "fold"))
     cached: list[DataFrame] = []
     try:
-        fold_data = []
-        for fold in range(folds):
+        # Rows and positives per fold: at most ``folds`` rows reach the driver.
+        sizes = {r.fold: (r.n, r.pos or 0.0) for r in counts.groupBy("fold").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()}
+        total = sum(n for n, _ in sizes.values())
+        if total == 0:
+            raise ValueError("no training rows to tune on")
+        scorable = [fold for fold in range(folds)
+                    if total - sizes.get(fold, (0, 0.0))[0] > 0
+                    and 0 < sizes.get(fold, (0, 0.0))[1] < sizes.get(fold, (0, 0.0))[0]]
+        fold_data = {}
+        for fold in scorable:
             fold_train = counts.filter(F.col("fold") != fold)
             weights = features.idf().fit(fold_train)
             train_f = weights.transform(fold_train).persist(StorageLevel.MEMORY_AND_DISK)
             test_f = weights.transform(counts.filter(F.col("fold") == fold)).persist(
                 StorageLevel.MEMORY_AND_DISK)
             cached += [train_f, test_f]
-            fold_data.append((train_f, test_f))
+            fold_data[fold] = (train_f, test_f)
 
         def run(task):
             fold, (reg, alpha) = task
@@ -225,7 +238,7 @@ def cross_validate(train: DataFrame, grid: Sequence[GridPoint] | None = None,
                        == (reg, alpha)]
             return fold, reg, alpha, _fit_runs(*fold_data[fold], reg, alpha, budgets)
 
-        tasks = [(fold, pair) for fold in range(folds) for pair in pairs]
+        tasks = [(fold, pair) for fold in scorable for pair in pairs]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             outcomes = list(pool.map(run, tasks))
     finally:
@@ -237,11 +250,17 @@ def cross_validate(train: DataFrame, grid: Sequence[GridPoint] | None = None,
         for budget, auc in scores.items():
             point = GridPoint(budget, reg, alpha)
             totals[point] = totals.get(point, 0.0) + auc
-    by_point = {p: totals[p] / folds for p in distinct}
+    # Folds without training rows, or whose held-out rows lack a class, have no AUC; the mean
+    # is over the folds that have one, and NULL when none has.
+    by_point = {p: (totals[p] / len(scorable) if scorable else None) for p in distinct}
     results = [(p, by_point[p.distinct()]) for p in grid]
-    best_mean = max(auc for _, auc in results)
-    best_point = min((p for p, auc in results if auc == best_mean),
-                     key=lambda p: (p.max_iter, p.reg_param, p.elastic_net_param))
+    order = grid_order
+    scored_points = [(p, auc) for p, auc in results if auc is not None]
+    if scored_points:
+        best_mean = max(auc for _, auc in scored_points)
+        best_point = min((p for p, auc in scored_points if auc == best_mean), key=order)
+    else:
+        best_mean, best_point = None, min(grid, key=order)
     return TuningResult(results, best_point, best_mean, fit_pipeline(train, best_point))
 
 
