@@ -143,3 +143,17 @@ def test_repeated_submissions_match_sql(spark, request, which):
     from tests.conftest import assert_same_rows
     folder = request.getfixturevalue(which)
     assert_same_rows(jobs.repeated_submissions(spark, folder), folder, M.REPEATED_SUBMISSIONS_SQL)
+
+
+def test_tuning_a_tiny_sample_scores_only_usable_folds(spark):
+    # Made-up articles for the test: three rows, so some folds cannot be scored.
+    rows = spark.createDataFrame(
+        [("1", "a", "fake", "moon base secret", 1.0), ("2", "b", "reliable", "council meets", 0.0),
+         ("3", "c", "fake", "miracle cure", 1.0)],
+        "id string, title string, type string, content string, label double")
+    result = M.cross_validate(rows, [M.GridPoint(10, 0.1, 0.0), M.GridPoint(50, 0.1, 0.0)])
+    assert len(result.grid) == 2
+    assert all(auc is None or 0.0 <= auc <= 1.0 for _, auc in result.grid)
+    assert result.model is not None
+    with pytest.raises(ValueError):
+        M.cross_validate(rows.limit(0), [M.GridPoint(10, 0.1, 0.0)])
