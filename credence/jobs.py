@@ -34,48 +34,59 @@ def _articles(spark: SparkSession, folder: str) -> DataFrame:
 # --- Preparation ---
 
 def exclude_uncertain_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus rows whose label is not NULL, political or unreliable (exact match), repeats kept."""
     return prepare.exclude_uncertain_labels(_articles(spark, folder))
 
 
 def collapse_fake_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus rows with the eight unreliable-source labels renamed to fake."""
     return prepare.collapse_fake_labels(_articles(spark, folder))
 
 
 def split_by_fake_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Relabelled rows tagged fake or other, so each side can be handled on its own."""
     return prepare.split_by_fake_label(prepare.collapse_fake_labels(_articles(spark, folder)))
 
 
 def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Certain, relabelled rows with the fake class halved by a seeded Bernoulli sample."""
     articles = prepare.exclude_uncertain_labels(_articles(spark, folder))
     return prepare.balance_classes(prepare.collapse_fake_labels(articles))
 
 
 def deduplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """One corpus row per exact (title, content): smallest numeric id, then smallest type."""
     return prepare.deduplicate_articles(_articles(spark, folder))
 
 
 def drop_incomplete_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus rows with title, type and content present and type not unknown."""
     return prepare.drop_incomplete_articles(_articles(spark, folder))
 
 
 def keep_binary_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Relabelled rows labelled exactly fake or reliable: the classifier's two classes."""
     return prepare.keep_binary_labels(prepare.collapse_fake_labels(_articles(spark, folder)))
 
 
 def assign_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated articles with their train, val or test split, decided by id."""
     deduplicated = prepare.deduplicate_articles(_articles(spark, folder))
     return prepare.assign_splits(deduplicated).select("id", "title", "content", "split")
 
 
 def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
+    """Seeded Bernoulli sample of the deduplicated articles (nested across fractions)."""
     return prepare.sample_rows(prepare.deduplicate_articles(_articles(spark, folder)), fraction)
 
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated articles numbered 1..n in a seeded random order."""
     return prepare.shuffle_rows(prepare.deduplicate_articles(_articles(spark, folder)))
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first n corpus rows by numeric id, for a quick look."""
     return prepare.preview_rows(read_table(spark, folder, "articles"), n)
 
 
@@ -94,30 +105,37 @@ def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- Corpus profiles ---
 
 def raw_label_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per exact raw label value and what preparation does with it."""
     return profile.raw_label_profile(read_table(spark, folder, "articles"))
 
 
 def labelled_article_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fake and reliable rows before balancing and their shares: the balancing input."""
     return profile.labelled_article_counts(_articles(spark, folder))
 
 
 def domain_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per normalised domain and collapsed label, with each domain's corpus share."""
     return profile.domain_label_counts(read_table(spark, folder, "articles"))
 
 
 def duplicate_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact duplicates whose copies disagree on the label, with the label deduplication keeps."""
     return profile.duplicate_label_conflicts(read_table(spark, folder, "articles"))
 
 
 def corpus_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, empty and white-space-only values per corpus column."""
     return profile.corpus_null_profile(read_table(spark, folder, "articles"))
 
 
 def approx_distinct_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and a HyperLogLog estimate of distinct articles per collapsed label."""
     return profile.approx_distinct_articles(read_table(spark, folder, "articles"))
 
 
 def latest_article_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of each article id and how many versions it has."""
     return profile.latest_article_versions(read_table(spark, folder, "articles"))
 
 
@@ -128,74 +146,90 @@ def _predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_auc_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC of each model run's stored scores."""
     return metrics.roc_auc_by_run(_predictions(spark, folder))
 
 
 def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC AUC of each run from 1,000 score thresholds, as tuning does on large inputs."""
     return metrics.roc_auc_binned(_predictions(spark, folder))
 
 
 def accuracy_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of correct predictions of each model run."""
     return metrics.accuracy_by_run(_predictions(spark, folder))
 
 
 def confusion_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows per run by actual and predicted type."""
     return metrics.confusion_by_run(_predictions(spark, folder))
 
 
 def calibration_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed fake share per run and probability decile."""
     return metrics.calibration_by_run(_predictions(spark, folder))
 
 
 def domain_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rate of stored predictions per publishing domain of the scored article."""
     return metrics.domain_error_rates(_predictions(spark, folder),
                                       read_table(spark, folder, "articles"))
 
 
 def repeated_prediction_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """pred_ids appended to the predictions table more than once."""
     return metrics.repeated_prediction_rows(_predictions(spark, folder))
 
 
 # --- Explorer ---
 
 def search_all(spark: SparkSession, folder: str, term: str | None = "update") -> DataFrame:
+    """Stored predictions whose searched text contains ``term``, ignoring case."""
     return explore.search_all(_predictions(spark, folder), term)
 
 
 def search_title(spark: SparkSession, folder: str, term: str | None = "update") -> DataFrame:
+    """Stored predictions whose title contains ``term``, ignoring case."""
     return explore.search_title(_predictions(spark, folder), term)
 
 
 def filter_outcome(spark: SparkSession, folder: str, outcome: str = "incorrect") -> DataFrame:
+    """Stored predictions the model got right (``correct``) or wrong (``incorrect``)."""
     return explore.filter_outcome(_predictions(spark, folder), outcome)
 
 
 def decode_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored prediction with its type name for readers."""
     return explore.decode_predictions(_predictions(spark, folder))
 
 
 def add_snippet(spark: SparkSession, folder: str) -> DataFrame:
+    """A snippet of at most 200 characters plus an ellipsis per stored article."""
     return explore.add_snippet(_predictions(spark, folder))
 
 
 def sort_results(spark: SparkSession, folder: str, key: str = "title",
                  direction: str = "ascending") -> DataFrame:
+    """All stored predictions numbered in title or type order, ties by pred_id."""
     return explore.sort_results(_predictions(spark, folder), key, direction)
 
 
 def first_pages(spark: SparkSession, folder: str, key: str = "title",
                 direction: str = "ascending", pages: int = 2) -> DataFrame:
+    """The first ``pages`` pages of twenty sorted stored predictions."""
     return explore.first_pages(_predictions(spark, folder), key, direction, pages)
 
 
 def count_matches(spark: SparkSession, folder: str, term: str | None = "", scope: str = "all",
                   outcome: str = "all") -> DataFrame:
+    """How many stored predictions an explorer request matches before paging."""
     return explore.count_matches(_predictions(spark, folder), term, scope, outcome)
 
 
 def explore_predictions(spark: SparkSession, folder: str, term: str | None = "",
                         scope: str = "all", outcome: str = "all", sort_key: str | None = None,
                         direction: str | None = "ascending", pages: int = 1) -> DataFrame:
+    """One explorer request's listing: search, outcome filter, sort and pages."""
     return explore.explore_predictions(_predictions(spark, folder), term, scope, outcome,
                                        sort_key, direction, pages)
 
@@ -208,11 +242,13 @@ def article_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saved_search_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of every saved explorer request, answered together."""
     return explore.saved_search_listings(_predictions(spark, folder),
                                          read_table(spark, folder, "saved_searches"))
 
 
 def saved_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of every saved explorer request before paging."""
     return explore.saved_search_counts(_predictions(spark, folder),
                                        read_table(spark, folder, "saved_searches"))
 
@@ -224,33 +260,42 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased white-space tokens of each stored article's content."""
     return features.tokenize_content(_documents(spark, folder))
 
 
 def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts in 10,000 hashed buckets per stored article."""
     return features.hashed_term_counts(_documents(spark, folder))
 
 
 def document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Document frequency and idf of every hashed bucket over the stored articles."""
     return features.document_frequencies(_documents(spark, folder))
 
 
-def tfidf_vectors(spark: SparkSession, folder: str, fit_runs: tuple[int, ...] = (101, 102, 103, 104, 105),
+def tfidf_vectors(spark: SparkSession, folder: str,
+                  fit_runs: tuple[int, ...] = (101, 102, 103, 104, 105),
                   applied_runs: tuple[int, ...] = (106,)) -> DataFrame:
+    """TF-IDF weights of the ``applied_runs`` articles under idf fitted on ``fit_runs`` only,
+    so the applied documents never inform the weights."""
     docs = _documents(spark, folder)
     return features.tfidf_vectors(docs.filter(F.col("run_id").isin(*fit_runs)),
                                   docs.filter(F.col("run_id").isin(*applied_runs)))
 
 
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of complete articles indexed by frequency, most frequent first."""
     return features.index_labels(read_table(spark, folder, "articles"))
 
 
 def strip_non_ascii(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus text columns with every non-ASCII character removed, for export."""
     return features.strip_corpus_text(read_table(spark, folder, "articles"))
 
 
 def export_clean_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored predictions and their tokens with non-ASCII characters removed."""
     return features.export_clean_predictions(_predictions(spark, folder))
 
 
@@ -270,18 +315,22 @@ def model_path(spark: SparkSession, folder: str, name: str = "reliability") -> s
 
 
 def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Training articles with their cross-validation fold, decided by id."""
     return training.assign_folds(_prepared(spark, folder))
 
 
 def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression weights per bucket (intercept as -1) fitted on all training articles."""
     return training.fit_classifier(_prepared(spark, folder))
 
 
 def cross_validate_grid(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
+    """Mean 3-fold ROC AUC of every point of the 27-point grid."""
     return M.grid_table(spark, training.tune(_prepared(spark, folder), fraction))
 
 
 def grid_search_best(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
+    """The best grid point, refitted on all training rows, saved and tested."""
     prepared = _prepared(spark, folder)
     result = training.tune(prepared, fraction)
     M.save_model(result.model, model_path(spark, folder, "grid-search"))
@@ -297,6 +346,7 @@ def train_and_evaluate(spark: SparkSession, folder: str, fraction: float = 0.05)
 
 
 def fit_text_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the model once with fixed parameters, save it, and score the validation split."""
     return training.fit_text_model(_prepared(spark, folder),
                                    model_path(spark, folder, "fixed-parameters"))
 
@@ -309,6 +359,7 @@ def _saved_model(spark: SparkSession, folder: str):
 
 
 def repeated_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions repeating an earlier submission's content, with the first one."""
     return M.repeated_submissions(read_table(spark, folder, "new_articles"))
 
 
@@ -341,10 +392,12 @@ def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected record of the counted feed deliveries, with its reason."""
     return feed.feed_quarantine(_feed(spark, folder))
 
 
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered feed file: repeat status, records, accepted, rejected, revisions."""
     return feed.feed_file_summary(_feed(spark, folder), read_table(spark, folder, "articles"))
 
 
@@ -387,24 +440,28 @@ def upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
 # --- Streaming jobs: process what has arrived, resumable from their checkpoints ---
 
 def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapsed label counts kept by a stream over the corpus, resumable."""
     run = fresh_folder(spark, "stream-label-counts")
     articles = table_stream(spark, folder, "articles", CORPUS_SCHEMA)
     return streams.label_counts(articles, f"{run}/counts", f"{run}/checkpoint")
 
 
 def stream_deduplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (title, content) emitted once by a stream over the corpus."""
     run = fresh_folder(spark, "stream-deduplicate")
     articles = table_stream(spark, folder, "articles", CORPUS_SCHEMA)
     return streams.deduplicate_articles(articles, f"{run}/pairs", f"{run}/checkpoint")
 
 
 def stream_ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed deliveries ingested by a stream, each valid row once across restarts."""
     run = fresh_folder(spark, "stream-feed")
     deliveries = table_stream(spark, folder, "feed_files", FEED_FILES_SCHEMA)
     return streams.ingest_feed_files(deliveries, f"{run}/store", f"{run}/checkpoint")
 
 
 def stream_classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions scored by a stream with the saved model, each item once."""
     run = fresh_folder(spark, "stream-classify")
     submissions = table_stream(spark, folder, "new_articles", NEW_ARTICLES_SCHEMA)
     return streams.classify_new_articles(submissions, _saved_model(spark, folder),
