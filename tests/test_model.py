@@ -157,3 +157,8 @@ def test_tuning_a_tiny_sample_scores_only_usable_folds(spark):
     assert result.model is not None
     with pytest.raises(ValueError):
         M.cross_validate(rows.limit(0), [M.GridPoint(10, 0.1, 0.0)])
+
+
+def test_idf_is_fitted_on_exactly_the_training_rows(spark, prepared, fitted):
+    idf_model = fitted.stages[-2]
+    assert idf_model.numDocs == training.split_rows(prepared, "train").count()
