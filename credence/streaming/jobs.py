@@ -18,7 +18,7 @@ counted, emitted or appended twice, and nothing is lost.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,10 +49,27 @@ def label_counts(articles: DataFrame, output: str, checkpoint: str) -> DataFrame
     return batches.latest_committed(articles.sparkSession, output, LABEL_COUNTS_SCHEMA)
 
 
-def deduplicate_articles(articles: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Each distinct (title, content) pair once, across restarts."""
+def pair_digest(title: Column, content: Column) -> Column:
+    """SHA-256 of the pair's JSON form (which keeps NULL and the empty text apart)."""
+    return F.sha2(F.to_json(F.struct(title.alias("t"), content.alias("c"))), 256)
+
+
+def deduplicate_articles(articles: DataFrame, output: str, checkpoint: str,
+                         digest_state: bool = False) -> DataFrame:
+    """Each distinct (title, content) pair once, across restarts.
+
+    By default the seen pairs are kept in state as they are, so comparison is exact and the
+    state holds every distinct text. With ``digest_state`` the state holds a 32-byte SHA-256
+    per pair instead, which bounds state by the number of distinct articles rather than their
+    size; two different pairs would be merged only on a SHA-256 collision.
+    """
     use_rocksdb_state(articles.sparkSession)
-    pairs = articles.select("title", "content").dropDuplicates(["title", "content"])
+    pairs = articles.select("title", "content")
+    if digest_state:
+        pairs = (pairs.withColumn("__pair", pair_digest(F.col("title"), F.col("content")))
+                 .dropDuplicates(["__pair"]).drop("__pair"))
+    else:
+        pairs = pairs.dropDuplicates(["title", "content"])
     run_available(pairs, batch_writer(output), checkpoint)
     return read_batches(articles.sparkSession, output, PAIRS_SCHEMA)
 

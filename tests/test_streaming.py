@@ -43,12 +43,13 @@ def test_label_counts_survive_restarts(spark, tmp_path, request, which):
     assert _rows(got) == _rows(expected)
 
 
+@pytest.mark.parametrize("digest_state", [False, True])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_deduplication_survives_restarts(spark, tmp_path, request, which):
+def test_deduplication_survives_restarts(spark, tmp_path, request, which, digest_state):
     folder = request.getfixturevalue(which)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     got = _staged_run(spark, tmp_path, folder, "articles", 3,
-                      lambda s: streams.deduplicate_articles(s, out, ckpt))
+                      lambda s: streams.deduplicate_articles(s, out, ckpt, digest_state))
     expected = spark.read.parquet(f"{folder}/articles.parquet").select("title", "content").distinct()
     assert _rows(got) == _rows(expected)
 
