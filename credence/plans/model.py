@@ -241,27 +241,39 @@ def cross_validate(train: DataFrame, grid: Sequence[GridPoint] | None = None,
         tasks = [(fold, pair) for fold in scorable for pair in pairs]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             outcomes = list(pool.map(run, tasks))
+        results, best_point, best_mean = _summarise(grid, distinct, outcomes, len(scorable))
+        # The final model is fitted on the cached term counts of all training rows, so the
+        # text is not tokenized and hashed a second time.
+        final = Pipeline(stages=[features.idf(), regression(best_point)]).fit(counts)
+        model = PipelineModel(stages=[*text_stages(), *final.stages])
     finally:
         for df in cached:
             df.unpersist()
         counts.unpersist()
+    return TuningResult(results, best_point, best_mean, model)
+
+
+def _summarise(grid: list[GridPoint], distinct: list[GridPoint], outcomes: list,
+               scored_folds: int) -> tuple[list[tuple[GridPoint, float | None]], GridPoint,
+                                           float | None]:
+    """Mean held-out AUC per grid point and the best point (ties to the earliest in order).
+
+    Folds without training rows, or whose held-out rows lack a class, have no AUC; the mean is
+    over the folds that have one, and NULL when none has.
+    """
     totals: dict[GridPoint, float] = {}
     for _, reg, alpha, scores in outcomes:
         for budget, auc in scores.items():
             point = GridPoint(budget, reg, alpha)
             totals[point] = totals.get(point, 0.0) + auc
-    # Folds without training rows, or whose held-out rows lack a class, have no AUC; the mean
-    # is over the folds that have one, and NULL when none has.
-    by_point = {p: (totals[p] / len(scorable) if scorable else None) for p in distinct}
+    by_point = {p: (totals[p] / scored_folds if scored_folds else None) for p in distinct}
     results = [(p, by_point[p.distinct()]) for p in grid]
-    order = grid_order
     scored_points = [(p, auc) for p, auc in results if auc is not None]
-    if scored_points:
-        best_mean = max(auc for _, auc in scored_points)
-        best_point = min((p for p, auc in scored_points if auc == best_mean), key=order)
-    else:
-        best_mean, best_point = None, min(grid, key=order)
-    return TuningResult(results, best_point, best_mean, fit_pipeline(train, best_point))
+    if not scored_points:
+        return results, min(grid, key=grid_order), None
+    best_mean = max(auc for _, auc in scored_points)
+    best_point = min((p for p, auc in scored_points if auc == best_mean), key=grid_order)
+    return results, best_point, best_mean
 
 
 def grid_table(spark: SparkSession, result: TuningResult) -> DataFrame:
