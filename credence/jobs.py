@@ -301,7 +301,8 @@ def export_clean_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Model training and scoring ---
 
-def _prepared(spark: SparkSession, folder: str) -> DataFrame:
+def prepared_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared articles with their splits, computed from the corpus (not written)."""
     return prepare.prepare_splits(read_table(spark, folder, "articles"))
 
 
@@ -316,22 +317,22 @@ def model_path(spark: SparkSession, folder: str, name: str = "reliability") -> s
 
 def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Training articles with their cross-validation fold, decided by id."""
-    return training.assign_folds(_prepared(spark, folder))
+    return training.assign_folds(prepared_articles(spark, folder))
 
 
 def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Regression weights per bucket (intercept as -1) fitted on all training articles."""
-    return training.fit_classifier(_prepared(spark, folder))
+    return training.fit_classifier(prepared_articles(spark, folder))
 
 
 def cross_validate_grid(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
     """Mean 3-fold ROC AUC of every point of the 27-point grid."""
-    return M.grid_table(spark, training.tune(_prepared(spark, folder), fraction))
+    return M.grid_table(spark, training.tune(prepared_articles(spark, folder), fraction))
 
 
 def grid_search_best(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
     """The best grid point, refitted on all training rows, saved and tested."""
-    prepared = _prepared(spark, folder)
+    prepared = prepared_articles(spark, folder)
     result = training.tune(prepared, fraction)
     M.save_model(result.model, model_path(spark, folder, "grid-search"))
     return training.best_point_report(prepared, result, fraction)
@@ -341,13 +342,13 @@ def train_and_evaluate(spark: SparkSession, folder: str, fraction: float = 0.05)
     """Tune, save the model for later scoring, report, and publish the scored test rows."""
     run = fresh_folder(spark, "training")
     return training.train_and_evaluate(
-        _prepared(spark, folder), model_path(spark, folder), f"{run}/report",
+        prepared_articles(spark, folder), model_path(spark, folder), f"{run}/report",
         predictions_path=f"{workspace(spark)}/predictions-{_tag(folder)}", fraction=fraction)
 
 
 def fit_text_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the model once with fixed parameters, save it, and score the validation split."""
-    return training.fit_text_model(_prepared(spark, folder),
+    return training.fit_text_model(prepared_articles(spark, folder),
                                    model_path(spark, folder, "fixed-parameters"))
 
 

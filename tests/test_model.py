@@ -15,7 +15,7 @@ from credence.plans import training
 
 @pytest.fixture(scope="module")
 def prepared(spark, sf01):
-    rows = jobs._prepared(spark, sf01).persist()
+    rows = jobs.prepared_articles(spark, sf01).persist()
     yield rows
     rows.unpersist()
 
@@ -126,7 +126,7 @@ def test_roc_auc_of_scored_rows(spark, prepared, fitted):
 
 def test_full_grid_on_all_training_rows_beats_the_quality_floor(spark, data_root):
     import os
-    prepared = jobs._prepared(spark, os.path.join(data_root, "sf0.1")).persist()
+    prepared = jobs.prepared_articles(spark, os.path.join(data_root, "sf0.1")).persist()
     assert training.split_rows(prepared, "train").count() >= 2000
     result = training.tune(prepared, fraction=1.0)
     assert len(result.grid) == 27

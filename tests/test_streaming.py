@@ -70,7 +70,7 @@ def test_feed_stream_equals_batch_ingestion(spark, tmp_path, request, which):
 
 
 def test_classification_stream_equals_batch(spark, tmp_path, sf01):
-    prepared = jobs._prepared(spark, sf01)
+    prepared = jobs.prepared_articles(spark, sf01)
     fitted = M.fit_pipeline(training.split_rows(prepared, "train"), M.GridPoint(10, 0.1, 0.0))
     path = str(tmp_path / "model")
     M.save_model(fitted, path)
