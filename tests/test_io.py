@@ -81,3 +81,17 @@ def test_new_versions_replace_old_ones_for_readers(spark, tmp_path):
     versioned.write_version(spark.range(5).toDF("x"), root)
     assert versioned.read_current(spark, root).count() == 5
     assert sorted(p.name for p in (tmp_path / "table").iterdir()) == ["v=1", "v=2"]
+
+
+def test_reading_scraped_csv_edge_cases(spark, tmp_path):
+    # Made-up rows for the test: a two-line quoted title, a missing type, a short row, an
+    # extra field and a literal backslash.
+    path = tmp_path / "corpus.csv"
+    path.write_text('id,type,title,content\n1,reliable,"one\ntwo ""q"", z",\n2,,"",body\n'
+                    '3,satire\n4,bias,t,c,extra\n5,hate,"back\\",c\n', encoding="utf-8")
+    rows = {r.id: r for r in csv_corpus.read_corpus_csv(spark, str(path)).collect()}
+    assert rows["1"].title == 'one\ntwo "q", z' and rows["1"].content is None
+    assert rows["2"].type is None and rows["2"].title == "" and rows["2"].content == "body"
+    assert rows["3"].type == "satire" and rows["3"].title is None and rows["3"].content is None
+    assert (rows["4"].title, rows["4"].content) == ("t", "c")
+    assert rows["5"].title == "back\\"
