@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from credence.sources import batches
 
@@ -66,13 +67,21 @@ def batch_writer(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+          output_mode: str = "append", every: str | None = None) -> StreamingQuery:
+    """Start the query: with ``every`` (such as ``"1 minute"``) it keeps running and processes
+    new input at that interval; without it, it processes what is available now and stops."""
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append") -> None:
     """Process everything available now, then stop. Rerunning with the same checkpoint resumes
     after the last committed micro-batch."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    start(stream, sink, checkpoint, output_mode).awaitTermination()
 
 
 def read_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:

@@ -82,3 +82,26 @@ def test_classification_stream_equals_batch(spark, tmp_path, sf01):
                        .dropDuplicates(["item_id"]))
     assert _rows(got) == _rows(batch)
     assert got.count() == got.select("item_id").distinct().count()
+
+
+def test_a_continuous_query_picks_up_new_files(spark, tmp_path, sf01):
+    from credence.streaming.runner import batch_writer, read_batches, start
+    from credence.streaming.jobs import PAIRS_SCHEMA
+    rows = spark.read.parquet(f"{sf01}/articles.parquet").collect()
+    source = tmp_path / "source"
+    spark.createDataFrame(rows[:300], SCHEMAS["articles"]).write.parquet(
+        str(source / "articles.parquet" / "part=0"))
+    stream = table_stream(spark, str(source), "articles", SCHEMAS["articles"])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    query = start(stream.select("title", "content").dropDuplicates(["title", "content"]),
+                  batch_writer(out), ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame(rows[300:], SCHEMAS["articles"]).write.parquet(
+            str(source / "articles.parquet" / "part=1"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = read_batches(spark, out, PAIRS_SCHEMA)
+    expected = spark.read.parquet(f"{sf01}/articles.parquet").select("title", "content").distinct()
+    assert _rows(got) == _rows(expected)
