@@ -116,3 +116,14 @@ def test_article_detail_of_chosen_ids(spark, sf01):
     rows = explore.article_detail_for_ids(predictions, repeated + single + absent).collect()
     assert sorted(r.pred_id for r in rows) == sorted(repeated + single)
     assert all(r.predicted_type in ("fake", "reliable") for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_correct_and_incorrect_partition_the_table(spark, request, which):
+    folder = request.getfixturevalue(which)
+    everything = jobs.filter_outcome(spark, folder, "all")
+    correct = jobs.filter_outcome(spark, folder, "correct")
+    incorrect = jobs.filter_outcome(spark, folder, "incorrect")
+    assert correct.count() + incorrect.count() == everything.count()
+    assert correct.unionAll(incorrect).exceptAll(everything).count() == 0
+    assert correct.select("pred_id").intersect(incorrect.select("pred_id")).count() == 0
