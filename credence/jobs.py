@@ -91,15 +91,25 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 
 def prepare_splits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Prepare the corpus, write the splits as Parquet partitioned by split, and read them back."""
-    output = output or fresh_folder(spark, "splits")
-    write_splits(prepare.prepare_splits(read_table(spark, folder, "articles")), output)
-    return read_splits(spark, output)
+    """Prepare the corpus, write the splits as Parquet partitioned by split, report the fake
+    and reliable counts per split beside them, and return the written rows.
+
+    The splits go to ``output/splits`` and the counts to ``output/class_counts``, each as a new
+    version; the counts are taken from the written splits, not recomputed from the corpus.
+    """
+    output = output or fresh_folder(spark, "prepared")
+    write_splits(prepare.prepare_splits(read_table(spark, folder, "articles")),
+                 f"{output}/splits")
+    written = read_splits(spark, f"{output}/splits")
+    versioned.write_version(prepare.split_class_counts(written), f"{output}/class_counts")
+    return written
 
 
 def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepare and write the splits once, then count classes from the written output."""
-    return prepare.split_class_counts(prepare_splits(spark, folder))
+    """Fake and reliable articles per split, as reported by the preparation job."""
+    output = fresh_folder(spark, "prepared")
+    prepare_splits(spark, folder, output)
+    return versioned.read_current(spark, f"{output}/class_counts")
 
 
 # --- Corpus profiles ---
