@@ -144,6 +144,11 @@ def approx_distinct_articles(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_distinct_articles(read_table(spark, folder, "articles"))
 
 
+def label_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Fake and reliable balance of the corpus per scrape month."""
+    return profile.label_share_by_month(read_table(spark, folder, "articles"))
+
+
 def latest_article_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of each article id and how many versions it has."""
     return profile.latest_article_versions(read_table(spark, folder, "articles"))

@@ -103,6 +103,24 @@ def latest_article_versions(corpus: DataFrame) -> DataFrame:
     return latest.select("id", "updated_at", "n_versions", "type", "title", "content")
 
 
+def label_share_by_month(corpus: DataFrame) -> DataFrame:
+    """Per month of ``scraped_at`` (UTC, ``YYYY-MM``; NULL when missing or unparsable): rows,
+    fake and reliable rows after relabelling, and the fake share of the two. A drifting share
+    means a random split mixes periods with different class balance."""
+    month = F.date_format(parse_corpus_time(F.col("scraped_at")), "yyyy-MM")
+    label = L.collapse_label(F.col("type"))
+    counts = (corpus.select(month.alias("month"), label.alias("label"))
+              .groupBy("month")
+              .agg(F.count(F.lit(1)).alias("n_rows"),
+                   F.sum((F.col("label") == L.FAKE).cast("long")).alias("n_fake"),
+                   F.sum((F.col("label") == L.RELIABLE).cast("long")).alias("n_reliable")))
+    labelled = F.col("n_fake") + F.col("n_reliable")
+    return counts.select(
+        "month", "n_rows", F.coalesce("n_fake", F.lit(0)).alias("n_fake"),
+        F.coalesce("n_reliable", F.lit(0)).alias("n_reliable"),
+        F.when(labelled > 0, F.col("n_fake") / labelled).alias("fake_share"))
+
+
 # --- The same profiles stated in SQL for DuckDB, over the table ``articles``. ---
 
 _FAKE_LIST = ", ".join(f"'{x}'" for x in L.FAKE_SOURCE_LABELS)
@@ -167,3 +185,16 @@ SELECT id, updated_at, n_versions, type, title, content FROM (
                               type NULLS FIRST, title NULLS FIRST, content NULLS FIRST) AS rn
     FROM articles)
 WHERE rn = 1"""
+
+_SCRAPED_TIME = _PARSED_TIME.replace("updated_at", "scraped_at")
+
+LABEL_SHARE_BY_MONTH_SQL = f"""
+SELECT month, count(*) AS n_rows,
+       coalesce(sum(CASE WHEN label = 'fake' THEN 1 ELSE 0 END), 0) AS n_fake,
+       coalesce(sum(CASE WHEN label = 'reliable' THEN 1 ELSE 0 END), 0) AS n_reliable,
+       CASE WHEN sum(CASE WHEN label IN ('fake', 'reliable') THEN 1 ELSE 0 END) > 0
+            THEN sum(CASE WHEN label = 'fake' THEN 1 ELSE 0 END)
+                 / sum(CASE WHEN label IN ('fake', 'reliable') THEN 1 ELSE 0 END) END
+           AS fake_share
+FROM (SELECT strftime({_SCRAPED_TIME}, '%Y-%m') AS month, {_COLLAPSE} AS label FROM articles)
+GROUP BY month"""

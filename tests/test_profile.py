@@ -15,6 +15,7 @@ CASES = [
     (jobs.duplicate_label_conflicts, profile.DUPLICATE_LABEL_CONFLICTS_SQL),
     (jobs.corpus_null_profile, profile.CORPUS_NULL_PROFILE_SQL),
     (jobs.latest_article_versions, profile.LATEST_ARTICLE_VERSIONS_SQL),
+    (jobs.label_share_by_month, profile.LABEL_SHARE_BY_MONTH_SQL),
 ]
 
 
