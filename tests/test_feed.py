@@ -191,3 +191,21 @@ def test_rerun_adds_nothing(spark, sf01, tmp_path):
     assert feed.ingested_rows(spark, root).count() == first
     assert first == feed.ingest_feed_files(deliveries).count()
     assert feed.quarantined_rows(spark, root).count() == feed.feed_quarantine(deliveries).count()
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_incremental_merge_equals_the_full_merge(spark, request, which):
+    folder = request.getfixturevalue(which)
+    corpus = spark.read.parquet(f"{folder}/articles.parquet")
+    rows = feed.ingest_feed_files(spark.read.parquet(f"{folder}/feed_files.parquet"))
+    ordered = rows.orderBy("file_id", "row_no").collect()
+    first = spark.createDataFrame(ordered[: len(ordered) // 2], rows.schema)
+    second = spark.createDataFrame(ordered[len(ordered) // 2:], rows.schema)
+    resolved = feed.merge_feed_into_corpus(corpus, first).cache()
+    incremental = feed.merge_into_resolved_corpus(resolved, second)
+    full = feed.merge_feed_into_corpus(corpus, rows)
+    assert _rows_of(incremental) == _rows_of(full)
+
+
+def _rows_of(df):
+    return sorted(map(tuple, df.collect()), key=_key)
