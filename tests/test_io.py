@@ -95,3 +95,14 @@ def test_reading_scraped_csv_edge_cases(spark, tmp_path):
     assert rows["3"].type == "satire" and rows["3"].title is None and rows["3"].content is None
     assert (rows["4"].title, rows["4"].content) == ("t", "c")
     assert rows["5"].title == "back\\"
+
+
+def test_command_line_writes_a_job_result(spark, sf01, tmp_path):
+    from credence.__main__ import available_jobs, main
+    assert "split_class_counts" in available_jobs() and "prepared_articles" in available_jobs()
+    out = str(tmp_path / "counts")
+    main(["raw_label_profile", sf01, "--output", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["type", "n", "outcome"]
+    assert written.agg({"n": "sum"}).first()[0] == spark.read.parquet(
+        f"{sf01}/articles.parquet").count()
