@@ -403,8 +403,13 @@ def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append the valid rows of files not ingested before to the corpus store, quarantine the
     rejects, and return every valid row of the counted deliveries."""
     deliveries = _feed(spark, folder)
-    feed.ingest_into(deliveries, feed_store(spark, folder), uuid.uuid4().hex)
-    return feed.ingest_feed_files(deliveries)
+    store = feed_store(spark, folder)
+    feed.ingest_into(deliveries, store, uuid.uuid4().hex)
+    # The store now holds every counted delivery of this feed, parsed once; read them back
+    # instead of splitting the bodies again.
+    counted = (feed.deliveries(deliveries).filter(F.col("file_id") == F.col("counted_id"))
+               .select("file_id"))
+    return feed.ingested_rows(spark, store).join(counted, "file_id", "left_semi")
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
