@@ -106,3 +106,17 @@ def test_command_line_writes_a_job_result(spark, sf01, tmp_path):
     assert written.columns == ["type", "n", "outcome"]
     assert written.agg({"n": "sum"}).first()[0] == spark.read.parquet(
         f"{sf01}/articles.parquet").count()
+
+
+def test_splits_round_trip_and_single_split_reads(spark, sf01, tmp_path):
+    from credence import jobs
+    from credence.sources.splits import read_split, read_splits, write_splits
+    prepared = jobs.prepared_articles(spark, sf01)
+    root = str(tmp_path / "splits")
+    write_splits(prepared, root)
+    write_splits(prepared, root)
+    everything = read_splits(spark, root)
+    assert everything.exceptAll(prepared).count() == 0 and prepared.exceptAll(everything).count() == 0
+    train = read_split(spark, root, "train")
+    assert train.count() == prepared.filter("split = 'train'").count()
+    assert sorted(p.name for p in (tmp_path / "splits").iterdir()) == ["v=1", "v=2"]

@@ -162,3 +162,12 @@ def test_tuning_a_tiny_sample_scores_only_usable_folds(spark):
 def test_idf_is_fitted_on_exactly_the_training_rows(spark, prepared, fitted):
     idf_model = fitted.stages[-2]
     assert idf_model.numDocs == training.split_rows(prepared, "train").count()
+
+
+def test_a_second_save_becomes_the_current_model(spark, prepared, fitted, tmp_path):
+    root = str(tmp_path / "models")
+    other = M.fit_pipeline(training.split_rows(prepared, "train"), M.GridPoint(10, 0.3, 0.0))
+    M.save_model(fitted, root)
+    M.save_model(other, root)
+    loaded = M.load_model(root)
+    assert loaded.stages[-1].getRegParam() == 0.3
