@@ -11,7 +11,8 @@ The package is a set of DataFrame -> DataFrame functions and stock Spark ML stag
 - ``credence.plans``: the jobs themselves (preparation, profiling, feed ingestion, metrics,
   the explorer, features, model training and scoring, exports).
 - ``credence.streaming``: Structured Streaming versions of the incremental jobs.
-- ``credence.jobs``: one ``(spark, folder)`` function per job, reading the tables by name.
+- ``credence.jobs``: one ``(spark, folder)`` function per job, reading the tables by name;
+  ``python -m credence JOB FOLDER`` runs one from a shell.
 """
 
 __version__ = "0.1.0"
