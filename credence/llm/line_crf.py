@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -184,9 +183,9 @@ def with_quality(docs: DataFrame, model: LineModel, name: str = "quality_score")
     A NULL text, or one without a word, gets the share of good texts among those learned from. A
     column named ``name`` is replaced; the others are kept as they are.
     """
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(score_texts(pa.array(texts, pa.large_string(), from_pandas=True), model))
+            yield pa.array(score_texts(texts, model))
 
     return docs.withColumn(name, score(F.col("text")))
