@@ -164,9 +164,9 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
 
     scored = written(docs.select("doc_id", "text").mapInArrow(score, _SCORED), "scored_texts")
     rare = scored.where("bucket IS NOT NULL").select("bucket", "words", "rows")
-    found = rare.groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(
-        _rare_sums, "row_key bigint, log_rare double, n_seen bigint")
-    found = found.groupBy("row_key").agg(F.sum("log_rare").alias("log_rare"), F.sum("n_seen").alias("n_seen"))
+    parts = rare.groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(
+        lambda rare, counted: _rare_sums(rare, counted, buckets), "block int, keys binary, logs binary, seen binary")
+    found = parts.groupBy("block").applyInArrow(_text_sums, "row_key bigint, log_rare double, n_seen bigint")
     texts = scored.where("bucket IS NULL").drop("bucket", "words", "rows").join(found, "row_key", "left")
     log_rare = F.coalesce("log_rare", F.lit(0.0))
     base = float(np.log10(n_all + SMOOTHING * (n_distinct + 1)))
@@ -194,8 +194,11 @@ def _rare_batch(rare: np.ndarray, keys: np.ndarray, text: np.ndarray, buckets: i
     return _scored_batch(bucket=[p[0] for p in parts], words=[p[1] for p in parts], rows=[p[2] for p in parts])
 
 
-def _rare_sums(rare: pa.Table, counted: pa.Table) -> pa.Table:
-    """For each text with words in a bucket: their summed logs and how many training has seen."""
+def _rare_sums(rare: pa.Table, counted: pa.Table, blocks: int) -> pa.Table:
+    """For each text with words in a bucket: their summed logs and how many training has seen.
+
+    A row packs the sums of a block of texts, which were scored by the same tasks.
+    """
     words = np.frombuffer(b"".join(rare["words"].to_pylist()), np.uint64)
     rows = np.frombuffer(b"".join(rare["rows"].to_pylist()), np.int64)
     known = counted["word"].to_numpy().view(np.uint64)
@@ -206,5 +209,20 @@ def _rare_sums(rare: pa.Table, counted: pa.Table) -> pa.Table:
         at = np.minimum(np.searchsorted(known, words), len(known) - 1)
         counts = np.where(known[at] == words, times[at], 0)
     keys, place = np.unique(rows, return_inverse=True)
-    return pa.table({"row_key": keys, "log_rare": np.bincount(place, np.log10(counts + SMOOTHING), len(keys)),
-                     "n_seen": np.bincount(place, counts > 0, len(keys)).astype(np.int64)})
+    logs, seen = np.bincount(place, np.log10(counts + SMOOTHING)), np.bincount(place, counts > 0)
+    block = (keys >> 31) % blocks
+    order = np.argsort(block, kind="stable")
+    cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+    parts = [(i, order[cuts[i]:cuts[i + 1]]) for i in range(blocks) if cuts[i] < cuts[i + 1]]
+    return pa.table({"block": pa.array([i for i, _ in parts], pa.int32()),
+                     **{name: pa.array([values[at].tobytes() for _, at in parts], pa.binary())
+                        for name, values in (("keys", keys), ("logs", logs), ("seen", seen))}})
+
+
+def _text_sums(block: pa.Table) -> pa.Table:
+    """Add up what the buckets found for each text of a block."""
+    keys = np.frombuffer(b"".join(block["keys"].to_pylist()), np.int64)
+    logs, seen = (np.frombuffer(b"".join(block[name].to_pylist()), np.float64) for name in ("logs", "seen"))
+    keys, place = np.unique(keys, return_inverse=True)
+    return pa.table({"row_key": keys, "log_rare": np.bincount(place, logs, len(keys)),
+                     "n_seen": np.bincount(place, seen, len(keys)).astype(np.int64)})
