@@ -20,7 +20,8 @@ def test_corpus_csv_round_trip_is_exact(spark, request, which):
 def test_csv_edge_cases(spark, tmp_path):
     # Made-up rows for the test: quotes, line breaks, padding, NULL versus empty text.
     rows = [("1", None, "reliable", None, 'one\ntwo "q", z', None, None, None, "", " pad ",
-             None, None, None, None, None, "\U0001F600\r\n\t")]
+             None, None, None, None, None, "\U0001F600\r\n\t"),
+            ("2", "\\N", "", None, "NULL", *[None] * 11)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CORPUS_COLUMNS))
     csv_corpus.write_corpus_csv(df, str(tmp_path / "out"))
     back = csv_corpus.read_corpus_csv(spark, str(tmp_path / "out")).collect()
