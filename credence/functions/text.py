@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters treated as white space by the tokenizer and the blank-value profile:
-# space, tab, line feed, carriage return, vertical tab and form feed.
+# space, tab, line feed, carriage return, vertical tab and form feed. Patterns end in \z: $ would
+# also match before a final U+0085, U+2028 or U+2029.
 WHITESPACE_CLASS = "[ \\t\\n\\r\\x0B\\f]"
 SNIPPET_LENGTH = 200
 ELLIPSIS = "..."
@@ -35,7 +36,7 @@ def snippet(text: Column, max_length: int = SNIPPET_LENGTH) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Non-empty and made only of the six white-space characters."""
-    return (F.length(text) > 0) & text.rlike(f"^{WHITESPACE_CLASS}+$")
+    return (F.length(text) > 0) & text.rlike(f"^{WHITESPACE_CLASS}+\\z")
 
 
 def numeric_id_order(text: Column) -> list[Column]:

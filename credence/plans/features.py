@@ -37,7 +37,7 @@ def tokens(text: Column) -> Column:
     NULL stays NULL (where the ML ``Tokenizer`` stage would fail).
     """
     lowered = F.lower(text)
-    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + "+\\z", "")
     return (F.when(text.isNull(), F.lit(None).cast("array<string>"))
             .when(text == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))

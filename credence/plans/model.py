@@ -307,7 +307,7 @@ def repeated_submissions(submissions: DataFrame) -> DataFrame:
     content is one partial-and-final aggregate keyed by a hash of the content and the content.
     """
     distinct = submissions.dropDuplicates(["item_id"]).filter(
-        F.col("content").isNotNull() & ~F.col("content").rlike(f"^{WHITESPACE_CLASS}*$"))
+        F.col("content").isNotNull() & ~F.col("content").rlike(f"^{WHITESPACE_CLASS}*\\z"))
     keyed = distinct.select("item_id", "submitted_at", "content",
                             F.xxhash64("content").alias("content_hash"))
     first = keep_first(keyed, ["content_hash", "content"],

@@ -91,3 +91,13 @@ def test_ascii_clean_up_is_idempotent(spark, odd):
                                           for c in ("title", "type", "content")],
                             strip_non_ascii_tokens(F.col("words")).alias("words"))
     assert exported.exceptAll(again).count() == 0
+
+
+def test_line_terminators_outside_ascii_are_not_white_space(spark):
+    from credence.functions.text import is_blank
+    from credence.plans.features import tokens
+    texts = ["a \x85", "a \u2028", "a \u2029", " \x85", " ", "a \n"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.select("i", tokens(rows.t).alias("words"), is_blank(rows.t).alias("blank")).orderBy("i").collect()
+    assert [r.words for r in got] == [["a", "\x85"], ["a", "\u2028"], ["a", "\u2029"], ["", "\x85"], [], ["a"]]
+    assert [r.blank for r in got] == [False, False, False, False, True, False]
