@@ -7,7 +7,7 @@ The exact AUC is the rank-sum statistic with half credit for ties, computed from
 positives and negatives at each distinct score. It needs, for each score, the negatives below
 it in the same run: a running sum. ``credence.operators.ordering.running_sum`` computes it over
 range partitions, so a run with billions of distinct scores is never sorted in one task. The
-binned AUC replaces scores by one of 1,000 equal-width bins first; each run then has at most
+binned AUC groups scores by about 500 of their quantiles first; each run then has at most about
 1,000 groups and an ordinary window suffices.
 """
 
@@ -22,7 +22,7 @@ from credence.functions.timestamps import parse_corpus_time
 from credence.operators.keyed import keep_first, nulls_first, nulls_last
 from credence.operators.ordering import running_sum
 
-DEFAULT_BINS = 1000
+DEFAULT_CUTS = 499
 
 
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
@@ -66,15 +66,23 @@ def roc_auc_by_run(predictions: DataFrame) -> DataFrame:
     return _auc_from_groups(groups, _runs(predictions))
 
 
-def roc_auc_binned(predictions: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
-    """ROC AUC per run from ``bins`` equal-width score thresholds on [0, 1].
+def roc_auc_binned(predictions: DataFrame, cuts: int = DEFAULT_CUTS) -> DataFrame:
+    """ROC AUC per run from at most ``cuts`` of its score quantiles as thresholds.
 
-    Rows in the same bin are treated as tied, so the error is at most half the share of
-    positive-negative pairs that fall in one bin.
+    Rows between two thresholds are treated as tied, and rows equal to a threshold form a group of
+    their own. About one row in ``cuts`` lies between two thresholds, however the scores cluster,
+    so the result is off by about half of that share at most.
     """
-    bin_of = F.least(F.greatest(F.floor(F.col("probability") * bins), F.lit(0)), F.lit(bins - 1))
-    groups = _score_groups(predictions, bin_of.cast("int"))
-    # At most ``bins`` rows per run, so each window partition is bounded.
+    exact = _score_groups(predictions, F.col("probability"))
+    quantiles = F.percentile_approx("score", [(i + 1) / (cuts + 1) for i in range(cuts)], 20 * cuts)
+    thresholds = (distinct_predictions(predictions).select("run_id", F.col("probability").alias("score"))
+                  .where("score IS NOT NULL").groupBy("run_id")
+                  .agg(F.array_distinct(quantiles).alias("cuts")))
+    below_score = F.size(F.filter("cuts", lambda cut: cut < F.col("score")))
+    at_cut = F.array_contains("cuts", F.col("score")).cast("int")
+    groups = (exact.join(thresholds, "run_id").withColumn("score", 2 * below_score + at_cut)
+              .groupBy("run_id", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    # At most ``2 * cuts + 1`` rows per run, so each window partition is bounded.
     below = (Window.partitionBy("run_id").orderBy("score")
              .rowsBetween(Window.unboundedPreceding, -1))
     groups = groups.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))

@@ -127,3 +127,16 @@ def test_correct_and_incorrect_partition_the_table(spark, request, which):
     assert correct.count() + incorrect.count() == everything.count()
     assert correct.unionAll(incorrect).exceptAll(everything).count() == 0
     assert correct.select("pred_id").intersect(incorrect.select("pred_id")).count() == 0
+
+
+def test_binned_auc_stays_close_for_clustered_tied_and_rare_scores(spark):
+    from credence.plans.metrics import roc_auc_binned, roc_auc_by_run
+    rows = [(1, 0.5001, 0.0)] * 50 + [(1, 0.5008, 1.0)] * 50
+    rows += [(2, 0.1 + i / 1e7, 0.0) for i in range(3000)] + [(2, 0.1 + 1234.5 / 1e7, 1.0), (2, 0.9, 1.0)]
+    rows += [(3, (i % 3) / 4, float(i % 5 == 0)) for i in range(600)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                               "pred_id long, run_id long, probability double, label double")
+    exact = {r.run_id: r.auc for r in roc_auc_by_run(df).collect()}
+    binned = {r.run_id: r.auc for r in roc_auc_binned(df).collect()}
+    assert exact[1] == 1.0
+    assert all(abs(exact[run] - binned[run]) <= 0.01 for run in exact)
