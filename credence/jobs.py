@@ -407,9 +407,7 @@ def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     feed.ingest_into(deliveries, store, uuid.uuid4().hex)
     # The store now holds every counted delivery of this feed, parsed once; read them back
     # instead of splitting the bodies again.
-    counted = (feed.deliveries(deliveries).filter(F.col("file_id") == F.col("counted_id"))
-               .select("file_id"))
-    return feed.ingested_rows(spark, store).join(counted, "file_id", "left_semi")
+    return feed.rows_of_deliveries(spark, store, deliveries)
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:

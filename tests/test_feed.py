@@ -209,3 +209,17 @@ def test_incremental_merge_equals_the_full_merge(spark, request, which):
 
 def _rows_of(df):
     return sorted(map(tuple, df.collect()), key=_key)
+
+
+def test_rows_survive_an_earlier_copy_that_arrives_after_ingestion(spark, tmp_path):
+    # Made-up deliveries: the second copy of a file was received before the first.
+    body = "id,title\n1,one\n2,two\n"
+    schema = "file_id long, file_name string, received_at timestamp, body string"
+    late, early = datetime(2018, 1, 2), datetime(2018, 1, 1)
+    root = str(tmp_path / "store")
+    first = spark.createDataFrame([(7, "a.csv", late, body)], schema)
+    both = spark.createDataFrame([(7, "a.csv", late, body), (9, "a.csv", early, body)], schema)
+    assert feed.ingest_into(first, root, "one")
+    assert feed.ingest_into(both, root, "two")
+    rows = feed.rows_of_deliveries(spark, root, both).collect()
+    assert sorted((r.file_id, r.id) for r in rows) == [(9, "1"), (9, "2")]
