@@ -28,3 +28,9 @@ def parse_corpus_time(text: Column) -> Column:
         cond = text.rlike(pattern)
         parsed = F.when(cond, value) if parsed is None else parsed.when(cond, value)
     return parsed.otherwise(F.lit(None).cast("timestamp"))
+
+
+def utc_month(time: Column) -> Column:
+    """The month of a time stamp in UTC as ``YYYY-MM``, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+    return F.date_format(day, "yyyy-MM")

@@ -10,12 +10,15 @@ is meant to be shared, such as the model that later jobs load.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import uuid
 
+from credence.functions.labels import label_value
+from credence.functions.timestamps import utc_month
 from credence.plans import explore, feed, features, metrics, prepare, profile, training
 from credence.plans import model as M
 from credence.session import fresh_folder, workspace
@@ -97,17 +100,32 @@ def prepare_splits(spark: SparkSession, folder: str, output: str | None = None)
     The splits go to ``output/splits`` and the counts to ``output/class_counts``, each as a new
     version; the counts are taken from the written splits, not recomputed from the corpus.
     """
-    output = output or fresh_folder(spark, "prepared")
-    write_splits(prepare.prepare_splits(read_table(spark, folder, "articles")),
-                 f"{output}/splits")
+    output = output or f"{workspace(spark)}/prepared-{_tag(folder)}"
+    return _written_splits(spark, read_table(spark, folder, "articles"), output)
+
+
+def _written_splits(spark: SparkSession, corpus: DataFrame, output: str) -> DataFrame:
+    write_splits(prepare.prepare_splits(corpus), f"{output}/splits")
     written = read_splits(spark, f"{output}/splits")
     versioned.write_version(prepare.split_class_counts(written), f"{output}/class_counts")
     return written
 
 
+def prepare_delivered_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """``prepare_splits`` for the valid records of the delivered CSV files in ``feed_files``."""
+    return _written_splits(spark, feed.ingest_feed_files(_feed(spark, folder)),
+                           f"{workspace(spark)}/prepared-deliveries-{_tag(folder)}")
+
+
+def prepare_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``prepare_splits`` for a folder of header-named CSV files instead of a table."""
+    return _written_splits(spark, csv_corpus.read_corpus_csv(spark, folder),
+                           f"{workspace(spark)}/prepared-csv-{_tag(folder)}")
+
+
 def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Fake and reliable articles per split, as reported by the preparation job."""
-    output = fresh_folder(spark, "prepared")
+    output = f"{workspace(spark)}/prepared-{_tag(folder)}"
     prepare_splits(spark, folder, output)
     return versioned.read_current(spark, f"{output}/class_counts")
 
@@ -191,6 +209,16 @@ def domain_error_rates(spark: SparkSession, folder: str) -> DataFrame:
                                       read_table(spark, folder, "articles"))
 
 
+def precision_recall_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of each run at every threshold, to choose a better cut than 0.5."""
+    return metrics.precision_recall_by_run(_predictions(spark, folder))
+
+
+def compare_model_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that each run newly gets right or wrong against the run before."""
+    return metrics.compare_model_runs(_predictions(spark, folder))
+
+
 def repeated_prediction_rows(spark: SparkSession, folder: str) -> DataFrame:
     """pred_ids appended to the predictions table more than once."""
     return metrics.repeated_prediction_rows(_predictions(spark, folder))
@@ -249,9 +277,12 @@ def explore_predictions(spark: SparkSession, folder: str, term: str | None = "",
                                        sort_key, direction, pages)
 
 
-def article_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Open every row of the first page of the default listing, as a reader clicking through."""
+def article_detail(spark: SparkSession, folder: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """Full records of the stored predictions with the given pred_ids; without ``ids``, those of
+    the first page of the default listing."""
     predictions = _predictions(spark, folder)
+    if ids is not None:
+        return explore.article_detail_for_ids(predictions, list(ids))
     listing = explore.explore_predictions(predictions)
     return explore.article_detail(predictions, listing)
 
@@ -335,9 +366,21 @@ def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
     return training.assign_folds(prepared_articles(spark, folder))
 
 
-def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def fit_classifier(spark: SparkSession, folder: str, max_iter: int = 100, reg_param: float = 0.1,
+                   elastic_net_param: float = 0.0) -> DataFrame:
     """Regression weights per bucket (intercept as -1) fitted on all training articles."""
-    return training.fit_classifier(prepared_articles(spark, folder))
+    return training.fit_classifier(prepared_articles(spark, folder),
+                                   M.GridPoint(max_iter, reg_param, elastic_net_param))
+
+
+def evaluate_from_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality on each written split of a model trained on the training split alone."""
+    return training.evaluate_splits(prepare_splits(spark, folder))
+
+
+def explain_model_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier's weight for every word of the training articles."""
+    return training.explain_model_words(prepare_splits(spark, folder))
 
 
 def cross_validate_grid(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
@@ -347,7 +390,7 @@ def cross_validate_grid(spark: SparkSession, folder: str, fraction: float = 0.05
 
 def grid_search_best(spark: SparkSession, folder: str, fraction: float = 0.05) -> DataFrame:
     """The best grid point, refitted on all training rows, saved and tested."""
-    prepared = prepared_articles(spark, folder)
+    prepared = prepare_splits(spark, folder)
     result = training.tune(prepared, fraction)
     M.save_model(result.model, model_path(spark, folder, "grid-search"))
     return training.best_point_report(prepared, result, fraction)
@@ -357,13 +400,13 @@ def train_and_evaluate(spark: SparkSession, folder: str, fraction: float = 0.05)
     """Tune, save the model for later scoring, report, and publish the scored test rows."""
     run = fresh_folder(spark, "training")
     return training.train_and_evaluate(
-        prepared_articles(spark, folder), model_path(spark, folder), f"{run}/report",
+        prepare_splits(spark, folder), model_path(spark, folder), f"{run}/report",
         predictions_path=f"{workspace(spark)}/predictions-{_tag(folder)}", fraction=fraction)
 
 
 def fit_text_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the model once with fixed parameters, save it, and score the validation split."""
-    return training.fit_text_model(prepared_articles(spark, folder),
+    return training.fit_text_model(prepare_splits(spark, folder),
                                    model_path(spark, folder, "fixed-parameters"))
 
 
@@ -381,13 +424,24 @@ def repeated_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Score every submission with the saved model and write the labels to a results table."""
-    submissions = read_table(spark, folder, "new_articles").dropDuplicates(["item_id"])
-    labelled = M.classify(_saved_model(spark, folder), submissions)
+    # Repeats are dropped after scoring, which spares a shuffle of all text.
+    labelled = M.classify(_saved_model(spark, folder), read_table(spark, folder, "new_articles"))
+    labelled = labelled.dropDuplicates(["item_id"])
     output = fresh_folder(spark, "classified")
     labelled.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 
+def live_accuracy_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the saved model agrees with the fact checks of submissions, per month (UTC)."""
+    checked = M.checked_submissions(read_table(spark, folder, "new_articles"),
+                                    read_table(spark, folder, "fact_checks"))
+    rows = checked.select("item_id", "content", utc_month(F.col("submitted_at")).alias("month"),
+                          label_value(F.col("verdict")).alias("label"))
+    scored = M.scored(_saved_model(spark, folder), rows).drop("content").dropDuplicates(["item_id"])
+    return metrics.quality_by_group(scored, "month").select("month", "n", "n_fake", "accuracy", "auc")
+
+
 # --- Feed ingestion ---
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,7 +485,7 @@ def merge_feed_into_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_corpus_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as header-named CSV files and return the rows read back from them."""
-    root = fresh_folder(spark, "corpus-csv")
+    root = f"{workspace(spark)}/corpus-csv-{_tag(folder)}"
     csv_corpus.export_corpus_csv(read_table(spark, folder, "articles"), root)
     return csv_corpus.read_corpus_csv(spark, csv_corpus.current_export(spark, root))
 
@@ -458,30 +512,41 @@ def upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Streaming jobs: process what has arrived, resumable from their checkpoints ---
 
+def _stream_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a stream over ``folder`` keeps its output and progress, so that a restart resumes."""
+    return f"{workspace(spark)}/streams/{name}-{_tag(folder)}"
+
+
 def stream_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Collapsed label counts kept by a stream over the corpus, resumable."""
-    run = fresh_folder(spark, "stream-label-counts")
+    run = _stream_folder(spark, folder, "label-counts")
     articles = table_stream(spark, folder, "articles", CORPUS_SCHEMA)
     return streams.label_counts(articles, f"{run}/counts", f"{run}/checkpoint")
 
 
 def stream_deduplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct (title, content) emitted once by a stream over the corpus."""
-    run = fresh_folder(spark, "stream-deduplicate")
+    run = _stream_folder(spark, folder, "deduplicate")
     articles = table_stream(spark, folder, "articles", CORPUS_SCHEMA)
-    return streams.deduplicate_articles(articles, f"{run}/pairs", f"{run}/checkpoint")
+    return streams.deduplicate_articles(articles, f"{run}/pairs", f"{run}/checkpoint",
+                                        digest_state=True)
 
 
 def stream_ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Feed deliveries ingested by a stream, each valid row once across restarts."""
-    run = fresh_folder(spark, "stream-feed")
+    run = _stream_folder(spark, folder, "feed")
     deliveries = table_stream(spark, folder, "feed_files", FEED_FILES_SCHEMA)
     return streams.ingest_feed_files(deliveries, f"{run}/store", f"{run}/checkpoint")
 
 
 def stream_classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Submissions scored by a stream with the saved model, each item once."""
-    run = fresh_folder(spark, "stream-classify")
+    """Submissions scored by a stream with the saved model, each item once.
+
+    A new version of the model starts over, so all scores come from one model.
+    """
+    model = _saved_model(spark, folder)
+    version = versioned.current_path(spark, model_path(spark, folder), versioned.MODEL_DONE)
+    run = _stream_folder(spark, folder, "classify") + "/" + version.rsplit("/", 1)[-1]
     submissions = table_stream(spark, folder, "new_articles", NEW_ARTICLES_SCHEMA)
-    return streams.classify_new_articles(submissions, _saved_model(spark, folder),
-                                         f"{run}/classified", f"{run}/checkpoint")
+    return streams.classify_new_articles(submissions, model, f"{run}/classified",
+                                         f"{run}/checkpoint")

@@ -78,8 +78,9 @@ def decode_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def add_snippet(predictions: DataFrame) -> DataFrame:
-    return distinct_predictions(predictions).select(
-        "pred_id", snippet(F.col("content")).alias("snippet"))
+    # Cut first: dropping repeats then shuffles snippets instead of whole articles.
+    return distinct_predictions(
+        predictions.select("pred_id", snippet(F.col("content")).alias("snippet")))
 
 
 def sort_order(sort_key: str | None, direction: str | None = "ascending") -> list[Column]:

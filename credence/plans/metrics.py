@@ -89,6 +89,63 @@ def roc_auc_binned(predictions: DataFrame, cuts: int = DEFAULT_CUTS) -> DataFram
     return _auc_from_groups(groups, _runs(predictions))
 
 
+def quality_by_group(scored: DataFrame, key: str) -> DataFrame:
+    """Rows, fake rows, exact ROC AUC (NULL without both classes) and accuracy per ``key``.
+
+    ``scored`` holds ``label`` and ``prediction`` (1.0 for fake) and ``probability`` of fake.
+    """
+    groups = scored.groupBy(key, F.col("probability").alias("score")).agg(
+        F.sum((F.col("label") == 1.0).cast("long")).alias("pos"),
+        F.sum((F.col("label") == 0.0).cast("long")).alias("neg"),
+        F.sum((F.col("label") == F.col("prediction")).cast("long")).alias("right"))
+    groups = running_sum(groups, F.col("neg"), [F.col("score")], "neg_below", partition=[key],
+                         inclusive=False)
+    n_fake, n_reliable = F.sum("pos"), F.sum("neg")
+    wins = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0))
+    return groups.groupBy(key).agg(
+        (n_fake + n_reliable).alias("n"), n_fake.alias("n_fake"),
+        F.when((n_fake > 0) & (n_reliable > 0), wins / (n_fake.cast("double") * n_reliable)).alias("auc"),
+        (F.sum("right") / (n_fake + n_reliable)).alias("accuracy"))
+
+
+def precision_recall_by_run(predictions: DataFrame) -> DataFrame:
+    """Precision and recall of each run when rows scored at least ``threshold`` count as fake,
+    for every distinct score as threshold. Recall is NULL in a run without fake rows."""
+    scores = _score_groups(predictions.filter(~F.isnan("probability")), F.col("probability"))
+    falling = [F.col("score").desc()]
+    flagged = running_sum(scores, F.col("pos") + F.col("neg"), falling, "n_flagged", partition=["run_id"])
+    flagged = running_sum(flagged, F.col("pos"), falling, "n_hits", partition=["run_id"])
+    fake = flagged.groupBy("run_id").agg(F.sum("pos").alias("n_fake"))
+    return flagged.join(fake, "run_id").select(
+        "run_id", F.col("score").alias("threshold"), "n_flagged", "n_hits",
+        (F.col("n_hits") / F.col("n_flagged")).alias("precision"),
+        F.when(F.col("n_fake") > 0, F.col("n_hits") / F.col("n_fake")).alias("recall"))
+
+
+def compare_model_runs(predictions: DataFrame) -> DataFrame:
+    """Per run and the run before it: the articles both scored, and how many of them the newer
+    run gets right where the older was wrong (``n_fixed``) or the reverse (``n_broken``).
+
+    An article scored several times in a run counts by its latest row, then the largest pred_id.
+    """
+    scored = predictions.filter(F.col("prediction").isNotNull()).select(
+        "run_id", "article_id", "pred_id", "scored_at",
+        (F.col("prediction") == F.col("label")).alias("right"))
+    latest = keep_first(scored, ["run_id", "article_id"],
+                        [*nulls_last(-F.unix_micros("scored_at")), -F.col("pred_id")])
+    # One row per run, so the window over all of them is small.
+    runs = scored.select("run_id").distinct().withColumn(
+        "previous_run_id", F.lag("run_id").over(Window.orderBy("run_id"))).where("previous_run_id IS NOT NULL")
+    new = latest.select("run_id", "article_id", F.col("right").alias("now")).join(runs, "run_id")
+    old = latest.select(F.col("run_id").alias("previous_run_id"), "article_id", F.col("right").alias("before"))
+    counts = new.join(old, ["previous_run_id", "article_id"]).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_common"), F.count_if(F.expr("now AND NOT before")).alias("n_fixed"),
+        F.count_if(F.expr("before AND NOT now")).alias("n_broken"),
+        F.count_if(F.expr("now AND before")).alias("n_both_right"),
+        F.count_if(F.expr("NOT now AND NOT before")).alias("n_both_wrong"))
+    return runs.join(counts, "run_id", "left").na.fill(0)
+
+
 def accuracy_by_run(predictions: DataFrame) -> DataFrame:
     """Per run: rows with a prediction, correct ones, and their share (NULL when none)."""
     counts = distinct_predictions(predictions).groupBy("run_id").agg(
@@ -189,6 +246,29 @@ SELECT run_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(
        avg(probability) AS mean_probability, avg(label) AS fake_share
 FROM {_DISTINCT} WHERE probability IS NOT NULL GROUP BY 1, 2"""
 
+PRECISION_RECALL_BY_RUN_SQL = f"""
+WITH p AS (SELECT * FROM {_DISTINCT} WHERE probability IS NOT NULL AND NOT isnan(probability)),
+t AS (SELECT DISTINCT run_id, probability AS threshold FROM p)
+SELECT t.run_id, threshold, count(*) FILTER (probability >= threshold) AS n_flagged,
+       count(*) FILTER (probability >= threshold AND label = 1.0) AS n_hits,
+       n_hits / n_flagged AS precision, n_hits / nullif(count(*) FILTER (label = 1.0), 0) AS recall
+FROM t JOIN p USING (run_id) GROUP BY ALL"""
+
+COMPARE_MODEL_RUNS_SQL = """
+WITH latest AS (
+    SELECT run_id, article_id, prediction = label AS ok FROM predictions WHERE prediction IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_id, article_id
+                               ORDER BY scored_at DESC NULLS LAST, pred_id DESC) = 1),
+runs AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS previous_run_id
+         FROM (SELECT DISTINCT run_id FROM latest))
+SELECT r.run_id, previous_run_id, count(b.ok) AS n_common,
+       count(*) FILTER (a.ok AND NOT b.ok) AS n_fixed, count(*) FILTER (b.ok AND NOT a.ok) AS n_broken,
+       count(*) FILTER (a.ok AND b.ok) AS n_both_right,
+       count(*) FILTER (NOT a.ok AND NOT b.ok) AS n_both_wrong
+FROM runs r JOIN latest a USING (run_id)
+LEFT JOIN latest b ON b.run_id = previous_run_id AND b.article_id = a.article_id
+WHERE previous_run_id IS NOT NULL GROUP BY ALL"""
+
 _VERSION_TIME = """CASE
     WHEN regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
       OR regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')

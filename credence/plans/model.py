@@ -112,9 +112,11 @@ def auc_evaluator(score_col: str = "rawPrediction") -> BinaryClassificationEvalu
 
 def fit_pipeline(train: DataFrame, point: GridPoint) -> PipelineModel:
     """Fit the text-to-prediction model with one parameter point."""
-    rows = cached_for_fitting(train)
+    # Term counts are cached rather than text, so no pass of the optimiser tokenizes again.
+    rows = cached_for_fitting(featurise(train).select("tf", "label"))
     try:
-        return Pipeline(stages=[*text_stages(), features.idf(), regression(point)]).fit(rows)
+        fitted = Pipeline(stages=[features.idf(), regression(point)]).fit(rows)
+        return PipelineModel(stages=[*text_stages(), *fitted.stages])
     finally:
         rows.unpersist()
 
@@ -299,6 +301,17 @@ def classify(model: PipelineModel, articles: DataFrame, key: str = "item_id") ->
                       .alias("predicted_type"))
 
 
+def checked_submissions(submissions: DataFrame, checks: DataFrame) -> DataFrame:
+    """Submissions whose last fact check found them fake or reliable, with that ``verdict``.
+
+    The last check has the latest ``checked_at``, then the largest ``check_id``.
+    """
+    last = keep_first(checks.select("item_id", "checked_at", "check_id", "verdict"), ["item_id"],
+                      [F.col("checked_at").isNull(), -F.unix_micros("checked_at"), -F.col("check_id")])
+    return submissions.join(last.where(F.col("verdict").isin(FAKE, RELIABLE)).select("item_id", "verdict"),
+                            "item_id")
+
+
 def repeated_submissions(submissions: DataFrame) -> DataFrame:
     """Submissions whose content (not NULL, not only white space) equals an earlier
     submission's, with that first submission; their scores can be reused instead of recomputed.

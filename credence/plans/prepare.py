@@ -114,10 +114,12 @@ def sample_rows(df: DataFrame, fraction: float = 0.05, seed: int = DEFAULT_SEED)
 
 
 def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Positions 1..n in seeded random order (ties by numeric id, title, content; NULL first)."""
-    keyed = df.select("id", "title", "content", uniform(SHUFFLE, seed=seed).alias("__u"))
-    order = [F.col("__u"), *numeric_id_order(F.col("id")), F.col("title").asc_nulls_first(),
-             F.col("content").asc_nulls_first()]
+    """Positions 1..n in seeded random order (ties by numeric id, then title; NULL first).
+
+    Rows that share id and title look the same in the result, so their text is not carried along.
+    """
+    keyed = df.select("id", "title", uniform(SHUFFLE, seed=seed).alias("__u"))
+    order = [F.col("__u"), *numeric_id_order(F.col("id")), F.col("title").asc_nulls_first()]
     return with_positions(keyed, order).select("position", "id", "title")
 
 

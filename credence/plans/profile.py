@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from credence.functions import labels as L
 from credence.functions.text import WHITESPACE_CLASS, is_blank, normalise_domain, numeric_id_order
-from credence.functions.timestamps import parse_corpus_time
+from credence.functions.timestamps import parse_corpus_time, utc_month
 from credence.operators.keyed import keep_first, nulls_first, nulls_last
 from credence.plans import prepare
 from credence.sources.tables import CORPUS_COLUMNS
@@ -107,7 +107,7 @@ def label_share_by_month(corpus: DataFrame) -> DataFrame:
     """Per month of ``scraped_at`` (UTC, ``YYYY-MM``; NULL when missing or unparsable): rows,
     fake and reliable rows after relabelling, and the fake share of the two. A drifting share
     means a random split mixes periods with different class balance."""
-    month = F.date_format(parse_corpus_time(F.col("scraped_at")), "yyyy-MM")
+    month = utc_month(parse_corpus_time(F.col("scraped_at")))
     label = L.collapse_label(F.col("type"))
     counts = (corpus.select(month.alias("month"), label.alias("label"))
               .groupBy("month")

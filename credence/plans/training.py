@@ -11,11 +11,13 @@ import time
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.random import FOLD, uniform_sql
+from credence.plans import features
 from credence.plans import model as M
+from credence.plans.metrics import quality_by_group
 from credence.plans.prepare import PREPARE_SPLITS_SQL
 from credence.sources import prediction_store, versioned
 
@@ -95,6 +97,49 @@ def fit_classifier(prepared: DataFrame, point: M.GridPoint | None = None) -> Dat
     return M.coefficients_table(prepared.sparkSession, fitted)
 
 
+def _has_both_classes(rows: DataFrame) -> bool:
+    return rows.select("label").distinct().count() == 2
+
+
+def evaluate_splits(splits: DataFrame, point: M.GridPoint | None = None) -> DataFrame:
+    """Rows, fake rows, ROC AUC and accuracy of every split under a model fitted on ``train``.
+
+    A much better result on ``train`` than on the others shows overfitting. Without both classes
+    in ``train`` there is no model, and AUC and accuracy are NULL.
+    """
+    train, rows = split_rows(splits, "train"), M.labelled(splits)
+    if not _has_both_classes(train):
+        unknown = F.lit(None).cast("double")
+        return rows.groupBy("split").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("n_fake")).select(
+            "*", unknown.alias("auc"), unknown.alias("accuracy"))
+    model = M.fit_pipeline(train, point or M.GridPoint(100, 0.1, 0.0))
+    return quality_by_group(M.scored(model, rows), "split")
+
+
+def explain_model_words(splits: DataFrame, point: M.GridPoint | None = None) -> DataFrame:
+    """Every distinct word of the training articles with the weight the classifier gives it.
+
+    ``weight`` is what one more occurrence adds to the log-odds of fake: the idf of the word's
+    bucket times its coefficient; ``n_sharing`` words share that bucket. Without both classes in
+    ``train`` weights are NULL.
+    """
+    train = split_rows(splits, "train")
+    words = (train.select(F.explode(F.array_distinct(features.tokens(F.col("content")))).alias("word"))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("n_articles")))
+    hashed = features.hashing_tf("__words", "tf").transform(words.withColumn("__words", F.array("word")))
+    buckets = hashed.select("word", F.unwrap_udt("tf")["indices"][0].alias("bucket"), "n_articles")
+    weights = []
+    if _has_both_classes(train):
+        idf, regression = M.fit_pipeline(train, point or M.GridPoint(100, 0.1, 0.0)).stages[-2:]
+        weights = list(enumerate((idf.idf.toArray() * regression.coefficients.toArray()).tolist()))
+    # One row per bucket.
+    weights = splits.sparkSession.createDataFrame(weights, "bucket int, weight double")
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("bucket")).alias("n_sharing")
+    return buckets.select("*", sharing).join(weights, "bucket", "left").select(
+        "word", "bucket", "n_articles", "n_sharing", "weight")
+
+
 def assign_folds(prepared: DataFrame) -> DataFrame:
     """Training rows with their cross-validation fold."""
     train = prepared.filter(F.col("split") == "train")

@@ -48,6 +48,13 @@ NEW_ARTICLES_SCHEMA = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+FACT_CHECKS_SCHEMA = T.StructType([
+    T.StructField("check_id", T.LongType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("checked_at", T.TimestampType()),
+    T.StructField("verdict", T.StringType()),
+])
+
 SAVED_SEARCHES_SCHEMA = T.StructType([
     T.StructField("search_id", T.LongType()),
     T.StructField("term", T.StringType()),
@@ -64,6 +71,7 @@ SCHEMAS = {
     "predictions": PREDICTIONS_SCHEMA,
     "feed_files": FEED_FILES_SCHEMA,
     "new_articles": NEW_ARTICLES_SCHEMA,
+    "fact_checks": FACT_CHECKS_SCHEMA,
     "saved_searches": SAVED_SEARCHES_SCHEMA,
 }
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from credence.sources import batches
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BYTES_PER_BATCH = 64 * 2 ** 30
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -37,11 +38,16 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
+    A micro-batch takes ``files_per_batch`` files, or about ``BYTES_PER_BATCH`` when not given, so
+    a stopped run over a large backlog loses one part of it at most.
+
     A table is ``<name>.parquet`` (one file) or a folder of that name holding part files.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     table_dir = f"{folder.rstrip('/')}/{name}.parquet"
     if _is_dir(spark, table_dir):
         return reader.parquet(table_dir)

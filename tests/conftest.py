@@ -11,7 +11,7 @@ import pytest
 
 from credence.session import build_session
 
-PROJECT_TABLES = ("articles", "feed_files", "predictions", "new_articles", "saved_searches")
+PROJECT_TABLES = ("articles", "feed_files", "predictions", "new_articles", "fact_checks", "saved_searches")
 
 
 @pytest.fixture(scope="session")
