@@ -325,9 +325,10 @@ def tfidf_vectors(spark: SparkSession, folder: str,
                   applied_runs: tuple[int, ...] = (106,)) -> DataFrame:
     """TF-IDF weights of the ``applied_runs`` articles under idf fitted on ``fit_runs`` only,
     so the applied documents never inform the weights."""
-    docs = _documents(spark, folder)
-    return features.tfidf_vectors(docs.filter(F.col("run_id").isin(*fit_runs)),
-                                  docs.filter(F.col("run_id").isin(*applied_runs)))
+    predictions = _predictions(spark, folder)
+    fitted, applied = (features.documents(predictions.filter(F.col("run_id").isin(*runs)))
+                       for runs in (fit_runs, applied_runs))
+    return features.tfidf_vectors(fitted, applied)
 
 
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:

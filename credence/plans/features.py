@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from credence.functions.text import WHITESPACE_CLASS, strip_non_ascii, strip_non_ascii_tokens
 from credence.operators.ordering import with_positions
@@ -23,12 +22,6 @@ from credence.plans.metrics import distinct_predictions
 
 NUM_FEATURES = 10000
 
-_SPARSE = T.StructType([
-    T.StructField("type", T.ByteType()), T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
 
 def tokens(text: Column) -> Column:
     """Lower-case and split at each white-space character; trailing empty tokens are dropped.
@@ -47,11 +40,10 @@ def tokens(text: Column) -> Column:
 def vector_entries(vector: Column) -> Column:
     """The (index, value) entries of an ML vector column, as an array of structs.
 
-    The vector's storage struct is read through its JSON form, so sparse vectors stay sparse
-    and nothing leaves the JVM. Dense vectors (no indices) number their values from 0.
+    The vector's storage struct is read as it is, so sparse vectors stay sparse and nothing
+    leaves the JVM. Dense vectors (no indices) number their values from 0.
     """
-    stored = F.from_json(F.to_json(F.struct(vector.alias("v"))),
-                         T.StructType([T.StructField("v", _SPARSE)]))["v"]
+    stored = F.unwrap_udt(vector)
     indices = F.coalesce(stored["indices"],
                          F.sequence(F.lit(0), F.size(stored["values"]) - 1))
     return F.arrays_zip(indices.alias("index"), stored["values"].alias("value"))

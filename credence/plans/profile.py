@@ -51,7 +51,7 @@ def duplicate_label_conflicts(corpus: DataFrame) -> DataFrame:
     # The key hash leads the grouping so the aggregation sorts on a fixed-width prefix.
     return (articles.groupBy(F.xxhash64("title", "content").alias("__h"), "title", "content")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 (F.count_distinct("type") + F.max(F.col("type").isNull().cast("long")))
+                 (F.size(F.collect_set("type")) + F.max(F.col("type").isNull().cast("long")))
                  .alias("n_labels"),
                  F.min(order)["t"].alias("kept_type"))
             .filter((F.col("n_rows") >= 2) & (F.col("n_labels") >= 2)).drop("__h"))
