@@ -54,7 +54,7 @@ class LanguageModel:
 def _log_frequencies(counts: dict[str, Counter], languages: list[str],
                      chosen: list[str]) -> np.ndarray:
     """Smoothed log frequencies of the chosen strings among all that were counted."""
-    table = np.array([[counts[l][x] for l in languages] for x in chosen], float).reshape(-1, len(languages))
+    table = np.array([[counts[l][x] for l in languages] for x in chosen], float).reshape(len(chosen), len(languages))
     totals = np.array([max(sum(counts[l].values()), 1) for l in languages], float)
     return np.log((table + 0.1) / (totals + 0.1 * max(len(chosen), 1)))
 
