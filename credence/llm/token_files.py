@@ -14,6 +14,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,12 @@ class Encoder:
         return b"".join(found) + END_ID.to_bytes(4, "little")
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> Encoder:
+    """A Python worker keeps its encoder, and the words it has met, from one task to the next."""
+    return Encoder(Tokenizer.from_str(vocabulary))
+
+
 def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and plain path of a URI (or local path) that tasks can write to."""
     return pyarrow.fs.FileSystem.from_uri(path if ":" in path else f"file://{path}")
@@ -148,7 +155,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str | None = N
         encoder, writer, n_tokens = None, None, 0
         for batch in batches:
             if writer is None and len(batch):
-                encoder = Encoder(Tokenizer.from_str(vocabulary.value))
+                encoder = _encoder(vocabulary.value)
                 files, folder = _file_system(path)
                 files.create_dir(folder, recursive=True)
                 name = f"{uuid.uuid4().hex}.ids.zst"
