@@ -40,20 +40,23 @@ def _seeds(texts: DataFrame, masks: tuple[str, ...], ident: str, at: str) -> Dat
 
 
 def _alignments(docs: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """Rows (doc_id, item_id, shift): places where a text and an item share a seed."""
+    """Rows (doc_id, item_id, shift): the alignments in which a text and an item share a seed."""
     of_items = broadcast_if_small(written(_seeds(items, masks, "item_id", "item_at"), "benchmark_seeds"))
     return (_seeds(docs, masks, "doc_id", "doc_at").join(of_items, "seed")
             .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
 
 
+# The part of a text that lies beside an item, which begins ``shift`` tokens into the text.
+_BESIDE = "slice(tokens, greatest(shift, 0) + 1, greatest(size(item_tokens) + least(shift, 0), 0))"
+
 # The longest stretch of an alignment in which over three quarters of the tokens agree, as its
 # number of agreeing tokens and the place in the item where it ends.
 _COMPARE = f"""
 aggregate(
-    sequence(greatest(0, -shift), least(size(item_tokens), size(tokens) - shift) - 1),
+    sequence(greatest(0, -shift), greatest(0, -shift) + size(beside) - 1),
     named_struct('score', 0, 'run', 0, 'best', 0, 'until', -1),
     (s, i) -> CASE
-        WHEN get(tokens, i + shift) = get(item_tokens, i) THEN named_struct(
+        WHEN get(beside, i + least(shift, 0)) = get(item_tokens, i) THEN named_struct(
             'score', s.score + 1, 'run', s.run + 1, 'best', greatest(s.best, s.run + 1),
             'until', CASE WHEN s.run + 1 > s.best THEN i ELSE s.until END)
         WHEN s.score > {MISMATCH_COST} THEN named_struct(
@@ -77,10 +80,14 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     found = written(_alignments(texts.select("doc_id", tokens("text").alias("tokens")), items, masks),
                     "benchmark_alignments")
-    compared = (texts.join(broadcast_if_small(found), "doc_id").withColumn("tokens", tokens("text")).drop("text")
+    # A text is cut into tokens once, however many alignments it has.
+    by_text = found.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift")).alias("found"))
+    compared = (texts.join(broadcast_if_small(by_text, packed=found), "doc_id")
+                .select("doc_id", tokens("text").alias("tokens"), "found")
+                .select("doc_id", "tokens", F.explode("found").alias("at")).select("doc_id", "tokens", "at.*")
                 .join(items.select("item_id", F.col("tokens").alias("item_tokens")), "item_id")
-                .where("size(item_tokens) > -shift AND size(tokens) > shift")
-                .withColumn("same", F.expr(_COMPARE)))
+                .select("doc_id", "item_id", "shift", "item_tokens", F.expr(_BESIDE).alias("beside"))
+                .where("size(beside) > 0").withColumn("same", F.expr(_COMPARE)))
     enough = F.least(F.lit(LONG_OVERLAP), F.ceil(F.size("item_tokens") * ITEM_PERCENT / 100))
     return (compared.where(F.col("same.best") >= enough)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct(

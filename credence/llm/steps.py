@@ -20,12 +20,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame, packed: DataFrame | None = None) -> DataFrame:
     """Mark a written, narrow table for broadcast if it has at most ``BROADCAST_ROWS`` rows.
 
-    A larger one is returned as it is, and Spark joins it by a shuffle.
+    A larger one is returned as it is, and Spark joins it by a shuffle. Where ``df`` packs the rows of
+    another table into arrays, give that table as ``packed``: its rows are then counted.
     """
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    counted = df if packed is None else packed
+    return F.broadcast(df) if counted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
 def fold(doc_id: str | Column, folds: int) -> Column:
