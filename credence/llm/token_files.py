@@ -65,6 +65,18 @@ class Encoder:
             self.words[word] = ids
         return ids
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words of small letters in one call, parted by commas, which stay tokens of their own."""
+        stems = {word.rstrip(".,") for word in words}
+        new = [w for w in stems if w.isalpha() and w == w.lower() and len(w) <= LONGEST_CACHED
+               and w not in self.words]
+        if new:
+            ids = np.array(self.tokenizer.encode(",".join(new) + ",", add_special_tokens=False).ids, "<u4")
+            ends = (4 * np.flatnonzero(ids == ids[-1])).tolist()
+            if len(ends) == len(new):
+                packed = ids.tobytes()
+                self.words.update((w, packed[a:b]) for w, a, b in zip(new, [0] + [e + 4 for e in ends], ends))
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text and its end, as little-endian unsigned 32-bit integers."""
         if len(self.words) > CACHED_WORDS:
@@ -72,6 +84,8 @@ class Encoder:
         parts = (text or "").replace("\n", " ").split(" ")
         found = list(map(self.words.get, parts))
         if None in found:
+            self._learn({word.lower() if word.isascii() else word
+                         for word, ids in zip(parts, found) if ids is None})
             found = [self._ids(word) if ids is None else ids for word, ids in zip(parts, found)]
         return b"".join(found) + END_ID.to_bytes(4, "little")
 
