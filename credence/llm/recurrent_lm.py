@@ -8,14 +8,15 @@ windows' edges.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 HIDDEN = 24
-CLASS_SIZE = 64
 WINDOW = 24
-STREAMS = 64
+STREAMS = (64, 256)
+STREAM_TOKENS = 4096
 SLICE = 16_384
 
 
@@ -24,7 +25,7 @@ class Network:
     """Weights: ``inputs`` maps a token to its part of the three gates, ``state`` maps the state.
 
     ``classes`` and ``words`` map the state to class and, by class, to token scores; their last row
-    is the bias. Token k belongs to class k // CLASS_SIZE.
+    is the bias. Token k belongs to class k // s, where s is the last dimension of ``words``.
     """
 
     inputs: np.ndarray
@@ -36,16 +37,17 @@ class Network:
 def new_network(counts: np.ndarray, seed: int = 0) -> Network:
     """Small random weights, with biases that reproduce the tokens' frequencies."""
     rng = np.random.default_rng(seed)
-    n_classes = -(-len(counts) // CLASS_SIZE)
-    shares = np.full(n_classes * CLASS_SIZE, 1e-9)
+    size = math.isqrt(max(len(counts) - 1, 0)) + 1
+    n_classes = -(-len(counts) // size)
+    shares = np.full(n_classes * size, 1e-9)
     shares[:len(counts)] = (counts + 0.1) / (counts + 0.1).sum()
-    shares = shares.reshape(n_classes, CLASS_SIZE)
+    shares = shares.reshape(n_classes, size)
 
     def weights(*shape: int) -> np.ndarray:
         return rng.normal(0, 0.1, shape).astype(np.float32)
 
-    net = Network(weights(n_classes * CLASS_SIZE, 3 * HIDDEN), weights(HIDDEN, 3 * HIDDEN),
-                  weights(HIDDEN + 1, n_classes), weights(n_classes, HIDDEN + 1, CLASS_SIZE))
+    net = Network(weights(n_classes * size, 3 * HIDDEN), weights(HIDDEN, 3 * HIDDEN),
+                  weights(HIDDEN + 1, n_classes), weights(n_classes, HIDDEN + 1, size))
     net.classes[-1] = np.log(shares.sum(axis=1))
     net.words[:, -1] = np.log(shares / shares.sum(axis=1, keepdims=True))
     return net
@@ -79,33 +81,38 @@ def predict(net: Network, states: np.ndarray, targets: np.ndarray, grads: Networ
             ) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of the target after each state; with ``grads``, also adds up the gradients
     of their negative sum and returns that of the states."""
-    ones = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
-    kind, place = targets // CLASS_SIZE, targets % CLASS_SIZE
+    size = net.words.shape[2]
+    order = np.argsort(targets, kind="stable")
+    kind, place = np.divmod(targets[order], size)
+    ones = np.concatenate([states[order], np.ones((len(states), 1), np.float32)], axis=1)
     logs, chances = _log_softmax(ones @ net.classes, kind)
     back = None
     if grads is not None:
         chances[np.arange(len(kind)), kind] -= 1
         grads.classes += ones.T @ chances
         back = chances @ net.classes[:-1].T
-    order = np.argsort(kind, kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(len(net.words) + 1))
+    cuts = np.searchsorted(kind, np.arange(len(net.words) + 1))
     for k in np.flatnonzero(np.diff(cuts)):
-        rows = order[cuts[k]:cuts[k + 1]]
+        rows = slice(cuts[k], cuts[k + 1])
         inner, chances = _log_softmax(ones[rows] @ net.words[k], place[rows])
         logs[rows] += inner
         if grads is not None:
-            chances[np.arange(len(rows)), place[rows]] -= 1
+            chances[np.arange(len(chances)), place[rows]] -= 1
             grads.words[k] += ones[rows].T @ chances
             back[rows] += chances @ net.words[k, :-1].T
-    return logs, back
+    given = np.empty_like(order)
+    given[order] = np.arange(len(order))
+    return logs[given], None if back is None else back[given]
 
 
-def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end: int) -> tuple[Network, np.ndarray]:
+def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end: int
+                      ) -> tuple[Network, np.ndarray, np.ndarray]:
     """Gradients over one window of (time, stream) tokens, and the state to carry on with.
 
+    Those of ``inputs`` have a row for each distinct token read; the second result names the tokens.
     Streams hold whole documents, each closed by ``end``; the state starts anew after it.
     """
-    grads = Network(*(np.zeros_like(x) for x in (net.inputs, net.state, net.classes, net.words)))
+    grads = Network(np.empty(0), *(np.zeros_like(x) for x in (net.state, net.classes, net.words)))
     states, memory = [state], []
     for now in tokens[:-1]:
         state, kept = step(net, now, state * (now != end)[:, None])
@@ -115,48 +122,56 @@ def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end:
     _, back = predict(net, np.concatenate(states[1:]), targets.ravel(), grads)
     back = back.reshape(len(targets), -1, HIDDEN)
     carried = np.zeros_like(state)
+    d_given = np.empty((*targets.shape, 3 * HIDDEN), np.float32)
     for t in range(len(targets) - 1, -1, -1):
         now, before, update, reset, fresh, kept = memory[t]
         slope = back[t] + carried
         d_fresh = slope * (1 - update) * (1 - fresh ** 2)
         d_update = slope * (before - fresh) * update * (1 - update)
-        d_reset = d_fresh * kept * reset * (1 - reset)
-        d_given = np.concatenate([d_update, d_reset, d_fresh], axis=1)
-        d_kept = np.concatenate([d_update, d_reset, d_fresh * reset], axis=1)
-        np.add.at(grads.inputs, now, d_given)
+        d_given[t] = np.concatenate([d_update, d_fresh * kept * reset * (1 - reset), d_fresh], axis=1)
+        d_kept = d_given[t].copy()
+        d_kept[:, 2 * HIDDEN:] *= reset
         grads.state += before.T @ d_kept
         carried = (slope * update + d_kept @ net.state.T) * (now != end)[:, None]
-    return grads, states[-1]
+    read = tokens[:-1].ravel()
+    order = np.argsort(read, kind="stable")
+    distinct, first = np.unique(read[order], return_index=True)
+    grads.inputs = np.add.reduceat(d_given.reshape(len(read), -1)[order], first)
+    return grads, distinct, states[-1]
 
 
-def train(documents: list[np.ndarray], counts: np.ndarray, end: int, windows: int = 500,
-          rate: float = 0.01, seed: int = 0) -> Network:
-    """Fit on documents of token numbers, read in ``STREAMS`` streams of ``WINDOW`` tokens at a time.
+def train(net: Network, documents: list[np.ndarray], end: int, windows: int = 0, done: float = 0.0,
+          share: float = 1.0, rate: float = 0.01, seed: int = 0) -> Network:
+    """Fit ``net`` further on documents of token numbers and return it.
 
-    Each document is read after an ``end``, which also closes it.
+    All documents are read, in many streams of ``WINDOW`` tokens at a time, and again from the start
+    until at least ``windows`` windows are read. Each document is read after an ``end``, which
+    also closes it. The pace falls to nothing over the whole training, of which this call is a
+    ``share`` that starts when ``done`` of it is over.
     """
-    net = new_network(counts, seed)
-    if not documents:
-        return net
     rng = np.random.default_rng(seed)
-    text = np.concatenate([np.append(documents[i], end) for i in rng.permutation(len(documents))])
-    length = max(len(text) // STREAMS, WINDOW + 1)
-    streams = np.resize(text, (STREAMS, length)).T
+    text = np.concatenate([[end], *(np.append(documents[i], end) for i in rng.permutation(len(documents)))])
+    n_streams = min(max(len(text) // STREAM_TOKENS, STREAMS[0]), STREAMS[1])
+    per_pass = max(-(-(len(text) - 1) // (n_streams * WINDOW)), 1)
+    # Each stream ends with the token that the next begins with, so that every token is predicted.
+    streams = np.resize(text, n_streams * WINDOW * per_pass + 1)
+    streams = np.lib.stride_tricks.sliding_window_view(streams, WINDOW * per_pass + 1)[::WINDOW * per_pass].T
+    windows = -(-max(windows, per_pass) // per_pass) * per_pass
     names = ("inputs", "state", "classes", "words")
     first, second = ({n: np.zeros_like(getattr(net, n)) for n in names} for _ in range(2))
-    state, at = np.zeros((STREAMS, HIDDEN), np.float32), 0
     for k in range(1, windows + 1):
-        if at + WINDOW + 1 > length:
-            state, at = np.zeros_like(state), 0
-        grads, state = _window_gradients(net, streams[at:at + WINDOW + 1], state, end)
-        at += WINDOW
-        pace = rate * min(1.0, 2 * (1 - k / (windows + 1)))
+        at = (k - 1) % per_pass * WINDOW
+        if at == 0:
+            state = np.zeros((n_streams, HIDDEN), np.float32)
+        grads, read, state = _window_gradients(net, streams[at:at + WINDOW + 1], state, end)
+        pace = rate * min(1.0, 2 * (1 - done - share * k / (windows + 1)))
         for n in names:
-            g = getattr(grads, n) / (STREAMS * WINDOW)
-            first[n] = 0.9 * first[n] + 0.1 * g
-            second[n] = 0.99 * second[n] + 0.01 * g * g
-            weights = getattr(net, n)
-            weights -= pace * (first[n] / (1 - 0.9 ** k)) / (np.sqrt(second[n] / (1 - 0.99 ** k)) + 1e-6)
+            g = getattr(grads, n) / (n_streams * WINDOW)
+            rows = read if n == "inputs" else slice(None)
+            mean = first[n][rows] * 0.9 + 0.1 * g
+            square = second[n][rows] * 0.99 + 0.01 * g * g
+            first[n][rows], second[n][rows] = mean, square
+            getattr(net, n)[rows] -= pace / (1 - 0.9 ** k) * mean / (np.sqrt(square / (1 - 0.99 ** k)) + 1e-6)
     return net
 
 

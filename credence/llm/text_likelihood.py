@@ -1,13 +1,15 @@
 """How probable every text is, under word frequencies and under a recurrent language model.
 
 Word counts cover all training texts. They are kept by hash in buckets, and so are the rare words
-of the texts to score; only a bounded number of the most frequent words goes to every task. The
-recurrent model knows the most frequent of those and takes all others as one token, whose
-probability is shared out by their counts.
+of the texts to score; only the most frequent words go to every task. The recurrent model knows the
+most frequent of those, more of them the more text there is, and takes all others as one token, whose
+probability is shared out by their counts. It learns from all training texts: tasks train copies of
+it side by side, each on its part of the texts, and between rounds the copies are averaged.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -17,14 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence.llm import recurrent_lm as lm
-from credence.llm.steps import broadcast_if_small, written
+from credence.llm.steps import written
 from credence.llm.words import text_chunks, word_hashes
+from credence.session import fresh_folder
 
 FREQUENT_WORDS = 65_536
-MODEL_WORDS = 64 * lm.CLASS_SIZE - 2
+LEAST_MODEL_WORDS = 4094
 SMOOTHING = 0.1
-FIT_DOCUMENTS = 1500
-FIT_WORDS = 2000
+ROUNDS = 6
+TASK_TOKENS_PER_WORD = 128
+LEAST_WINDOWS = 500
+PIECE_WEIGHTS = 65_536
 WINDOW_WORDS = 2_000_000
 
 _COUNTED = "bucket int, words binary, counts binary"
@@ -74,23 +79,74 @@ def _count_words(texts: DataFrame, buckets: int) -> DataFrame:
         total, "bucket int, word bigint, n bigint")
 
 
-def _fit(docs: DataFrame, words: np.ndarray, counts: np.ndarray, end: int, other: int) -> lm.Network:
-    """Train the recurrent model on a bounded sample: at most ``FIT_DOCUMENTS`` texts, chosen by a
-    hash of their ids, of at most ``FIT_WORDS`` words each."""
-    chosen = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
-        FIT_DOCUMENTS)
-    sample = docs.join(broadcast_if_small(written(chosen, "likelihood_sample")), "doc_id").select("text")
+def _model_words(n_tokens: int) -> int:
+    """How many words the recurrent model knows: the square root of the training tokens, so that its
+    size and the time to train it stay in proportion, but no fewer than suit a small corpus."""
+    return max(LEAST_MODEL_WORDS, math.isqrt(n_tokens))
+
+
+def _fit(docs: DataFrame, words: np.ndarray, counts: np.ndarray) -> lm.Network:
+    """Train the recurrent model on all texts of ``docs`` (doc_id, text).
+
+    The texts are dealt to rounds by a hash. In each round, tasks go on from the same weights, and
+    the next round from the mean of theirs, weighted by the tokens they read. A task reads a number of
+    tokens in proportion to the model's size, so the weights that are sent grow with the texts only.
+    """
+    end, other = len(words), len(words) + 1
+    network = lm.new_network(counts)
+    tasks = math.ceil(counts.sum() / (TASK_TOKENS_PER_WORD * max(len(counts), LEAST_MODEL_WORDS)))
+    if not tasks:
+        return network
+    rounds = min(ROUNDS, tasks)
+    names = list(vars(network))
+    shapes = [getattr(network, n).shape for n in names]
+    cuts = np.cumsum([math.prod(shape) for shape in shapes])[:-1]
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column("text")):
+            for first, last, data, offsets in text_chunks(batch.column("text")):
                 found, _, bounds = word_hashes(data, offsets)
-                tokens = _numbers(found, words, other).astype(np.int16)
-                rows = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:]) if b - a <= FIT_WORDS]
-                yield pa.record_batch([pa.array(rows, pa.binary())], ["tokens"])
-
-    rows = sorted(sample.mapInArrow(number, "tokens binary").toArrow()["tokens"].to_pylist())
-    return lm.train([np.frombuffer(r, np.int16).astype(np.int64) for r in rows], counts, end)
+                tokens = _numbers(found, words, other).astype(np.min_scalar_type(other))
+                rows = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.record_batch([batch.column("round").slice(first, last - first),
+                                       pa.array(rows, pa.binary())], ["round", "tokens"])
+
+    path = fresh_folder(docs.sparkSession, "numbered_texts")
+    in_round = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)).cast("int").alias("round")
+    docs.select(in_round, "text").mapInArrow(number, "round int, tokens binary").write.partitionBy(
+        "round").parquet(path)
+    numbered = docs.sparkSession.read.schema("tokens binary, round int").parquet(path)
+    for done in range(rounds):
+        shared = docs.sparkSession.sparkContext.broadcast(vars(network))
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = sorted(row for batch in batches for row in batch.column("tokens").to_pylist())
+            if rows:
+                texts = [np.frombuffer(row, np.min_scalar_type(other)) for row in rows]
+                start = lm.Network(**{n: weights.copy() for n, weights in shared.value.items()})
+                learned = lm.train(start, texts, end, LEAST_WINDOWS // rounds, done / rounds, 1 / rounds)
+                flat = np.concatenate([getattr(learned, n).ravel() for n in names])
+                pieces = [flat[i:i + PIECE_WEIGHTS].tobytes() for i in range(0, len(flat), PIECE_WEIGHTS)]
+                n_read = sum(map(len, texts)) + len(texts)
+                yield pa.record_batch([pa.array(range(len(pieces)), pa.int32()), pa.array([n_read] * len(pieces)),
+                                       pa.array(pieces, pa.binary())], ["piece", "n_read", "weights"])
+
+        dealt = numbered.where(F.col("round") == done).select("tokens").repartition(math.ceil(tasks / rounds))
+        copies = dealt.mapInArrow(learn, "piece int, n_read bigint, weights binary")
+        means = copies.groupBy("piece").applyInArrow(_mean_weights, "piece int, weights binary").toArrow()
+        if len(means):
+            flat = np.frombuffer(b"".join(means.sort_by("piece")["weights"].to_pylist()), np.float32)
+            network = lm.Network(*(part.reshape(shape) for part, shape in zip(np.split(flat, cuts), shapes)))
+    return network
+
+
+def _mean_weights(copies: pa.Table) -> pa.Table:
+    """The mean of a piece of the weights over the tasks that trained it."""
+    shares = copies["n_read"].to_numpy() / copies["n_read"].to_numpy().sum()
+    mean = sum(share * np.frombuffer(weights.as_buffer(), np.float32)
+               for share, weights in zip(shares, copies["weights"]))
+    return pa.table({"piece": copies["piece"].slice(0, 1),
+                     "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
 
 
 def _numbers(found: np.ndarray, words: np.ndarray, other: int) -> np.ndarray:
@@ -120,12 +176,13 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     sums = counted.agg(F.sum("n"), F.count("*")).first()
     n_texts = learned.count()
     n_all, n_distinct = (sums[0] or 0) + n_texts, sums[1] + (n_texts > 0)
-    top = counted.select("word", "n").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    n_model = _model_words(n_all)
+    top = counted.select("word", "n").orderBy(F.desc("n"), "word").limit(max(FREQUENT_WORDS, n_model)).toArrow()
     frequent, times = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    known = frequent[:MODEL_WORDS]
+    known = frequent[:n_model]
     end, other = len(known), len(known) + 1
-    n_other = n_all - n_texts - int(times[:MODEL_WORDS].sum())
-    network = _fit(learned, known, np.concatenate([times[:MODEL_WORDS], [n_texts, n_other]]).astype(float), end, other)
+    n_other = n_all - n_texts - int(times[:n_model].sum())
+    network = _fit(learned, known, np.concatenate([times[:n_model], [n_texts, n_other]]).astype(float))
     order = np.argsort(frequent)
     shared = spark.sparkContext.broadcast((frequent[order], times[order], order < len(known), order, vars(network)))
     end_log = float(np.log10(n_texts + SMOOTHING))

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from credence.llm import text_likelihood
 from credence.llm.chat import PART_TYPE, format_conversations, read_turns, with_trained_text
 from credence.llm.decision_list import apply_rules, learn_rules, with_statistics
 from credence.llm.extendible_hashing import read_shards, row_bytes, shard_documents, write_shards
@@ -193,3 +194,16 @@ def test_base_likelihood_matches_a_plain_count(spark):
         expected = sum(np.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in tokens[row.doc_id])
         assert row.base_score == pytest.approx(expected) and row.train_tokens == n and row.score < 0
         assert row.n_known == sum(counts[w] > 0 for w in tokens[row.doc_id])
+
+
+@pytest.mark.parametrize("tokens_per_word", [text_likelihood.TASK_TOKENS_PER_WORD, 1])
+def test_recurrent_model_learns_from_long_texts_in_one_task_or_many(spark, monkeypatch, tokens_per_word):
+    monkeypatch.setattr(text_likelihood, "TASK_TOKENS_PER_WORD", tokens_per_word)
+    docs = documents(spark, ["tick tock " * 20] + ["tick tock " * 1500] * 16)
+    row = text_likelihoods(docs, F.col("doc_id") > 0).where("doc_id = 0").first()
+    assert row.score > 0.5 * row.base_score
+
+
+def test_recurrent_model_knows_more_words_of_a_larger_corpus():
+    sizes = [text_likelihood._model_words(n) for n in (10 ** 3, 10 ** 8, 10 ** 10)]
+    assert 4000 < sizes[0] < sizes[1] < sizes[2]
