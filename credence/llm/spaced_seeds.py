@@ -49,19 +49,22 @@ def _alignments(docs: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> Da
 # The part of a text that lies beside an item, which begins ``shift`` tokens into the text.
 _BESIDE = "slice(tokens, greatest(shift, 0) + 1, greatest(size(item_tokens) + least(shift, 0), 0))"
 
-# The longest stretch of an alignment in which over three quarters of the tokens agree, as its
-# number of agreeing tokens and the place in the item where it ends.
+# The stretch of an alignment with the most agreeing tokens among those in which over three quarters
+# agree, as its number of agreeing tokens and the place in the item where it ends. The k-th agreeing
+# token, at place i, has the balance 4 k - 3 i; a stretch from one agreeing token to another
+# qualifies if the balance is no lower at its end. So in order of balance, each token's longest
+# stretch begins at the first of the tokens before it.
 _COMPARE = f"""
 aggregate(
-    sequence(greatest(0, -shift), greatest(0, -shift) + size(beside) - 1),
-    named_struct('score', 0, 'run', 0, 'best', 0, 'until', -1),
-    (s, i) -> CASE
-        WHEN get(beside, i + least(shift, 0)) = get(item_tokens, i) THEN named_struct(
-            'score', s.score + 1, 'run', s.run + 1, 'best', greatest(s.best, s.run + 1),
-            'until', CASE WHEN s.run + 1 > s.best THEN i ELSE s.until END)
-        WHEN s.score > {MISMATCH_COST} THEN named_struct(
-            'score', s.score - {MISMATCH_COST}, 'run', s.run, 'best', s.best, 'until', s.until)
-        ELSE named_struct('score', 0, 'run', 0, 'best', s.best, 'until', s.until) END)
+    array_sort(transform(
+        filter(sequence(greatest(0, -shift), greatest(0, -shift) + size(beside) - 1),
+               i -> get(beside, i + least(shift, 0)) = get(item_tokens, i)),
+        (i, k) -> named_struct('balance', {MISMATCH_COST + 1} * k - {MISMATCH_COST} * i, 'k', k, 'i', i))),
+    named_struct('first', {2 ** 31 - 1}, 'best', 0, 'until', -1),
+    (s, x) -> named_struct(
+        'first', least(s.first, x.k), 'best', greatest(s.best, x.k - least(s.first, x.k) + 1),
+        'until', CASE WHEN x.k - least(s.first, x.k) + 1 > s.best THEN x.i
+                      WHEN x.k - least(s.first, x.k) + 1 = s.best THEN least(s.until, x.i) ELSE s.until END))
 """
 
 

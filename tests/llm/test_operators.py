@@ -123,6 +123,15 @@ def test_leaks_survive_replaced_words_and_spare_clean_texts(spark):
     assert sorted((r.doc_id, r.item_id) for r in leaked_passages(docs, benchmark).collect()) == [(0, 7), (4, 7)]
 
 
+@pytest.mark.parametrize("length, replaced", [(20, [3, 7]), (15, [3])])
+def test_leaks_count_all_agreeing_tokens_of_a_stretch(spark, length, replaced):
+    item = [f"w{i}" for i in range(length)]
+    copy = ["other" if i in replaced else w for i, w in enumerate(item)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    row = leaked_passages(documents(spark, ["x y " + " ".join(copy) + " z"]), benchmark).first()
+    assert tuple(row) == (0, 7, length - len(replaced), length - 1, length + 1)
+
+
 def test_mixture_limits_repeats_and_uses_every_document(spark):
     rows = [(i, "a b c", "large" if i % 10 else None) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
