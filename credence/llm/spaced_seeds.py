@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from credence.llm.steps import broadcast_if_small, written
 
-MASKS = ("110110011", "111010011")
+MASKS = ("110110011", "111010011", "110101011")
 MISMATCH_COST = 3
 LONG_OVERLAP = 13
 ITEM_PERCENT = 75

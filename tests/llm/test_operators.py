@@ -132,6 +132,13 @@ def test_leaks_count_all_agreeing_tokens_of_a_stretch(spark, length, replaced):
     assert tuple(row) == (0, 7, length - len(replaced), length - 1, length + 1)
 
 
+def test_leaks_survive_every_fifth_word_replaced(spark):
+    item = [f"w{i}" for i in range(40)]
+    copies = [" ".join("other" if i % 5 == k else w for i, w in enumerate(item)) for k in range(5)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in leaked_passages(documents(spark, copies), benchmark).collect()} == set(range(5))
+
+
 def test_mixture_limits_repeats_and_uses_every_document(spark):
     rows = [(i, "a b c", "large" if i % 10 else None) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
