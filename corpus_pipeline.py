@@ -29,14 +29,21 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-equal texts.
+    """One row, that with the smallest id, of each group of near-equal texts.
 
-    Documents with a NULL id are kept.
+    Rows that share an id are told apart: of equal rows one is kept, and a row stays if only another
+    with its id is surplus. Documents with a NULL id are kept.
     """
-    groups = similar_groups(docs)
-    surplus = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(written(surplus, "surplus_documents")), "doc_id", "left_anti").select(
-        docs.columns)
+    keyed = written(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed_documents")
+    groups = similar_groups(keyed.where("doc_id IS NOT NULL").select(F.col("__row").alias("doc_id"), "text"))
+    linked = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__row"), "component_id")
+    linked = written(linked, "linked_rows")
+    members = linked.unionByName(linked.select(F.col("component_id").alias("__row"), "component_id").distinct())
+    members = keyed.select("__row", "doc_id").join(broadcast_if_small(written(members, "similar_rows")), "__row")
+    members = written(members, "similar_documents")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    surplus = members.join(first, "component_id").where("__row <> first.__row").select("__row")
+    return keyed.join(broadcast_if_small(written(surplus, "surplus_rows")), "__row", "left_anti").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

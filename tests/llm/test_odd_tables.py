@@ -116,6 +116,14 @@ def test_pipeline_keeps_clean_documents_only(spark, corpus):
     assert kept.where("shard IS NULL").isEmpty()
 
 
+def test_near_duplicates_are_told_apart_by_row(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(5, first), (5, first), (3, first + " more"), (5, second), (8, second + " more"), (None, second)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[2], rows[3], rows[5]], key=str)
+
+
 def test_pipeline_stages_keep_columns_on_empty_tables(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
