@@ -50,11 +50,15 @@ class Encoder:
         self.words = {"": b""}
 
     def _ids(self, word: str) -> bytes:
-        """The ids of a word as bytes; plain forms of it are looked up before the tokenizer."""
+        """The ids of a word as bytes; plain forms of it are looked up before the tokenizer.
+
+        The tokenizer looks for control tokens such as ``<|endoftext|>`` before it lower-cases, so a
+        word that may hold one keeps its capitals.
+        """
         known = self.words.get(word)
         if known is not None:
             return known
-        plain = word.lower() if word.isascii() else word
+        plain = word.lower() if word.isascii() and "<|" not in word else word
         if len(plain) > 1 and plain[-1] in ".," and plain[-2].isalnum():
             ids = self._ids(plain[:-1]) + self._ids(plain[-1])
         elif plain != word:

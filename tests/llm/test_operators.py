@@ -161,7 +161,7 @@ def test_shards_fit_and_hold_every_row(spark):
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ODD_TEXTS + ["Hello  it's <|endoftext|>.", "a\x1cb é́  z\tq ΑΣ Σ.", "don't 'S ''s 12, 34!!"]
+    texts = ODD_TEXTS + ["Hello  it's <|endoftext|>.", "<|ENDOFTEXT|> A<|EndOfText|>B.", "a\x1cb é́  z\tq ΑΣ Σ.", "don't 'S ''s 12, 34!!"]
     tokenizer, start = Tokenizer.from_file(path), 0
     rows = read_token_files(write_token_files(documents(spark, texts), path)).orderBy("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
