@@ -16,8 +16,8 @@ from pyspark.sql.window import Window
 TURN, SAYS, DONE = "<|turn|>", "<|says|>", "<|done|>"
 TRAINED_ROLE = "assistant"
 
-PART_TYPE = ("struct<kind: string, text: string, ref: string, width: int, height: int, "
-             "seconds: double, pages: int>")
+ATTACHED_FIELDS = {"ref": "string", "width": "int", "height": "int", "seconds": "double", "pages": "int"}
+PART_TYPE = f"struct<kind: string, text: string, {', '.join(f'{n}: {t}' for n, t in ATTACHED_FIELDS.items())}>"
 ATTACHMENT_TYPE = "struct<kind: string, ref: string, n_tokens: bigint>"
 
 
@@ -84,12 +84,15 @@ def format_conversations(messages: DataFrame, visitor: PartVisitor | None = None
     """
     visitor = visitor or PartVisitor()
     parts = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
-    if "ref" not in messages.schema["parts"].dataType.elementType.names:
-        visited = F.transform("parts", lambda p: F.struct(
-            escape(F.coalesce(p["text"], F.lit(""))).alias("body"),
-            F.lit(None).cast(ATTACHMENT_TYPE).alias("attachment")))
-    else:
-        visited = F.transform("parts", visitor.visit)
+    given = messages.schema["parts"].dataType.elementType.names
+
+    def visit(part: Column) -> Column:
+        for name, kind in ATTACHED_FIELDS.items():
+            if name not in given:
+                part = part.withField(name, F.lit(None).cast(kind))
+        return visitor.visit(part)
+
+    visited = F.transform("parts", visit)
     turns = parts.withColumn("visited", F.coalesce(visited, F.array())).select(
         "conv_id", "turn", "role", F.array_join(F.col("visited.body"), "").alias("body"),
         F.filter("visited.attachment", lambda a: a.isNotNull()).alias("attachments"))

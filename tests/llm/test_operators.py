@@ -111,6 +111,15 @@ def test_conversations_read_back(spark):
     assert [tuple(a) for a in row.attachments] == [("image", "u1", 8)]
 
 
+def test_parts_without_attachment_fields_are_visited(spark):
+    chats = format_conversations(spark.createDataFrame(
+        [(1, 1, "user", [("text", "see "), ("image", "ignored")])],
+        "conv_id long, turn long, role string, parts array<struct<kind: string, text: string>>"))
+    row = chats.first()
+    assert row.formatted == "<|turn|>user<|says|>see <|image|><|done|>"
+    assert [tuple(a) for a in row.attachments] == [("image", None, 0)]
+
+
 def test_leaks_survive_replaced_words_and_spare_clean_texts(spark):
     rng = random.Random(4)
     words = [f"v{i}" for i in range(2000)]
