@@ -1,4 +1,4 @@
-"""One function per job over the tables ``documents``, ``labels`` and ``benchmark`` of a folder.
+"""One function per job over the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of a folder.
 
 Each reads whole tables, applies one operator with its default parameters and returns a row for
 every document unless it says otherwise. Where a model is learned from labels, a quarter of the
@@ -16,10 +16,12 @@ from credence.llm import decision_list, line_crf, text_likelihood
 from credence.llm.extendible_hashing import read_shards, row_bytes, shard_documents, write_shards
 from credence.llm.jaccard_join import similar_groups
 from credence.llm.language import train_language_model, with_language
+from credence.llm.ranked_search import best_documents
 from credence.llm.spaced_seeds import leaked_passages
 from credence.llm.steps import fold
 from credence.llm.temperature_mixing import mix_sources
 from credence.llm.token_files import read_token_files, write_token_files
+from credence.llm.warc import read_archives, write_archives
 from credence.sources.tables import read_table
 
 KEEP_SCORE = 0.7
@@ -94,3 +96,15 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     doc_id, source, pass_number, block_order and doc_order."""
     mixed = mix_sources(read_table(spark, folder, "documents"), max_repeats=MAX_REPEATS)
     return mixed.select("doc_id", "source", "pass_number", "block_order", "doc_order")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item: item_id, rank, doc_id and score."""
+    return best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list their records from the files: page_id, payload_bytes,
+    payload_digest, record_type and refers_to."""
+    records = read_archives(write_archives(read_table(spark, folder, "pages")), with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
