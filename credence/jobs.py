@@ -118,8 +118,11 @@ def prepare_delivered_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``prepare_splits`` for a folder of header-named CSV files instead of a table."""
-    return _written_splits(spark, csv_corpus.read_corpus_csv(spark, folder),
+    """``prepare_splits`` for the valid records of a folder of header-named CSV files.
+
+    Every file is read by many tasks, so the folder may hold one large dump beside small deliveries.
+    """
+    return _written_splits(spark, feed.valid_file_records(spark, folder),
                            f"{workspace(spark)}/prepared-csv-{_tag(folder)}")
 
 
