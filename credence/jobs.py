@@ -19,7 +19,7 @@ import uuid
 
 from credence.functions.labels import label_value
 from credence.functions.timestamps import utc_month
-from credence.plans import explore, feed, features, metrics, prepare, profile, training
+from credence.plans import explore, feed, features, metrics, prepare, profile, rescoring, training
 from credence.plans import model as M
 from credence.session import fresh_folder, workspace
 from credence.sources import csv_corpus, prediction_store, versioned
@@ -436,6 +436,17 @@ def classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def score_changed_articles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Score every labelled article that has no stored score of its present text: id, reason, probability
+    and prediction.
+
+    ``store`` is the table that the scores are appended to. Give the same one to every run, and each scores
+    only what is new or changed since; by default a run starts a table of its own.
+    """
+    return rescoring.score_changed_articles(read_table(spark, folder, "articles"), _predictions(spark, folder),
+                                            _saved_model(spark, folder), store or fresh_folder(spark, "added-scores"))
+
+
 def live_accuracy_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """How often the saved model agrees with the fact checks of submissions, per month (UTC)."""
     checked = M.checked_submissions(read_table(spark, folder, "new_articles"),

@@ -125,8 +125,7 @@ def scored(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``probability`` (of fake) and ``prediction`` (1.0 when it exceeds the threshold)."""
     out = model.transform(df)
     out = out.withColumn("__fake", vector_to_array(F.col("probability"))[1])
-    return (out.drop("probability", "prediction", "rawPrediction", "features", "tf", "words",
-                     "__text")
+    return (drop_vectors(out).drop("prediction", "words", "__text")
             .withColumnRenamed("__fake", "probability")
             .withColumn("prediction", F.when(F.col("probability") > THRESHOLD, 1.0)
                         .otherwise(0.0)))

@@ -8,7 +8,9 @@ only its newest row, and readers switch to it only once it is complete
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.operators.keyed import keep_first, nulls_last
@@ -17,16 +19,17 @@ from credence.sources import versioned
 from credence.sources.tables import PREDICTION_COLUMNS, PREDICTIONS_SCHEMA
 
 
-def as_prediction_rows(scored: DataFrame, run_id: int) -> DataFrame:
+def as_prediction_rows(scored: DataFrame, run_id: int, extra: Sequence[str | Column] = ()) -> DataFrame:
     """Scored article rows (id, title, type, content, label, probability, prediction) in the
-    stored layout. ``pred_id`` is a 63-bit hash of the run and the article's identity."""
+    stored layout, followed by ``extra`` columns. ``pred_id`` is a 63-bit hash of the run and the
+    article's identity."""
     pred_id = F.xxhash64(F.lit(run_id), F.col("id"), F.col("title"), F.col("content"))
     return scored.select(
         pred_id.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("pred_id"),
         F.lit(run_id).cast("long").alias("run_id"), F.col("id").alias("article_id"),
         "title", "type", "content", F.col("label").cast("double"),
         F.col("prediction").cast("double"), F.round(F.col("probability"), 4).alias("probability"),
-        F.current_timestamp().alias("scored_at"))
+        F.current_timestamp().alias("scored_at"), *extra)
 
 
 def create_predictions_table(spark: SparkSession, path: str, fmt: str = "parquet",
