@@ -19,10 +19,10 @@ import uuid
 
 from credence.functions.labels import label_value
 from credence.functions.timestamps import utc_month
-from credence.plans import explore, feed, features, metrics, prepare, profile, rescoring, training
+from credence.plans import explore, feed, features, metrics, prepare, profile, rescoring, search_index, training
 from credence.plans import model as M
 from credence.session import fresh_folder, workspace
-from credence.sources import csv_corpus, prediction_store, versioned
+from credence.sources import batches, csv_corpus, prediction_store, versioned
 from credence.sources.splits import read_splits, write_splits
 from credence.sources.tables import (CORPUS_SCHEMA, FEED_FILES_SCHEMA, NEW_ARTICLES_SCHEMA,
                                      read_table)
@@ -187,7 +187,7 @@ def roc_auc_by_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
-    """ROC AUC of each run from 1,000 score thresholds, as tuning does on large inputs."""
+    """ROC AUC of each run from sketches of its scores, for runs too large to sort."""
     return metrics.roc_auc_binned(_predictions(spark, folder))
 
 
@@ -234,6 +234,17 @@ def search_all(spark: SparkSession, folder: str, term: str | None = "update") ->
     return explore.search_all(_predictions(spark, folder), term)
 
 
+def indexed_search(spark: SparkSession, folder: str, term: str | None = "update") -> DataFrame:
+    """``search_all`` through a stored index, which names the files that can hold ``term``.
+
+    The first call for a folder stores and indexes its predictions; later ones only search.
+    """
+    index = f"{workspace(spark)}/search-index-{_tag(folder)}"
+    if batches.committed(spark, index) is None:
+        search_index.add_to_index(_predictions(spark, folder), index)
+    return search_index.search(spark, index, term).select("pred_id", "title", "type")
+
+
 def search_title(spark: SparkSession, folder: str, term: str | None = "update") -> DataFrame:
     """Stored predictions whose title contains ``term``, ignoring case."""
     return explore.search_title(_predictions(spark, folder), term)

@@ -9,27 +9,31 @@ the actual type, ``incorrect`` the rest. Rows are ordered by the sort key in cod
 ``20 * pages`` rows.
 
 One request is a lazy plan: scan -> filter -> top-k (each task keeps its best ``k`` rows) ->
-project. Saved requests are answered together: the request table is broadcast (behind a size
-check) and joined to every prediction with the match as the join condition; listings keep
-each request's first rows with a window group limit that trims each task's output per request
+project. Saved requests are answered together: predictions are joined to the requests whose
+term's rarest trigram they hold, with the match as a further join condition; the request table
+is broadcast behind a size check. Listings keep each request's first rows with a window group limit that trims each task's output per request
 before the shuffle, and counts aggregate map-side.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.labels import decode_prediction
 from credence.functions.text import prediction_text, snippet
+from credence.functions.trigrams import trigrams
 from credence.operators.ordering import with_positions
 from credence.plans.metrics import distinct_predictions
+from credence.session import fresh_folder
 
 PAGE_SIZE = 20
 # Saved requests broadcast to every task in one piece; beyond this they go in several pieces.
 MAX_BROADCAST_REQUESTS = 20000
+TRIGRAM_SAMPLE = 10_000
 
 
 def searched_text(scope: str = "all") -> Column:
@@ -194,14 +198,38 @@ def _request_pieces(requests: DataFrame) -> list[DataFrame]:
     return [requests.filter(piece == i) for i in range(pieces)]
 
 
+def _rarest_trigrams(predictions: DataFrame, requests: DataFrame) -> DataFrame:
+    """search_id and the trigram of its term that the fewest of some sample rows hold.
+
+    Any trigram of a term finds all its matches, so the sample decides about speed only.
+    """
+    own = requests.select("search_id", F.explode(trigrams(F.col("__term"))).alias("__trigram"))
+    sample = predictions.select(searched_text("all").alias("text")).limit(TRIGRAM_SAMPLE)
+    counts = sample.select(F.explode(trigrams(F.col("text"))).alias("__trigram")).groupBy("__trigram").count()
+    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "__trigram")
+    return own.join(counts, "__trigram", "left").groupBy("search_id").agg(F.min(rarity)["__trigram"].alias("__trigram"))
+
+
 def _matched_pairs(predictions: DataFrame, searches: DataFrame) -> DataFrame:
-    prepared = _prepared_predictions(predictions)
-    pairs = [prepared.join(F.broadcast(piece), _pair_condition(), "inner")
-             for piece in _request_pieces(_prepared_requests(searches))]
-    result = pairs[0]
-    for more in pairs[1:]:
-        result = result.unionByName(more)
-    return result
+    """Every prediction with each request that it matches.
+
+    Predictions meet the requests whose rarest trigram they hold, and only those are compared. Terms of
+    one or two bytes have no trigram and are compared with every prediction.
+    """
+    prepared, requests = _prepared_predictions(predictions), _prepared_requests(searches)
+    chosen = _rarest_trigrams(predictions, requests)
+    folder = fresh_folder(predictions.sparkSession, "request_trigrams")
+    chosen.write.parquet(folder)
+    chosen = predictions.sparkSession.read.schema(chosen.schema).parquet(folder)
+    wanted = [row[0] for row in chosen.select("__trigram").distinct().collect()]  # below 2^24 in any case
+    pairs = []
+    if wanted:
+        by_trigram = prepared.withColumn("__trigram", F.explode(trigrams(F.col("__all"), wanted)))
+        pairs += [by_trigram.join(F.broadcast(piece), (by_trigram["__trigram"] == piece["__own"]) & _pair_condition())
+                  for piece in _request_pieces(requests.join(chosen.withColumnRenamed("__trigram", "__own"), "search_id"))]
+    pairs += [prepared.join(F.broadcast(piece), _pair_condition())
+              for piece in _request_pieces(requests.where(F.octet_length("__term") < 3))]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pairs)
 
 
 def saved_search_counts(predictions: DataFrame, searches: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ are identical, so they are collapsed on ``pred_id`` before anything is counted.
 
 The exact AUC is the rank-sum statistic with half credit for ties, computed from the count of
 positives and negatives at each distinct score. It needs, for each score, the negatives below
-it in the same run: a running sum. ``credence.operators.ordering.running_sum`` computes it over
+it in the same run: a running sum. ``credence.operators.ordering.running_sums`` computes it over
 range partitions, so a run with billions of distinct scores is never sorted in one task. The
-binned AUC groups scores by about 500 of their quantiles first; each run then has at most about
-1,000 groups and an ordinary window suffices.
+binned AUC compares quantile sketches of the two classes instead.
 """
 
 from __future__ import annotations
@@ -20,9 +19,10 @@ from credence.functions.labels import decode_prediction
 from credence.functions.text import normalise_domain
 from credence.functions.timestamps import parse_corpus_time
 from credence.operators.keyed import keep_first, nulls_first, nulls_last
-from credence.operators.ordering import running_sum
+from credence.operators.ordering import running_sums
 
-DEFAULT_CUTS = 499
+SKETCH_SIZE = 4000
+STEPS = 1000
 
 
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
@@ -61,32 +61,36 @@ def _runs(predictions: DataFrame) -> DataFrame:
 def roc_auc_by_run(predictions: DataFrame) -> DataFrame:
     """Exact ROC AUC per run (ties count one half); NULL when a run lacks either class."""
     groups = _score_groups(predictions, F.col("probability"))
-    groups = running_sum(groups, F.col("neg"), [F.col("score")], "neg_below",
-                         partition=["run_id"], inclusive=False)
+    groups = running_sums(groups, {"neg_below": F.col("neg")}, [F.col("score")],
+                          partition=["run_id"], inclusive=False)
     return _auc_from_groups(groups, _runs(predictions))
 
 
-def roc_auc_binned(predictions: DataFrame, cuts: int = DEFAULT_CUTS) -> DataFrame:
-    """ROC AUC per run from at most ``cuts`` of its score quantiles as thresholds.
+def roc_auc_binned(predictions: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """ROC AUC per run from a quantile sketch of the scores of each class, off by less than 0.01.
 
-    Rows between two thresholds are treated as tied, and rows equal to a threshold form a group of
-    their own. About one row in ``cuts`` lies between two thresholds, however the scores cluster,
-    so the result is off by about half of that share at most.
+    Sketches are combined map-side and have a fixed size, so no task sorts or groups a run's scores. The
+    AUC is that of ``STEPS`` quantiles of each class, ties counting one half.
     """
-    exact = _score_groups(predictions, F.col("probability"))
-    quantiles = F.percentile_approx("score", [(i + 1) / (cuts + 1) for i in range(cuts)], 20 * cuts)
-    thresholds = (distinct_predictions(predictions).select("run_id", F.col("probability").alias("score"))
-                  .where("score IS NOT NULL").groupBy("run_id")
-                  .agg(F.array_distinct(quantiles).alias("cuts")))
-    below_score = F.size(F.filter("cuts", lambda cut: cut < F.col("score")))
-    at_cut = F.array_contains("cuts", F.col("score")).cast("int")
-    groups = (exact.join(thresholds, "run_id").withColumn("score", 2 * below_score + at_cut)
-              .groupBy("run_id", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
-    # At most ``2 * cuts + 1`` rows per run, so each window partition is bounded.
-    below = (Window.partitionBy("run_id").orderBy("score")
-             .rowsBetween(Window.unboundedPreceding, -1))
+    rows = distinct_predictions(predictions.select("pred_id", "run_id", "label", "probability")).where(
+        "probability IS NOT NULL")
+    per_run = rows.groupBy("run_id").agg(
+        F.count_if(F.col("label") == 1.0).alias("n_pos"), F.count_if(F.col("label") == 0.0).alias("n_neg"),
+        *(F.kll_sketch_agg_double(F.when(F.col("label") == value, F.col("probability")), sketch_size).alias(name)
+          for value, name in ((1.0, "pos"), (0.0, "neg"))))
+    both = per_run.where("n_pos > 0 AND n_neg > 0")
+    steps = F.array(*(F.lit((i + 0.5) / STEPS) for i in range(STEPS)))
+    # The fake rows' quantiles come first.
+    scores = F.concat(*(F.kll_sketch_get_quantile_double(name, steps) for name in ("pos", "neg")))
+    points = both.select("run_id", F.posexplode(scores).alias("place", "score"))
+    groups = points.groupBy("run_id", "score").agg(
+        F.count_if(F.col("place") < STEPS).alias("pos"), F.count_if(F.col("place") >= STEPS).alias("neg"))
+    # At most ``2 * STEPS`` rows per run, so each window partition is bounded.
+    below = Window.partitionBy("run_id").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    return _auc_from_groups(groups, _runs(predictions))
+    auc = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)) / float(STEPS ** 2)
+    counts = _runs(predictions).join(per_run.select("run_id", "n_pos", "n_neg"), "run_id", "left").na.fill(0)
+    return counts.join(groups.groupBy("run_id").agg(auc.alias("auc")), "run_id", "left")
 
 
 def quality_by_group(scored: DataFrame, key: str) -> DataFrame:
@@ -98,8 +102,8 @@ def quality_by_group(scored: DataFrame, key: str) -> DataFrame:
         F.sum((F.col("label") == 1.0).cast("long")).alias("pos"),
         F.sum((F.col("label") == 0.0).cast("long")).alias("neg"),
         F.sum((F.col("label") == F.col("prediction")).cast("long")).alias("right"))
-    groups = running_sum(groups, F.col("neg"), [F.col("score")], "neg_below", partition=[key],
-                         inclusive=False)
+    groups = running_sums(groups, {"neg_below": F.col("neg")}, [F.col("score")], partition=[key],
+                          inclusive=False)
     n_fake, n_reliable = F.sum("pos"), F.sum("neg")
     wins = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0))
     return groups.groupBy(key).agg(
@@ -113,8 +117,8 @@ def precision_recall_by_run(predictions: DataFrame) -> DataFrame:
     for every distinct score as threshold. Recall is NULL in a run without fake rows."""
     scores = _score_groups(predictions.filter(~F.isnan("probability")), F.col("probability"))
     falling = [F.col("score").desc()]
-    flagged = running_sum(scores, F.col("pos") + F.col("neg"), falling, "n_flagged", partition=["run_id"])
-    flagged = running_sum(flagged, F.col("pos"), falling, "n_hits", partition=["run_id"])
+    flagged = running_sums(scores, {"n_flagged": F.col("pos") + F.col("neg"), "n_hits": F.col("pos")},
+                           falling, partition=["run_id"])
     fake = flagged.groupBy("run_id").agg(F.sum("pos").alias("n_fake"))
     return flagged.join(fake, "run_id").select(
         "run_id", F.col("score").alias("threshold"), "n_flagged", "n_hits",

@@ -8,7 +8,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from credence.operators.keyed import keep_first, nulls_first
-from credence.operators.ordering import running_sum, with_positions
+from credence.operators.ordering import running_sums, with_positions
 
 
 def _skewed_rows(n=3000, seed=7):
@@ -23,8 +23,8 @@ def _skewed_rows(n=3000, seed=7):
 def test_running_sum_matches_python_with_a_hot_group(spark):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "k long, grp string, x long, v long").repartition(6)
-    out = running_sum(df, F.col("v"), [F.col("x"), F.col("k")], "run", partition=["grp"],
-                      inclusive=False).collect()
+    out = running_sums(df, {"run": F.col("v")}, [F.col("x"), F.col("k")], partition=["grp"],
+                       inclusive=False).collect()
     got = {r.k: r.run for r in out}
     expected = {}
     keyed = sorted(rows, key=lambda r: (r[1], r[2], r[0]))

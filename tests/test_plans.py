@@ -72,3 +72,15 @@ def test_keyed_winners_combine_map_side(spark, sf01):
     text = plan(jobs.latest_article_versions(spark, sf01))
     assert nodes(text, "SortAggregate") + nodes(text, "HashAggregate") == 2
     assert "__key_hash" in text
+
+
+def test_positions_shuffle_the_rows_once(spark, sf01):
+    # The rows are shuffled before the checkpoint; what follows moves one row for each partition.
+    text = plan(jobs.sort_results(spark, sf01))
+    assert nodes(text, "Scan ExistingRDD") == 2 and nodes(text, "SortMergeJoin") == 0
+    assert nodes(text, "Exchange") == 2 and nodes(text, "HashAggregate") == 2 and nodes(text, "BroadcastHashJoin") == 1
+
+
+def test_binned_auc_sketches_each_class(spark, sf01):
+    text = plan(jobs.roc_auc_binned(spark, sf01))
+    assert "partial_kll_sketch_agg_double" in text and "percentile" not in text
