@@ -66,40 +66,49 @@ def step(net: Network, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarra
     return fresh + update * (state - fresh), (tokens, state, update, reset, fresh, kept[:, 2 * HIDDEN:])
 
 
-def _log_softmax(scores: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each row's target, and all probabilities."""
-    scores = scores - scores.max(axis=1, keepdims=True)
-    at = np.arange(len(scores))
-    picked = scores[at, target]
+def _log_softmax(scores: np.ndarray, target: np.ndarray, with_chances: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the target in each last dimension and, if asked for, all probabilities less one
+    at the target: the gradient of its negative."""
+    scores -= scores.max(axis=-1, keepdims=True)
+    picked = np.take_along_axis(scores, target[..., None], axis=-1)[..., 0]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=1)
-    scores /= total[:, None]
+    total = scores.sum(axis=-1)
+    if with_chances:
+        scores /= total[..., None]
+        np.put_along_axis(scores, target[..., None], np.exp(picked - np.log(total))[..., None] - 1, axis=-1)
     return picked - np.log(total), scores
 
 
 def predict(net: Network, states: np.ndarray, targets: np.ndarray, grads: Network | None = None
             ) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of the target after each state; with ``grads``, also adds up the gradients
-    of their negative sum and returns that of the states."""
-    size = net.words.shape[2]
+    of their negative sum and returns that of the states.
+
+    Classes with similar numbers of targets are computed together, padded to the largest of them.
+    """
+    size, trained = net.words.shape[2], grads is not None
     order = np.argsort(targets, kind="stable")
     kind, place = np.divmod(targets[order], size)
     ones = np.concatenate([states[order], np.ones((len(states), 1), np.float32)], axis=1)
-    logs, chances = _log_softmax(ones @ net.classes, kind)
+    logs, slopes = _log_softmax(ones @ net.classes, kind, trained)
     back = None
-    if grads is not None:
-        chances[np.arange(len(kind)), kind] -= 1
-        grads.classes += ones.T @ chances
-        back = chances @ net.classes[:-1].T
-    cuts = np.searchsorted(kind, np.arange(len(net.words) + 1))
-    for k in np.flatnonzero(np.diff(cuts)):
-        rows = slice(cuts[k], cuts[k + 1])
-        inner, chances = _log_softmax(ones[rows] @ net.words[k], place[rows])
-        logs[rows] += inner
-        if grads is not None:
-            chances[np.arange(len(chances)), place[rows]] -= 1
-            grads.words[k] += ones[rows].T @ chances
-            back[rows] += chances @ net.words[k, :-1].T
+    if trained:
+        grads.classes += ones.T @ slopes
+        back = slopes @ net.classes[:-1].T
+    firsts = np.searchsorted(kind, np.arange(len(net.words) + 1))
+    counts = np.diff(firsts)
+    scale = np.frexp(counts)[1]
+    for group in np.unique(scale[counts > 0]):
+        kinds = np.flatnonzero(scale == group)
+        within = np.arange(counts[kinds].max()) < counts[kinds, None]
+        rows = np.where(within, firsts[kinds, None] + np.arange(within.shape[1]), firsts[kinds, None])
+        given, weights = ones[rows], net.words[kinds]
+        inner, slopes = _log_softmax(given @ weights, place[rows], trained)
+        logs[rows[within]] += inner[within]
+        if trained:
+            slopes *= within[..., None]
+            grads.words[kinds] += given.transpose(0, 2, 1) @ slopes
+            back[rows[within]] += (slopes @ weights[:, :-1].transpose(0, 2, 1))[within]
     given = np.empty_like(order)
     given[order] = np.arange(len(order))
     return logs[given], None if back is None else back[given]
@@ -121,18 +130,24 @@ def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end:
     targets = tokens[1:]
     _, back = predict(net, np.concatenate(states[1:]), targets.ravel(), grads)
     back = back.reshape(len(targets), -1, HIDDEN)
+    before, update, reset, fresh, kept = (np.stack([m[i] for m in memory]) for i in range(1, 6))
+    to_fresh = (1 - update) * (1 - fresh ** 2)
+    to_update = (before - fresh) * update * (1 - update)
+    to_reset = kept * reset * (1 - reset)
+    carries = (tokens[:-1] != end)[..., None].astype(np.float32)
     carried = np.zeros_like(state)
     d_given = np.empty((*targets.shape, 3 * HIDDEN), np.float32)
+    d_kept = np.empty_like(d_given)
     for t in range(len(targets) - 1, -1, -1):
-        now, before, update, reset, fresh, kept = memory[t]
         slope = back[t] + carried
-        d_fresh = slope * (1 - update) * (1 - fresh ** 2)
-        d_update = slope * (before - fresh) * update * (1 - update)
-        d_given[t] = np.concatenate([d_update, d_fresh * kept * reset * (1 - reset), d_fresh], axis=1)
-        d_kept = d_given[t].copy()
-        d_kept[:, 2 * HIDDEN:] *= reset
-        grads.state += before.T @ d_kept
-        carried = (slope * update + d_kept @ net.state.T) * (now != end)[:, None]
+        d_fresh = slope * to_fresh[t]
+        d_given[t, :, :HIDDEN] = slope * to_update[t]
+        d_given[t, :, HIDDEN:2 * HIDDEN] = d_fresh * to_reset[t]
+        d_given[t, :, 2 * HIDDEN:] = d_fresh
+        d_kept[t, :, :2 * HIDDEN] = d_given[t, :, :2 * HIDDEN]
+        d_kept[t, :, 2 * HIDDEN:] = d_fresh * reset[t]
+        carried = (slope * update[t] + d_kept[t] @ net.state.T) * carries[t]
+    grads.state += before.reshape(-1, HIDDEN).T @ d_kept.reshape(-1, 3 * HIDDEN)
     read = tokens[:-1].ravel()
     order = np.argsort(read, kind="stable")
     distinct, first = np.unique(read[order], return_index=True)
@@ -166,12 +181,18 @@ def train(net: Network, documents: list[np.ndarray], end: int, windows: int = 0,
         grads, read, state = _window_gradients(net, streams[at:at + WINDOW + 1], state, end)
         pace = rate * min(1.0, 2 * (1 - done - share * k / (windows + 1)))
         for n in names:
-            g = getattr(grads, n) / (n_streams * WINDOW)
+            gradient = getattr(grads, n)
+            gradient /= n_streams * WINDOW
             rows = read if n == "inputs" else slice(None)
-            mean = first[n][rows] * 0.9 + 0.1 * g
-            square = second[n][rows] * 0.99 + 0.01 * g * g
+            mean, square = first[n][rows], second[n][rows]
+            mean *= 0.9
+            mean += 0.1 * gradient
+            square *= 0.99
+            square += 0.01 * np.square(gradient, out=gradient)
             first[n][rows], second[n][rows] = mean, square
-            getattr(net, n)[rows] -= pace / (1 - 0.9 ** k) * mean / (np.sqrt(square / (1 - 0.99 ** k)) + 1e-6)
+            spread = np.sqrt(square / (1 - 0.99 ** k))
+            spread += 1e-6
+            getattr(net, n)[rows] -= pace / (1 - 0.9 ** k) * np.divide(mean, spread, out=spread)
     return net
 
 

@@ -10,11 +10,11 @@ it side by side, each on its part of the texts, and between rounds the copies ar
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,8 @@ TASK_TOKENS_PER_WORD = 128
 LEAST_WINDOWS = 500
 PIECE_WEIGHTS = 65_536
 WINDOW_WORDS = 2_000_000
+# The text whose rare words one task keeps apart by their hash.
+BUCKET_BYTES = 1 << 25
 
 _COUNTED = "bucket int, words binary, counts binary"
 _SCORED = ("row_key bigint, doc_id bigint, n_tokens bigint, n_known bigint, log_all double, log_other double, "
@@ -171,7 +173,8 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                        F.coalesce(training, F.lit(False)).alias("training"))
     learned = docs.where("training").select("doc_id", "text")
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 2, 1)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = math.ceil((n_bytes + 1) / BUCKET_BYTES)
     counted = written(_count_words(learned, buckets), "word_counts")
     sums = counted.agg(F.sum("n"), F.count("*")).first()
     n_texts = learned.count()
@@ -191,7 +194,7 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
         frequent, times, modelled, rank, weights = shared.value
         network = lm.Network(**weights)
         logs = np.log10(times + SMOOTHING)
-        next_key = int.from_bytes(os.urandom(4), "little") << 31
+        next_key = TaskContext.get().partitionId() << 31
         for batch in batches:
             tokens, counts, rows = [], [], []
             for first, last, data, offsets in text_chunks(batch.column("text")):
