@@ -138,8 +138,9 @@ def with_trained_text(chats: DataFrame, name: str = "trained_text") -> DataFrame
     conversation of many turns is read in one pass.
     """
     wide = chats.withColumn("__wide", F.encode("formatted", "UTF-32"))
-    cut = F.expr("""transform(loss_spans, s -> decode(
-        substring(__wide, cast(4 * s.start + 1 as int), cast(4 * s.length as int)), 'UTF-32'))""")
+    # A letter goes first, for a decoder takes a first U+FEFF for a byte order mark.
+    cut = F.expr("""transform(loss_spans, s -> substring(decode(concat(X'00000078',
+        substring(__wide, cast(4 * s.start + 1 as int), cast(4 * s.length as int))), 'UTF-32'), 2))""")
     return wide.withColumn(name, F.array_join(F.transform(cut, unescape), "")).drop("__wide")
 
 

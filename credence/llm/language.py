@@ -93,11 +93,18 @@ def build_model(words: dict[str, Counter], documents: dict[str, int], known: int
 def train_language_model(docs: DataFrame, documents: int = FIT_DOCUMENTS, known: int = KNOWN_WORDS) -> LanguageModel:
     """Learn from at most ``documents`` texts of each language, chosen by a hash of their ids.
 
-    ``docs`` has doc_id, text and lang; rows with a NULL lang or doc_id are left out. Words are
+    ``docs`` has doc_id, text and lang; rows with a NULL lang or doc_id are left out, and repeated rows
+    count as often as they occur. Words are
     counted by Spark; the model knows the ``known`` most frequent of those that occur twice.
     """
+    labelled = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    # The smallest hashes are chosen. Those beyond four times the share that is needed are left out
+    # first, so that no task sorts all ids of a language.
+    share = F.least(F.lit(1.0), F.lit(4.0 * documents) / F.col("n_documents"))
     in_order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    counts = written(labelled.groupBy("lang").agg(F.count("*").alias("n_documents")), "language_counts")
+    chosen = (labelled.join(broadcast_if_small(counts), "lang")
+              .where(F.xxhash64("doc_id").cast("double") <= (share - 0.5) * 2.0 ** 64).select("doc_id", "lang")
               .withColumn("n", F.row_number().over(in_order)).where(F.col("n") <= documents).drop("n"))
     chosen = written(chosen, "language_labels")
     sizes = {r.lang: r.n for r in chosen.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -107,7 +114,7 @@ def train_language_model(docs: DataFrame, documents: int = FIT_DOCUMENTS, known:
         for batch in batches:
             found: dict[str, Counter] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                found.setdefault(lang, Counter()).update(_WORD.findall((text or "").lower()))
+                found.setdefault(lang, Counter()).update(count_words(text))
             rows = [(lang, word, n) for lang, words in found.items() for word, n in words.items()]
             yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in
                                    enumerate((pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
@@ -122,9 +129,17 @@ def train_language_model(docs: DataFrame, documents: int = FIT_DOCUMENTS, known:
     return build_model(words, sizes, known)
 
 
+def count_words(text: str | None) -> Counter:
+    """The words of a text in lower case; numerals such as a half sign are none."""
+    counts = Counter(_WORD.findall(text.lower())) if text else Counter()
+    for word in [w for w in counts if not w.isalpha() and not any(map(str.isalpha, w))]:
+        del counts[word]
+    return counts
+
+
 def identify(text: str | None, model: LanguageModel) -> tuple[str, float]:
     """The most probable language of a text and its probability."""
-    counts = Counter(_WORD.findall(text.lower())) if text else None
+    counts = count_words(text)
     if not counts or not model.languages:
         return UNDETERMINED, 0.0
     rows = np.fromiter(map(model.word_rows.get, counts, repeat(-1)), np.int64, len(counts))

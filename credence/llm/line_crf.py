@@ -7,6 +7,7 @@ their mean, weighted by line length, is the document's score.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -151,9 +152,10 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DO
                      lines: int = FIT_LINES) -> LineModel:
     """Fit on at most ``documents`` labelled texts, chosen by a hash of their ids.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad; others are left out). Texts of more than
-    ``lines`` lines are left out of the sample, which bounds what the fit holds. Without any labelled
-    text every score is a half.
+    ``labels`` has doc_id and quality (1 good, 0 bad; others are left out; repeated rows count as often
+    as they occur). Of a text with more than ``lines`` lines, a run of that many is learned, with a start
+    that depends on the text, which bounds what the fit holds. Without any labelled text every score is a
+    half.
     """
     chosen = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
@@ -163,9 +165,13 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DO
         for batch in batches:
             for a, _, data, offsets in text_chunks(batch.column("text")):
                 found, _, texts = line_features(data, offsets)
-                kept = [i for i in range(len(offsets) - 1) if 0 < texts[i + 1] - texts[i] <= lines]
-                rows = [found[texts[i]:texts[i + 1]].tobytes() for i in kept]
-                good = batch.column("quality").take(pa.array([a + i for i in kept], pa.int64()))
+                kept = np.flatnonzero(np.diff(texts))
+                rows = []
+                for i in kept.tolist():
+                    spare = max(texts[i + 1] - texts[i] - lines, 0)
+                    start = texts[i] + zlib.crc32(data[offsets[i]:offsets[i + 1]]) % (spare + 1)
+                    rows.append(found[start:min(start + lines, texts[i + 1])].tobytes())
+                good = batch.column("quality").take(pa.array(a + kept, pa.int64()))
                 yield pa.record_batch([good.cast(pa.int64()), pa.array(rows, pa.binary())], ["good", "features"])
 
     sample = (docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality")

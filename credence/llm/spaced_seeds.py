@@ -7,12 +7,16 @@ seeds; each hit fixes an alignment of the two, which is then compared token by t
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence.llm.steps import broadcast_if_small, written
 
 MASKS = ("110110011", "111010011", "110101011")
+# Items of up to 15 tokens in which a quarter is replaced keep three tokens in a row.
+SHORT_ITEM, SHORT_MASK = 15, "111"
 MISMATCH_COST = 3
 LONG_OVERLAP = 13
 ITEM_PERCENT = 75
@@ -40,10 +44,22 @@ def _seeds(texts: DataFrame, masks: tuple[str, ...], ident: str, at: str) -> Dat
 
 
 def _alignments(docs: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """Rows (doc_id, item_id, shift): the alignments in which a text and an item share a seed."""
-    of_items = broadcast_if_small(written(_seeds(items, masks, "item_id", "item_at"), "benchmark_seeds"))
-    return (_seeds(docs, masks, "doc_id", "doc_at").join(of_items, "seed")
-            .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
+    """Rows (doc_id, item_id, shift): the alignments in which a text and an item share a seed.
+
+    Short items have seeds of their own, those shorter than the masks one of all their tokens. Texts are
+    only searched for the kinds of seeds that some item has.
+    """
+    span, size = len(masks[0]), F.size("tokens")
+    kinds = [(masks, items.where(size > SHORT_ITEM)), ((SHORT_MASK,), items.where(size.between(span, SHORT_ITEM)))]
+    lengths = items.where(size.between(1, span - 1)).select(size).distinct().collect()  # fewer than the span
+    kinds += [(("1" * n,), items.where(size == n)) for n, in lengths]
+    found = []
+    for masks, own in kinds:
+        of_items = written(_seeds(own, masks, "item_id", "item_at"), "benchmark_seeds")
+        if not found or not of_items.isEmpty():
+            found.append(_seeds(docs, masks, "doc_id", "doc_at").join(broadcast_if_small(of_items), "seed").select(
+                "doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 # The part of a text that lies beside an item, which begins ``shift`` tokens into the text.
@@ -73,9 +89,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A text repeats an item if, in one
     alignment, a stretch in which over three quarters of the tokens agree has at least 13 agreeing
-    tokens, or three quarters of a shorter item. The last two columns say where the best stretch
-    ends, counted in tokens. Items shorter than the masks, NULL texts and rows without an id find
-    nothing; repeated rows count once; other columns are ignored.
+    tokens, or three quarters of a shorter item; an item shorter than the masks must be repeated whole. The
+    last two columns say where the best stretch ends, counted in tokens. Items without tokens, NULL texts
+    and rows without an id find nothing; repeated rows count once; other columns are ignored.
     """
     if len({len(mask) for mask in masks}) != 1:
         raise ValueError("all masks must have the same length")
@@ -91,7 +107,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...
                 .join(items.select("item_id", F.col("tokens").alias("item_tokens")), "item_id")
                 .select("doc_id", "item_id", "shift", "item_tokens", F.expr(_BESIDE).alias("beside"))
                 .where("size(beside) > 0").withColumn("same", F.expr(_COMPARE)))
-    enough = F.least(F.lit(LONG_OVERLAP), F.ceil(F.size("item_tokens") * ITEM_PERCENT / 100))
+    size = F.size("item_tokens")
+    enough = F.when(size < len(masks[0]), size).otherwise(
+        F.least(F.lit(LONG_OVERLAP), F.ceil(size * ITEM_PERCENT / 100)))
     return (compared.where(F.col("same.best") >= enough)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct(
                 F.col("same.best").alias("n_matched"), F.col("same.until").alias("item_until"),

@@ -38,7 +38,7 @@ _SKIPPABLE_IDS, _SKIPPABLE_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 _NO_ID = -2 ** 63
 _MANIFEST = "file string, first_id bigint, n_documents bigint, n_tokens bigint"
-_READ = "file string, doc_id bigint, place bigint, n_tokens bigint, ids_crc32 bigint"
+_READ = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 class Encoder:
@@ -59,7 +59,7 @@ class Encoder:
         if known is not None:
             return known
         plain = word.lower() if word.isascii() and "<|" not in word else word
-        if len(plain) > 1 and plain[-1] in ".," and plain[-2].isalnum():
+        if len(plain) > 1 and plain[-1] in ".," and plain[:-1].lower()[-1].isalnum():
             ids = self._ids(plain[:-1]) + self._ids(plain[-1])
         elif plain != word:
             ids = self._ids(plain)
@@ -201,18 +201,16 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch.column("file").to_pylist():
+            for path, before in zip(*(column.to_pylist() for column in batch.columns)):
                 files, name = _file_system(path)
                 with files.open_input_file(name) as stream:
                     found = TokenFile(stream, stream.size())
                     checks = [zlib.crc32(found.frame(i)) for i in range(len(found.doc_ids))]
                 counts = found.table["plain"].astype(np.int64) // 4
-                yield pa.record_batch([[path] * len(checks), found.doc_ids.astype(np.int64),
-                                       np.cumsum(counts) - counts, counts, np.array(checks, np.int64)],
-                                      ["file", "doc_id", "place", "n_tokens", "ids_crc32"])
+                yield pa.record_batch([found.doc_ids.astype(np.int64), before + np.cumsum(counts) - counts, counts,
+                                       np.array(checks, np.int64)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     before = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     starts = manifest.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
-    rows = manifest.select("file").repartition("file").mapInArrow(read, _READ).join(starts, "file")
-    return rows.select(F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")).alias("doc_id"),
-                       (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+    rows = starts.repartitionByRange(max(manifest.count(), 1), "file").mapInArrow(read, _READ)
+    return rows.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from credence.llm.chat import format_conversations, read_back, text_parts
 from credence.llm.decision_list import apply_rules, labelled_sample, learn_rules
 from credence.llm.extendible_hashing import shard_documents
 from credence.llm.jaccard_join import similar_groups
@@ -121,7 +122,24 @@ def test_near_duplicates_are_told_apart_by_row(spark):
     rows = [(5, first), (5, first), (3, first + " more"), (5, second), (8, second + " more"), (None, second)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[2], rows[3], rows[5]], key=str)
+    assert sorted(map(tuple, kept.collect())) == [rows[2], rows[3]]
+
+
+def test_leaks_are_judged_by_row(spark, corpus):
+    item = spark.read.parquet(f"{corpus}/benchmark.parquet").first().text
+    rows = [(None, f"so {item} on"), (None, "clean"), (4, "clean too"), (4, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_leaked(spark, docs, corpus)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:3], key=str)
+
+
+def test_conversations_of_odd_rows(spark):
+    turns = "conv_id long, turn long, role string, text string, place string, body int"
+    rows = [(1, 0, "user", "a", "", 0)] * 2 + [(None, 0, "assistant", LONG, "", 0), (2, None, None, None, "", 0)]
+    messages = spark.createDataFrame(rows, turns).withColumn("parts", text_parts("text"))
+    found = {r.conv_id: r for r in read_back(format_conversations(messages)).collect()}
+    assert {i: (r.n_turns, r.loss_chars) for i, r in found.items()} == {1: (2, 0), None: (1, len(LONG)), 2: (1, 0)}
+    assert read_back(format_conversations(messages.limit(0))).collect() == []
 
 
 def test_pipeline_stages_keep_columns_on_empty_tables(spark, corpus):
