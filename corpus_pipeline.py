@@ -28,29 +28,36 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return with_quality(docs, model, "__quality").where(F.col("__quality") >= KEEP_SCORE).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own for each row."""
+    return written(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed_documents")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, that with the smallest id, of each group of near-equal texts.
 
     Rows that share an id are told apart: of equal rows one is kept, and a row stays if only another
-    with its id is surplus. Documents with a NULL id are kept.
+    with its id is surplus. A NULL id comes after all others.
     """
-    keyed = written(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed_documents")
-    groups = similar_groups(keyed.where("doc_id IS NOT NULL").select(F.col("__row").alias("doc_id"), "text"))
+    keyed = _keyed(docs)
+    groups = similar_groups(keyed.select(F.col("__row").alias("doc_id"), "text"))
     linked = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__row"), "component_id")
     linked = written(linked, "linked_rows")
     members = linked.unionByName(linked.select(F.col("component_id").alias("__row"), "component_id").distinct())
     members = keyed.select("__row", "doc_id").join(broadcast_if_small(written(members, "similar_rows")), "__row")
     members = written(members, "similar_documents")
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row")).alias("first"))
     surplus = members.join(first, "component_id").where("__row <> first.__row").select("__row")
     return keyed.join(broadcast_if_small(written(surplus, "surplus_rows")), "__row", "left_anti").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no item of the folder's benchmark."""
-    leaks = leaked_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(written(leaks, "leaked_documents")), "doc_id", "left_anti").select(
-        docs.columns)
+    """Documents that repeat no item of the folder's benchmark; rows are judged by their own text, whatever
+    their ids."""
+    keyed = _keyed(docs)
+    leaks = leaked_passages(keyed.select(F.col("__row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = written(leaks.select(F.col("doc_id").alias("__row")).distinct(), "leaked_documents")
+    return keyed.join(broadcast_if_small(leaks), "__row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
