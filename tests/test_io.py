@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from credence import jobs
 from credence.sources import csv_corpus, prediction_store
-from credence.sources.tables import CORPUS_COLUMNS
+from credence.sources.tables import CORPUS_COLUMNS, read_table
 from tests.conftest import assert_same_rows
 
 
@@ -121,3 +122,18 @@ def test_splits_round_trip_and_single_split_reads(spark, sf01, tmp_path):
     train = read_split(spark, root, "train")
     assert train.count() == prepared.filter("split = 'train'").count()
     assert sorted(p.name for p in (tmp_path / "splits").iterdir()) == ["v=1", "v=2"]
+
+
+def test_upsert_of_few_rows_leaves_most_files_alone(spark, sf01, tmp_path):
+    predictions, root = read_table(spark, sf01, "predictions"), str(tmp_path / "store")
+    before = prediction_store.upsert_predictions(spark, predictions, root, n_buckets=16)
+    files = set(before.inputFiles())
+    ids = [row.pred_id for row in before.orderBy("pred_id").limit(2).collect()]
+    edited = before.where(F.col("pred_id").isin(ids)).withColumn("title", F.lit("An edited title"))
+    after = prediction_store.upsert_predictions(spark, edited, root)
+    assert len(files) >= 16 and len(files - set(after.inputFiles())) <= 2
+    assert after.count() == before.count() == predictions.select("pred_id").distinct().count()
+    found = prediction_store.read_keyed_predictions(spark, root, ids)
+    assert {(r.pred_id, r.title) for r in found.collect()} == {(i, "An edited title") for i in ids}
+    assert len(found.inputFiles()) <= 2
+    assert prediction_store.upsert_predictions(spark, edited.limit(0), root).count() == after.count()
