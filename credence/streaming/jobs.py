@@ -80,7 +80,7 @@ def ingest_feed_files(deliveries: DataFrame, store: str, checkpoint: str) -> Dat
         feed.ingest_into(batch, store, batch_name(batch_id))
 
     run_available(deliveries, ingest, checkpoint)
-    return feed.ingested_rows(deliveries.sparkSession, store)
+    return feed.counted_rows(deliveries.sparkSession, store)
 
 
 def classify_new_articles(submissions: DataFrame, model: PipelineModel, output: str,

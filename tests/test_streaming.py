@@ -54,11 +54,12 @@ def test_deduplication_survives_restarts(spark, tmp_path, request, which, digest
     assert _rows(got) == _rows(expected)
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_feed_stream_equals_batch_ingestion(spark, tmp_path, request, which):
+@pytest.mark.parametrize("which, latest_first", [("sf01", False), ("sf01", True), ("odd", True)])
+def test_feed_stream_equals_batch_ingestion(spark, tmp_path, request, which, latest_first):
     folder = request.getfixturevalue(which)
     ordered = (spark.read.schema(FEED_FILES_SCHEMA).parquet(f"{folder}/feed_files.parquet")
                .orderBy("received_at", "file_id").collect())
+    ordered = ordered[::-1] if latest_first else ordered
     staged = tmp_path / "ordered"
     spark.createDataFrame(ordered, FEED_FILES_SCHEMA).coalesce(1).write.parquet(
         str(staged / "feed_files.parquet"))
