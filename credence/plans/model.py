@@ -205,7 +205,8 @@ def cross_validate(train: DataFrame, grid: Sequence[GridPoint] | None = None,
 
     ``train`` holds ``content`` and ``label``. Term counts are computed once and cached. Each
     fold fits its own IDF on the other folds (so held-out rows never inform the weights), then
-    the regressions; fits run ``parallelism`` at a time, each a distributed Spark job.
+    the regressions; fits run ``parallelism`` at a time, each a distributed Spark job. A fold whose
+    held-out rows lack a class has no AUC, and the mean is that of the other folds.
     """
     grid = list(grid or full_grid())
     distinct = sorted({p.distinct() for p in grid}, key=grid_order)

@@ -56,16 +56,18 @@ def train_and_evaluate(prepared: DataFrame, model_path: str, report_path: str,
                        grid: Sequence[M.GridPoint] | None = None) -> DataFrame:
     """Tune on the training rows, save the model, score the test rows and report.
 
-    Saves the model as the new current version under ``model_path``; writes the grid scores
-    and the test ROC AUC and accuracy as new versions under ``report_path``; and appends the scored rows, without feature
-    vectors, to the predictions table at ``predictions_path`` when given. Returns the scored
-    test rows.
+    Saves the model as the new current version under ``model_path``; writes the grid scores, the test
+    ROC AUC and accuracy, and the scored test rows as new versions under ``report_path``; and appends
+    those rows, without feature vectors, to the predictions table at ``predictions_path`` when given.
+    Returns the scored test rows.
     """
     spark = prepared.sparkSession
     result = tune(prepared, fraction, grid)
     M.save_model(result.model, model_path)
     model = M.load_model(model_path)
-    test_scored = score_rows(model, split_rows(prepared, "test", fraction)).persist()
+    # Written once, so that neither the figures nor later readers score the rows again.
+    test_scored = versioned.write_version(score_rows(model, split_rows(prepared, "test", fraction)),
+                                          f"{report_path}/test_rows")
     report = spark.createDataFrame(
         [(result.best.max_iter, result.best.reg_param, result.best.elastic_net_param,
           result.best_mean_auc, M.roc_auc(test_scored), M.accuracy(test_scored))],
