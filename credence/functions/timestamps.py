@@ -7,6 +7,8 @@ Anything else, impossible dates included, parses to NULL.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,9 @@ def utc_month(time: Column) -> Column:
     """The month of a time stamp in UTC as ``YYYY-MM``, whatever the session's time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
     return F.date_format(day, "yyyy-MM")
+
+
+def is_before(time: Column, moment: str) -> Column:
+    """Whether a time stamp lies before ``moment``, an ISO date and time in UTC."""
+    since_epoch = datetime.fromisoformat(moment).replace(tzinfo=timezone.utc) - datetime.fromtimestamp(0, timezone.utc)
+    return F.unix_micros(time) < since_epoch // timedelta(microseconds=1)

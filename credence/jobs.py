@@ -19,13 +19,14 @@ import uuid
 
 from credence.functions.labels import label_value
 from credence.functions.timestamps import utc_month
-from credence.plans import explore, feed, features, metrics, prepare, profile, rescoring, search_index, training
+from credence.plans import (domains, explore, feed, features, metrics, prepare, profile, rescoring, search_index,
+                            split_updates, training)
 from credence.plans import model as M
 from credence.session import fresh_folder, workspace
 from credence.sources import batches, csv_corpus, prediction_store, versioned
 from credence.sources.splits import read_splits, write_splits
 from credence.sources.tables import (CORPUS_SCHEMA, FEED_FILES_SCHEMA, NEW_ARTICLES_SCHEMA,
-                                     read_table)
+                                     PREDICTIONS_SCHEMA, read_table)
 from credence.streaming import jobs as streams
 from credence.streaming.runner import table_stream
 
@@ -133,6 +134,22 @@ def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return versioned.read_current(spark, f"{output}/class_counts")
 
 
+def update_splits_from_feed(spark: SparkSession, folder: str, splits: str | None = None) -> DataFrame:
+    """Bring written splits up to date with the delivered files of ``feed_files`` and return what changed.
+
+    ``splits`` names the folder of splits that were prepared from the newest version of each article; by
+    default they are written first.
+    """
+    corpus = read_table(spark, folder, "articles")
+    work = fresh_folder(spark, "split-updates")
+    if splits is None:
+        splits = f"{work}/splits"
+        write_splits(split_updates.resolved_splits(corpus), splits)
+    changes = split_updates.split_changes(corpus, feed.ingest_feed_files(_feed(spark, folder)), work)
+    split_updates.apply_changes(changes, splits)
+    return changes
+
+
 # --- Corpus profiles ---
 
 def raw_label_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,6 +485,22 @@ def live_accuracy_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.quality_by_group(scored, "month").select("month", "n", "n_fake", "accuracy", "auc")
 
 
+def rate_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Per publishing domain, how much of its output the saved model calls fake."""
+    return domains.rate_domains(read_table(spark, folder, "articles"), _saved_model(spark, folder))
+
+
+def retrain_with_verdicts(spark: SparkSession, folder: str, cutoff: str = "2017-10-01 00:00:00") -> DataFrame:
+    """Whether learning from the fact checks before ``cutoff`` (UTC) makes the model better on later submissions.
+
+    The model that learned from them is saved under its own name; the present one stays in use.
+    """
+    return training.retrain_with_verdicts(
+        prepared_articles(spark, folder), read_table(spark, folder, "new_articles"),
+        read_table(spark, folder, "fact_checks"), cutoff, model_path(spark, folder, "with-verdicts"),
+        fresh_folder(spark, "retraining"))
+
+
 # --- Feed ingestion ---
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,3 +609,11 @@ def stream_classify_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     submissions = table_stream(spark, folder, "new_articles", NEW_ARTICLES_SCHEMA)
     return streams.classify_new_articles(submissions, model, f"{run}/classified",
                                          f"{run}/checkpoint")
+
+
+def stream_search_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly scored articles that match a saved search, each announced once to the search, resumable."""
+    run = _stream_folder(spark, folder, "search-alerts")
+    predictions = table_stream(spark, folder, "predictions", PREDICTIONS_SCHEMA)
+    return streams.search_alerts(predictions, read_table(spark, folder, "saved_searches"), f"{run}/alerts",
+                                 f"{run}/checkpoint")

@@ -18,6 +18,7 @@ before the shuffle, and counts aggregate map-side.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -161,19 +162,19 @@ def article_detail_for_ids(predictions: DataFrame, ids: list[int]) -> DataFrame:
 
 # --- Saved requests, answered together ---
 
-def _prepared_predictions(predictions: DataFrame) -> DataFrame:
+def _prepared_predictions(predictions: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Per prediction, everything a request needs, computed once rather than per request."""
     return predictions.select(
-        "pred_id", "title", "type",
+        "pred_id", "title", "type", *also,
         searched_text("all").alias("__all"), searched_text("title").alias("__title"),
         is_correct().alias("__correct"),
         decode_prediction(F.col("prediction")).alias("predicted_type"),
         snippet(F.col("content")).alias("snippet"))
 
 
-def _prepared_requests(searches: DataFrame) -> DataFrame:
+def _prepared_requests(searches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return searches.select(
-        "search_id", F.lower(F.coalesce(F.col("term"), F.lit(""))).alias("__term"),
+        "search_id", *also, F.lower(F.coalesce(F.col("term"), F.lit(""))).alias("__term"),
         F.col("scope").alias("__scope"), F.col("outcome").alias("__outcome"),
         F.col("sort_key").alias("__sort_key"),
         F.coalesce(F.col("direction"), F.lit("ascending")).alias("__direction"),
@@ -210,13 +211,15 @@ def _rarest_trigrams(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     return own.join(counts, "__trigram", "left").groupBy("search_id").agg(F.min(rarity)["__trigram"].alias("__trigram"))
 
 
-def _matched_pairs(predictions: DataFrame, searches: DataFrame) -> DataFrame:
+def _matched_pairs(predictions: DataFrame, searches: DataFrame, of_predictions: Sequence[str] = (),
+                   of_searches: Sequence[str] = ()) -> DataFrame:
     """Every prediction with each request that it matches.
 
     Predictions meet the requests whose rarest trigram they hold, and only those are compared. Terms of
-    one or two bytes have no trigram and are compared with every prediction.
+    one or two bytes have no trigram and are compared with every prediction. ``of_predictions`` and
+    ``of_searches`` name further columns to keep.
     """
-    prepared, requests = _prepared_predictions(predictions), _prepared_requests(searches)
+    prepared, requests = _prepared_predictions(predictions, of_predictions), _prepared_requests(searches, of_searches)
     chosen = _rarest_trigrams(predictions, requests)
     folder = fresh_folder(predictions.sparkSession, "request_trigrams")
     chosen.write.parquet(folder)
@@ -240,6 +243,13 @@ def saved_search_counts(predictions: DataFrame, searches: DataFrame) -> DataFram
             .select("search_id", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def search_alerts(predictions: DataFrame, searches: DataFrame) -> DataFrame:
+    """search_id and article_id of the articles with a prediction that a saved search matches and that was
+    scored after the search was saved. Sorting and pages have no effect."""
+    pairs = _matched_pairs(predictions, searches, ["article_id", "scored_at"], ["created_at"])
+    return pairs.where("scored_at > created_at").select("search_id", "article_id").distinct()
+
+
 def saved_search_listings(predictions: DataFrame, searches: DataFrame) -> DataFrame:
     """The listing of every saved request: one row per (search_id, position)."""
     max_pages = searches.agg(F.max("pages")).first()[0] or 0
@@ -320,7 +330,7 @@ WHERE pred_id IN (SELECT pred_id FROM ({EXPLORE_PREDICTIONS_SQL}))"""
 _PAIRS_SQL = f"""
 SELECT s.search_id, s.pages, s.sort_key, coalesce(s.direction, 'ascending') AS direction,
        p.pred_id, p.title, p.type, {_decoded_sql("p")} AS predicted_type,
-       {_snippet_sql("p")} AS snippet
+       {_snippet_sql("p")} AS snippet, p.article_id, p.scored_at, s.created_at
 FROM saved_searches s JOIN predictions p ON
     contains(CASE WHEN s.scope = 'title' THEN lower(coalesce(p.title, ''))
                   ELSE {_all_text_sql("p")} END,
@@ -333,6 +343,9 @@ SELECT s.search_id, coalesce(c.n, 0) AS n
 FROM saved_searches s LEFT JOIN (SELECT search_id, count(*) AS n FROM ({_PAIRS_SQL})
                                  GROUP BY search_id) c USING (search_id)"""
 
+SEARCH_ALERTS_SQL = f"""
+SELECT DISTINCT search_id, article_id FROM ({_PAIRS_SQL}) WHERE scored_at > created_at"""
+
 SAVED_SEARCH_LISTINGS_SQL = f"""
 SELECT search_id, position, pred_id, title, predicted_type, type, snippet FROM (
     SELECT *, CAST(row_number() OVER (

@@ -7,7 +7,9 @@ Totals over the whole table are scalar subqueries, computed once and inlined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions import labels as L
@@ -89,18 +91,19 @@ def approx_distinct_articles(corpus: DataFrame, relative_error: float = 0.01) ->
             .withColumn("distinct_estimate", F.least("distinct_estimate", "n_rows")))
 
 
-def latest_article_versions(corpus: DataFrame) -> DataFrame:
+def latest_article_versions(corpus: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
     """One row per id: the newest version by parsed ``updated_at`` and the number of versions.
 
-    Unparsable or missing times rank lowest; ties go to the smallest (type, title, content).
+    Unparsable or missing times rank lowest; ties go to the smallest (type, title, content), then to the
+    smallest of the named columns ``also``, NULL first, which are kept as well.
     """
     versions = corpus.select("id", parse_corpus_time(F.col("updated_at")).alias("updated_at"),
-                             "type", "title", "content")
+                             "type", "title", "content", *also)
     order = [*nulls_last(-F.unix_micros(F.col("updated_at"))), *nulls_first(F.col("type")),
              *nulls_first(F.col("title")), *nulls_first(F.col("content"))]
     latest = keep_first(versions, ["id"], order,
                         extra_aggs=[F.count(F.lit(1)).alias("n_versions")])
-    return latest.select("id", "updated_at", "n_versions", "type", "title", "content")
+    return latest.select("id", "updated_at", "n_versions", "type", "title", "content", *versions.columns[5:])
 
 
 def label_share_by_month(corpus: DataFrame) -> DataFrame:
@@ -170,7 +173,7 @@ CORPUS_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count(*) AS n_rows FROM articles"
     for c in CORPUS_COLUMNS)
 
-_PARSED_TIME = """CASE
+PARSED_TIME = """CASE
     WHEN regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
       OR regexp_full_match(updated_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
       THEN TRY_CAST(replace(replace(updated_at, 'T', ' '), 'Z', '') AS TIMESTAMP)
@@ -179,14 +182,14 @@ _PARSED_TIME = """CASE
 
 LATEST_ARTICLE_VERSIONS_SQL = f"""
 SELECT id, updated_at, n_versions, type, title, content FROM (
-    SELECT id, {_PARSED_TIME} AS updated_at, type, title, content,
+    SELECT id, {PARSED_TIME} AS updated_at, type, title, content,
            count(*) OVER (PARTITION BY id) AS n_versions,
-           row_number() OVER (PARTITION BY id ORDER BY {_PARSED_TIME} DESC NULLS LAST,
+           row_number() OVER (PARTITION BY id ORDER BY {PARSED_TIME} DESC NULLS LAST,
                               type NULLS FIRST, title NULLS FIRST, content NULLS FIRST) AS rn
     FROM articles)
 WHERE rn = 1"""
 
-_SCRAPED_TIME = _PARSED_TIME.replace("updated_at", "scraped_at")
+_SCRAPED_TIME = PARSED_TIME.replace("updated_at", "scraped_at")
 
 LABEL_SHARE_BY_MONTH_SQL = f"""
 SELECT month, count(*) AS n_rows,

@@ -14,11 +14,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from credence.functions.labels import label_value
 from credence.functions.random import FOLD, uniform_sql
+from credence.functions.timestamps import is_before
 from credence.plans import features
 from credence.plans import model as M
 from credence.plans.metrics import quality_by_group
-from credence.plans.prepare import PREPARE_SPLITS_SQL
+from credence.plans.prepare import PREPARE_SPLITS_SQL, union_articles
 from credence.sources import prediction_store, versioned
 
 SCORED_COLUMNS = ("id", "title", "type", "content", "label", "probability", "prediction")
@@ -119,6 +121,51 @@ def evaluate_splits(splits: DataFrame, point: M.GridPoint | None = None) -> Data
     return quality_by_group(M.scored(model, rows), "split")
 
 
+def rows_with_verdicts(prepared: DataFrame, submissions: DataFrame, checks: DataFrame) -> DataFrame:
+    """Training rows (content, label, ``checked``): the training split, and the submissions that the last of
+    ``checks`` found fake or reliable, once each and with that label. NULL content is the empty text."""
+    base = split_rows(prepared, "train").select("content", "label", F.lit(False).alias("checked"))
+    return base.unionByName(_checked_texts(submissions, checks).withColumn("checked", F.lit(True)))
+
+
+def _checked_texts(submissions: DataFrame, checks: DataFrame) -> DataFrame:
+    items = M.checked_submissions(submissions, checks).dropDuplicates(["item_id"])
+    return items.select(F.coalesce("content", F.lit("")).alias("content"), label_value(F.col("verdict")).alias("label"))
+
+
+def retrain_with_verdicts(prepared: DataFrame, submissions: DataFrame, checks: DataFrame, cutoff: str,
+                          model_path: str, work: str, point: M.GridPoint | None = None) -> DataFrame:
+    """Compare a model that also learns from fact-checked submissions with one of the corpus alone.
+
+    The ``extended`` model learns from the training split and all verdicts reached before ``cutoff`` (UTC) and
+    is saved under ``model_path``; ``base`` learns from the split alone. Both are tested on the checked
+    submissions from ``cutoff`` on whose content ``extended`` has not seen. One row per model: training
+    rows, test rows, accuracy and exact ROC AUC. The last two are NULL without test rows, or without both
+    classes to learn from; AUC also without both classes in the test. Training and test rows are
+    written under ``work``, so each is found once.
+    """
+    spark = prepared.sparkSession
+    rows = versioned.write_version(
+        rows_with_verdicts(prepared, submissions, checks.where(is_before(F.col("checked_at"), cutoff))), f"{work}/training_rows")
+    digest = F.sha2("content", 256).alias("digest")
+    later = _checked_texts(submissions.where(~is_before(F.col("submitted_at"), cutoff)), checks).select("*", digest)
+    test = versioned.write_version(later.join(rows.select(digest).distinct(), "digest", "left_anti"), f"{work}/test_rows")
+    sizes, quality = [], []
+    for name, learned in (("base", rows.where("NOT checked")), ("extended", rows)):
+        sizes.append((name, learned.count(), test.count()))
+        if not _has_both_classes(learned):
+            continue
+        model = M.fit_pipeline(learned, point or M.GridPoint(100, 0.1, 0.0))
+        if name == "extended":
+            M.save_model(model, model_path)
+        quality.append(M.scored(model, test.withColumn("model", F.lit(name))).select("model", "label", "prediction", "probability"))
+    report = spark.createDataFrame(sizes, "model string, n_train bigint, n_test bigint")
+    if not quality:
+        return report.select("*", *(F.lit(None).cast("double").alias(c) for c in ("accuracy", "auc")))
+    measured = quality_by_group(union_articles(*quality), "model").select("model", "accuracy", "auc")
+    return report.join(measured, "model", "left")
+
+
 def explain_model_words(splits: DataFrame, point: M.GridPoint | None = None) -> DataFrame:
     """Every distinct word of the training articles with the weight the classifier gives it.
 

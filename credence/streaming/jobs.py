@@ -13,17 +13,19 @@ counted, emitted or appended twice, and nothing is lost.
   arrive later add nothing.
 - ``classify_new_articles``: each distinct ``item_id`` scored once with a saved model; late
   submissions are scored too, since no watermark drops anything.
+- ``search_alerts``: each article announced once to each saved search that it newly matches.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credence.functions.labels import collapse_label
-from credence.plans import feed
+from credence.functions.text import pair_digest
+from credence.plans import explore, feed
 from credence.plans import model as M
 from credence.sources import batches
 from credence.streaming.runner import (batch_name, batch_writer, read_batches, run_available,
@@ -38,6 +40,9 @@ CLASSIFIED_SCHEMA = T.StructType([T.StructField("item_id", T.LongType()),
                                   T.StructField("prediction", T.DoubleType()),
                                   T.StructField("predicted_type", T.StringType())])
 
+ALERTS_SCHEMA = T.StructType([T.StructField("search_id", T.LongType()),
+                              T.StructField("article_id", T.StringType())])
+
 
 def label_counts(articles: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Rows per collapsed label over everything streamed so far."""
@@ -49,11 +54,6 @@ def label_counts(articles: DataFrame, output: str, checkpoint: str) -> DataFrame
     return batches.latest_committed(articles.sparkSession, output, LABEL_COUNTS_SCHEMA)
 
 
-def pair_digest(title: Column, content: Column) -> Column:
-    """SHA-256 of the pair's JSON form (which keeps NULL and the empty text apart)."""
-    return F.sha2(F.to_json(F.struct(title.alias("t"), content.alias("c"))), 256)
-
-
 def deduplicate_articles(articles: DataFrame, output: str, checkpoint: str,
                          digest_state: bool = False) -> DataFrame:
     """Each distinct (title, content) pair once, across restarts.
@@ -97,6 +97,23 @@ def classify_new_articles(submissions: DataFrame, model: PipelineModel, output:
     return read_batches(submissions.sparkSession, output, CLASSIFIED_SCHEMA)
 
 
+def search_alerts(predictions: DataFrame, searches: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """search_id and article_id of every article scored after a saved search that it matches, each pair once.
+
+    A micro-batch's matches are compared with the alerts committed before it, so neither repeated rows, later
+    runs that score an article again nor restarts announce it twice. Predictions may arrive in any order.
+    """
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        if batches.is_committed(batch.sparkSession, output, batch_name(batch_id)):
+            return
+        earlier = read_batches(batch.sparkSession, output, ALERTS_SCHEMA)
+        alerts = explore.search_alerts(batch, searches).join(earlier, ["search_id", "article_id"], "left_anti")
+        batches.write_batch(alerts, output, batch_name(batch_id))
+
+    run_available(predictions, announce, checkpoint)
+    return read_batches(predictions.sparkSession, output, ALERTS_SCHEMA)
+
+
 # --- Final results of the streams stated in SQL for DuckDB, over ``articles``. ---
 
 LABEL_COUNTS_SQL = """

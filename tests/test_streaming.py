@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from credence import jobs
 from credence.plans import feed, model as M, prepare, training
+from credence.plans.explore import SEARCH_ALERTS_SQL
 from credence.sources.tables import FEED_FILES_SCHEMA, SCHEMAS
 from credence.streaming import jobs as streams
 from credence.streaming.runner import table_stream
+from tests.conftest import assert_same_rows
 
 
 def _staged_run(spark, tmp_path, folder, name, chunks, run):
@@ -70,6 +72,16 @@ def test_feed_stream_equals_batch_ingestion(spark, tmp_path, request, which, lat
     assert _rows(got) == _rows(expected)
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_search_alerts_survive_restarts(spark, tmp_path, request, which):
+    folder = request.getfixturevalue(which)
+    searches = spark.read.schema(SCHEMAS["saved_searches"]).parquet(f"{folder}/saved_searches.parquet")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    got = _staged_run(spark, tmp_path, folder, "predictions", 3,
+                      lambda s: streams.search_alerts(s, searches, out, ckpt))
+    assert_same_rows(got, folder, SEARCH_ALERTS_SQL)
+
+
 def test_classification_stream_equals_batch(spark, tmp_path, sf01):
     prepared = jobs.prepared_articles(spark, sf01)
     fitted = M.fit_pipeline(training.split_rows(prepared, "train"), M.GridPoint(10, 0.1, 0.0))
