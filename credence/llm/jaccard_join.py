@@ -22,11 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from credence.llm.graph import components
 from credence.llm.steps import broadcast_if_small, written
 from credence.llm.words import mix, shingle_sets, text_chunks
+from credence.operators.ordering import running_sums
 
 SIMILAR_PERCENT = 75
 COMMON_SHINGLES = 500_000
@@ -278,11 +278,12 @@ def _edge_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Rows (tile, doc_id, set_key): each candidate group in order of size, cut into blocks of
-    about ``TILE_SHINGLES``, and every two blocks whose sizes can still link put side by side."""
-    by_size = Window.partitionBy("component").orderBy("n_shingles", "set_key")
-    blocks = members.withColumn("block", F.floor(
-        F.sum(F.col("n_shingles") + SET_OVERHEAD).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
-        / TILE_SHINGLES)).fillna(0, ["block"])
+    about ``TILE_SHINGLES``, and every two blocks whose sizes can still link put side by side.
+
+    A large group is spread over several range partitions while its sizes are summed up."""
+    sums = running_sums(members, {"before": F.col("n_shingles") + SET_OVERHEAD}, [F.col("n_shingles"), F.col("set_key")],
+                        partition=["component"], inclusive=False)
+    blocks = sums.withColumn("block", F.floor(F.col("before") / TILE_SHINGLES)).drop("before")
     spans = blocks.groupBy("component", "block").agg(F.min("n_shingles").alias("low"),
                                                      F.max("n_shingles").alias("high"))
     after = spans.select("component", *(F.col(c).alias(f"next_{c}") for c in ("block", "low", "high")))

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from credence.llm import text_likelihood
+from credence.llm import jaccard_join, text_likelihood
 from credence.llm.chat import PART_TYPE, format_conversations, read_turns, with_trained_text
 from credence.llm.decision_list import apply_rules, learn_rules, with_statistics
 from credence.llm.extendible_hashing import read_shards, row_bytes, shard_documents, write_shards
@@ -37,7 +37,9 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, block int")
 
 
-def test_similar_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("tile_shingles", [jaccard_join.TILE_SHINGLES, 500])
+def test_similar_groups_match_all_pairs(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", tile_shingles)
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(300)]
     texts = list(ODD_TEXTS)
