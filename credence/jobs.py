@@ -19,8 +19,8 @@ import uuid
 
 from credence.functions.labels import label_value
 from credence.functions.timestamps import utc_month
-from credence.plans import (domains, explore, feed, features, metrics, prepare, profile, rescoring, search_index,
-                            split_updates, training)
+from credence.plans import (distinct_store, domains, explore, feed, features, metrics, prepare, profile, rescoring,
+                            search_index, split_updates, training)
 from credence.plans import model as M
 from credence.session import fresh_folder, workspace
 from credence.sources import batches, csv_corpus, prediction_store, versioned
@@ -63,6 +63,19 @@ def deduplicate_articles(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.deduplicate_articles(_articles(spark, folder))
 
 
+def deduplicate_with_feed(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """One row per exact (title, content) of the corpus and its feed deliveries.
+
+    ``store`` names a store of distinct articles that already holds the corpus. The deliveries are then compared
+    with its digests only. By default a new store is filled from the corpus first.
+    """
+    if store is None:
+        store = fresh_folder(spark, "distinct-articles")
+        distinct_store.add_articles(_articles(spark, folder), store)
+    distinct_store.add_articles(feed.ingest_feed_files(_feed(spark, folder)), store)
+    return distinct_store.distinct_articles(spark, store)
+
+
 def drop_incomplete_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus rows with title, type and content present and type not unknown."""
     return prepare.drop_incomplete_articles(_articles(spark, folder))
