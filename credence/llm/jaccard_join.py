@@ -7,7 +7,8 @@ linked texts is missed, and texts are compared only where they can still reach t
    exact copies count once from then on, and counts shingles that recur within a window of texts.
 2. Any order of the shingles gives a valid prefix filter: two linked sets share a shingle among
    the first quarter of each. The order puts the most frequent shingles last, so that texts which
-   share only a common passage seldom meet.
+   share only a common passage seldom meet. Shingles that are too rare to recur within a window, but
+   that many texts of a large table have among their first ones, are found by counting those.
 3. Texts that meet count their shared prefix shingles, which bounds the overlap from above. Where
    very many meet at one shingle they are chained by size instead of paired.
 4. What is left forms candidate groups, cut into tiles of neighbouring sizes. In a tile, hashed
@@ -90,8 +91,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield recurring()
 
 
-def _prefixes(common: np.ndarray, buckets: int):
-    """Pack the prefix shingles of every distinct set by the bucket that compares them."""
+def _places(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Where shingles meet: the bucket in the upper half, the shingle's lower half below it."""
+    return (grams >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | grams & np.uint64(0xFFFFFFFF)
+
+
+def _prefixes(common: np.ndarray, buckets: int, stretch: float = 1):
+    """Pack the prefix shingles of every distinct set by the bucket that compares them.
+
+    ``common`` has the places of the shingles that come last, in ascending order. ``stretch`` lengthens
+    the prefixes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, grams, bounds in _sets(batches):
@@ -102,13 +111,14 @@ def _prefixes(common: np.ndarray, buckets: int):
                 continue
             keys, sizes = keys[chosen], np.diff(bounds)[chosen]
             grams, text = _take(grams, bounds, chosen)
-            at = np.minimum(np.searchsorted(common, grams), len(common) - 1) if len(common) else None
-            last = common[at] == grams if len(common) else np.zeros(len(grams), bool)
+            grams_at = _places(grams, buckets)
+            at = np.minimum(np.searchsorted(common, grams_at), len(common) - 1) if len(common) else None
+            last = common[at] == grams_at if len(common) else np.zeros(len(grams), bool)
             order = np.argsort(text * 2 + last, kind="stable")
             place = np.arange(len(grams)) - (np.cumsum(sizes) - sizes)[text]
-            keep = order[place < _prefix_length(sizes)[text]]
-            grams, text = grams[keep], text[keep]
-            bucket = (grams >> np.uint64(32)) % np.uint64(buckets)
+            keep = order[place < stretch * _prefix_length(sizes)[text]]
+            grams, text = grams_at[keep], text[keep]
+            bucket = grams >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = []
@@ -128,6 +138,20 @@ def _prefix_length(sizes: np.ndarray) -> np.ndarray:
     return sizes - (SIMILAR_PERCENT * sizes + 99) // 100 + 1
 
 
+def _crowded(bucket: pa.Table) -> pa.Table:
+    """The places of a bucket where more than half of ``PAIRED_TEXTS`` texts meet."""
+    grams, copies = np.unique(np.frombuffer(b"".join(bucket.column("grams").to_pylist()), np.uint32), return_counts=True)
+    often = copies > PAIRED_TEXTS // 2
+    places = (bucket.column("bucket")[0].as_py() << 32) + grams[often].astype(np.int64)
+    return pa.table({"shingle": places, "copies": copies[often]})
+
+
+def _most_frequent(counted: DataFrame) -> np.ndarray:
+    """The most frequent shingles of a table (shingle, copies)."""
+    most = counted.orderBy(F.desc("copies"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()
+    return most.column(0).to_numpy().view(np.uint64)
+
+
 def _meetings(bucket: pa.Table) -> pa.Table:
     """Pairs of sets that share prefix shingles of a bucket, with the number they share there.
 
@@ -186,13 +210,15 @@ def _meetings(bucket: pa.Table) -> pa.Table:
 def _candidates(docs: DataFrame, sketch: DataFrame) -> DataFrame:
     """Edges (a, b) between set keys that connect at least all linked sets."""
     spark = docs.sparkSession
-    common = (sketch.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("copies").alias("copies"))
-              .where(F.col("copies") >= COMMON_COPIES).orderBy(F.desc("copies"), "shingle")
-              .limit(COMMON_SHINGLES).select("shingle").toArrow())
-    common = np.sort(common.column(0).to_numpy().view(np.uint64))
+    recurring = sketch.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("copies").alias("copies"))
     total = sketch.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 2,
                   total // (4 * BUCKET_SHINGLES), 1)
+    common = np.unique(_places(_most_frequent(recurring.where(F.col("copies") >= COMMON_COPIES)), buckets))
+    # Later shingles move up where crowded ones leave a prefix, so they are counted too.
+    first = docs.select("text").mapInArrow(_prefixes(common, buckets, 1.5), _PACKED).select("bucket", "grams")
+    crowded = first.groupBy("bucket").applyInArrow(_crowded, "shingle bigint, copies bigint")
+    common = np.union1d(common, _most_frequent(crowded))
     packed = docs.select("text").mapInArrow(_prefixes(common, buckets), _PACKED)
     met = packed.groupBy("bucket").applyInArrow(_meetings, _MEETING)
     met = met.groupBy("a", "b").agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"),

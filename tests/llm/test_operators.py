@@ -68,6 +68,21 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, tile_shingles):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_phrases_of_many_texts_do_not_chain_unlike_ones(spark, monkeypatch):
+    """Phrases too rare to be seen twice in a window, but in more texts than are paired, as in a large table."""
+    monkeypatch.setattr(jaccard_join, "COMMON_COPIES", 1_000_000)
+    monkeypatch.setattr(jaccard_join, "PAIRED_TEXTS", 8)
+    rng = random.Random(4)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(6)) for i in range(12)]
+    texts = [" ".join([*(f"t{i}x{k}" for k in range(60)), *rng.sample(phrases, 3)]) for i in range(120)]
+    docs = documents(spark, [*texts, texts[7] + " more"]).select("doc_id", "text")
+    sketch = docs.mapInArrow(jaccard_join._sketch, jaccard_join._SKETCH).cache()
+    keys = {r.doc_id: r.set_key for r in sketch.where("doc_id IS NOT NULL").collect()}
+    edges = {frozenset(edge) for edge in jaccard_join._candidates(docs, sketch).collect()}
+    sketch.unpersist()
+    assert edges == {frozenset((keys[7], keys[120]))}
+
+
 def test_statistics_match_a_plain_count(spark):
     rng = random.Random(1)
     texts = ODD_TEXTS + ["".join(rng.choices("ab \n#", k=rng.randrange(60))) for _ in range(150)]
