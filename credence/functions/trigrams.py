@@ -7,9 +7,11 @@ terms themselves are compared. Terms shorter than three bytes have none.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,16 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 N_TRIGRAMS = 1 << 24
+SLICE_BYTES = 1 << 20
+
+
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """A text column in runs of rows of about ``SLICE_BYTES``, each with its first row. The trigrams of a text
+    take many times its size, so long columns are worked through in such runs. A text is never cut."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    borders = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    for first, last in zip([0, *borders.tolist()], [*borders.tolist(), len(texts)]):
+        yield first, texts[first:last]
 
 
 def trigrams_by_row(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +54,11 @@ def trigrams(text: Column, wanted: np.ndarray | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def find(texts: pa.Array) -> pa.Array:
         flags = None if packed is None else np.unpackbits(packed).view(bool)
-        rows, codes = trigrams_by_row(texts, flags)
-        pairs = np.unique(rows.astype(np.int64) << 24 | codes)
+        pairs = []
+        for first, part in text_slices(texts):
+            rows, codes = trigrams_by_row(part, flags)
+            pairs.append(np.unique((rows + first).astype(np.int64) << 24 | codes))
+        pairs = np.concatenate(pairs)
         ends = np.searchsorted(pairs >> 24, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(ends.astype(np.int32), (pairs & (N_TRIGRAMS - 1)).astype(np.int32))
 

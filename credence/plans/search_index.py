@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from credence.functions.trigrams import N_TRIGRAMS, trigrams, trigrams_by_row
+from credence.functions.trigrams import N_TRIGRAMS, text_slices, trigrams, trigrams_by_row
 from credence.plans.explore import matches, searched_text
 from credence.sources import batches
 from credence.sources.tables import PREDICTION_COLUMNS, PREDICTIONS_SCHEMA
@@ -39,13 +39,13 @@ def _entries(rows: DataFrame) -> DataFrame:
     def find(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             files = part.column(0).dictionary_encode()
-            places, codes = trigrams_by_row(part.column(1))
-            numbers = files.indices.to_numpy()[places]
+            numbers = files.indices.to_numpy()
             for number in np.unique(numbers).tolist():
                 has = np.zeros(N_TRIGRAMS, bool)
-                has[codes[numbers == number]] = True
+                for _, texts in text_slices(part.column(1).filter(pa.array(numbers == number))):
+                    has[trigrams_by_row(texts)[1]] = True
                 found = np.flatnonzero(has).astype(np.int32)
-                yield pa.record_batch([found, [files.dictionary[number].as_py()] * len(found)], ["trigram", "file"])
+                yield pa.record_batch([pa.array(found), pa.repeat(files.dictionary[number], len(found))], ["trigram", "file"])
 
     return rows.select("file", searched_text("all")).mapInArrow(find, _ENTRIES_SCHEMA).distinct()
 

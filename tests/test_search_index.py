@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from credence.functions.trigrams import text_slices, trigrams_by_row
 from credence.plans import explore, search_index
 from credence.sources.tables import PREDICTIONS_SCHEMA, read_table
 from tests.conftest import normalise
@@ -52,3 +57,18 @@ def test_frequent_terms_and_empty_batches(spark, indexed, tmp_path, monkeypatch)
     search_index.add_to_index(spark.createDataFrame([], PREDICTIONS_SCHEMA), str(tmp_path / "empty"))
     assert search_index.search(spark, str(tmp_path / "empty"), "any").collect() == []
     assert search_index.search(spark, str(tmp_path / "none"), "any").collect() == []
+
+
+def test_trigrams_of_long_columns_take_bounded_memory():
+    texts = pa.array([None, "", *(f"{i} né " * 3000 for i in range(1000)), None])
+    rows, codes = [], []
+    tracemalloc.start()
+    for first, part in text_slices(texts[1:]):
+        found = trigrams_by_row(part)
+        rows.append(np.unique(found[0]) + first)
+        codes.append(np.unique(found[1]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * texts.nbytes
+    assert np.concatenate(rows).tolist() == list(range(1, 1001))
+    assert np.array_equal(np.unique(np.concatenate(codes)), np.unique(trigrams_by_row(texts)[1]))
