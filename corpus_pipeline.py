@@ -28,36 +28,38 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return with_quality(docs, model, "__quality").where(F.col("__quality") >= KEEP_SCORE).select(docs.columns)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own for each row."""
-    return written(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed_documents")
-
-
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row, that with the smallest id, of each group of near-equal texts.
 
-    Rows that share an id are told apart: of equal rows one is kept, and a row stays if only another
-    with its id is surplus. A NULL id comes after all others.
+    Rows that share an id are told apart by their text: of equal rows one is kept, and a row stays if only
+    another with its id is surplus. A NULL id comes after all others. Rows are named by a hash of id and
+    text, so no second copy of the texts is written.
     """
-    keyed = _keyed(docs)
-    groups = similar_groups(keyed.select(F.col("__row").alias("doc_id"), "text"))
-    linked = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__row"), "component_id")
-    linked = written(linked, "linked_rows")
-    members = linked.unionByName(linked.select(F.col("component_id").alias("__row"), "component_id").distinct())
-    members = keyed.select("__row", "doc_id").join(broadcast_if_small(written(members, "similar_rows")), "__row")
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed.select(F.col("__key").alias("doc_id"), "text")).where("n_shingles > 0")
+    linked = groups.groupBy(F.col("doc_id").alias("__key"), "component_id").agg(F.count("*").alias("copies"))
+    linked = written(linked.where("copies > 1 OR __key <> component_id"), "linked_texts")
+    members = linked.select("__key", "component_id").unionByName(
+        linked.select(F.col("component_id").alias("__key"), "component_id")).distinct()
+    rows = keyed.select("__key", "doc_id", F.monotonically_increasing_id().alias("__row"))
+    members = rows.join(broadcast_if_small(written(members, "similar_texts")), "__key")
     members = written(members, "similar_documents")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row")).alias("first"))
-    surplus = members.join(first, "component_id").where("__row <> first.__row").select("__row")
-    return keyed.join(broadcast_if_small(written(surplus, "surplus_rows")), "__row", "left_anti").select(docs.columns)
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row", "__key")).alias("first"))
+    surplus = members.join(first, "component_id").where("__key <> first.__key").select("__key").distinct()
+    kept = keyed.join(broadcast_if_small(written(surplus, "surplus_texts")), "__key", "left_anti")
+    repeated = broadcast_if_small(written(linked.where("copies > 1").select("__key"), "repeated_rows"))
+    once = kept.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])
+    return kept.join(repeated, "__key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no item of the folder's benchmark; rows are judged by their own text, whatever
     their ids."""
-    keyed = _keyed(docs)
-    leaks = leaked_passages(keyed.select(F.col("__row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    leaks = written(leaks.select(F.col("doc_id").alias("__row")).distinct(), "leaked_documents")
-    return keyed.join(broadcast_if_small(leaks), "__row", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("__key", F.xxhash64("text"))
+    leaks = leaked_passages(keyed.select(F.col("__key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = written(leaks.select(F.col("doc_id").alias("__key")).distinct(), "leaked_texts")
+    return keyed.join(broadcast_if_small(leaks), "__key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

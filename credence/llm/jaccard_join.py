@@ -275,24 +275,31 @@ def linked_in_tile(keys: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int,
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packed = set()
     for batch, grams, bounds in _sets(batches):
-        # Rows that share a doc_id may hold another text than the one the tile asks for.
-        asked = np.flatnonzero(_set_keys(grams, bounds) == batch.column("set_key").to_numpy())
+        # Rows that share a doc_id may hold another text than the one the tile asks for, or the same again.
+        asked = []
+        for i in np.flatnonzero(_set_keys(grams, bounds) == batch.column("set_key").to_numpy()).tolist():
+            place = batch.column("tile")[i].as_py(), batch.column("set_key")[i].as_py()
+            if place not in packed:
+                packed.add(place)
+                asked.append(i)
         sets = pa.array([grams[bounds[i]:bounds[i + 1]].tobytes() for i in asked], pa.binary())
-        yield pa.record_batch([*(batch.column(c).take(pa.array(asked)) for c in ("tile", "set_key")), sets],
+        yield pa.record_batch([*(batch.column(c).take(pa.array(asked, pa.int64())) for c in ("tile", "set_key")), sets],
                               ["tile", "set_key", "grams"])
 
 
 def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each tile; a tile's rows follow one another."""
+    """Compare the sets of each tile; a tile's rows follow one another, in order of their keys."""
     tile, keys, sets, links = None, [], [], []
     for batch in batches:
         for t, key, grams in zip(*(batch.column(c).to_pylist() for c in ("tile", "set_key", "grams"))):
             if t != tile:
                 links += linked_in_tile(np.array(keys), sets) if len(sets) > 1 else []
                 tile, keys, sets = t, [], []
-            keys.append(key)
-            sets.append(np.frombuffer(grams, np.uint64))
+            if not keys or key != keys[-1]:
+                keys.append(key)
+                sets.append(np.frombuffer(grams, np.uint64))
         yield _edge_batch(links)
         links = []
     yield _edge_batch(linked_in_tile(np.array(keys), sets) if len(sets) > 1 else [])
@@ -342,7 +349,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     tiles = broadcast_if_small(written(_tiles(members), "similar_tiles"))
     links = (docs.join(tiles, "doc_id").select("tile", "set_key", "text")
              .mapInArrow(_packed_sets, "tile string, set_key bigint, grams binary")
-             .repartition("tile").sortWithinPartitions("tile").mapInArrow(_tile_links, "a bigint, b bigint"))
+             .repartition("tile").sortWithinPartitions("tile", "set_key").mapInArrow(_tile_links, "a bigint, b bigint"))
     joined = components(links)
     groups = classes.join(joined.withColumnRenamed("node", "set_key"), "set_key")
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -19,6 +19,7 @@ from credence.llm.jaccard_join import similar_groups
 from credence.llm.language import train_language_model, with_language
 from credence.llm.line_crf import train_line_model, with_quality
 from credence.llm.spaced_seeds import leaked_passages
+from credence.llm.steps import written
 from credence.llm.temperature_mixing import mix_sources
 from credence.llm.text_likelihood import text_likelihoods
 from credence.llm.token_files import read_token_files, write_token_files
@@ -125,6 +126,28 @@ def test_near_duplicates_are_told_apart_by_row(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[2], rows[3]]
 
 
+def test_one_of_equal_rows_stays_but_all_empty_ones(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text, "x")] * 3 + [(6, "other", "x")] * 2 + [(7, "", "x")] * 2 + [(None, None, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[3], *rows[5:]], key=str)
+
+
+def test_filters_of_the_pipeline_write_no_copy_of_the_texts(spark, corpus, monkeypatch):
+    columns = set()
+
+    def noted(df, purpose):
+        columns.update(df.columns)
+        return written(df, purpose)
+
+    monkeypatch.setattr(corpus_pipeline, "written", noted)
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.drop_leaked):
+        assert stage(spark, docs, corpus).count() < docs.count()
+    assert columns and "text" not in columns
+
+
 def test_leaks_are_judged_by_row(spark, corpus):
     item = spark.read.parquet(f"{corpus}/benchmark.parquet").first().text
     rows = [(None, f"so {item} on"), (None, "clean"), (4, "clean too"), (4, item)]
