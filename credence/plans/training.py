@@ -76,7 +76,7 @@ def train_and_evaluate(prepared: DataFrame, model_path: str, report_path: str,
         "max_iter int, reg_param double, elastic_net_param double, mean_auc double, "
         "test_roc_auc double, test_accuracy double")
     versioned.write_version(report, f"{report_path}/summary")
-    versioned.write_version(M.grid_table(spark, result), f"{report_path}/grid")
+    versioned.write_version(M.grid_table(spark, result).coalesce(1), f"{report_path}/grid")
     if predictions_path is not None:
         run_id = int(time.time() * 1000)
         prediction_store.append_predictions(
