@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ END_ID = 2
 LEVEL = 1
 CACHED_WORDS = 600_000
 LONGEST_CACHED = 64
+# Letters before this code point have no form that joins with a neighbour.
+LATIN_END = 0x250
 
 _SKIPPABLE_IDS, _SKIPPABLE_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
@@ -43,44 +46,47 @@ _READ = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 class Encoder:
     """Encodes texts word by word and remembers words, for a tokenizer that drops white space and
-    lower-cases, and splits letters from punctuation before it merges anything."""
+    lower-cases, and splits letters from punctuation before it merges anything.
+
+    Such a tokenizer leaves a word of small Latin letters whole and unchanged, so its merging model gets
+    the word directly, in the spelling that the tokenizer would give it. All other words pass through the
+    whole tokenizer.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        letters = [c for c in map(chr, range(LATIN_END)) if c.isalpha() and tokenizer.normalizer.normalize_str(c) == c]
+        self.spelling = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+        self.letters = frozenset(letters)
+        self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         self.words = {"": b""}
 
     def _ids(self, word: str) -> bytes:
-        """The ids of a word as bytes; plain forms of it are looked up before the tokenizer.
+        """The ids of a word as bytes. Latin letters, also before punctuation, share those of their small form.
 
-        The tokenizer looks for control tokens such as ``<|endoftext|>`` before it lower-cases, so a
-        word that may hold one keeps its capitals.
+        The tokenizer looks for control tokens such as ``<|endoftext|>`` before it lower-cases, so all
+        other words reach it with their capitals.
         """
         known = self.words.get(word)
         if known is not None:
             return known
-        plain = word.lower() if word.isascii() and "<|" not in word else word
-        if len(plain) > 1 and plain[-1] in ".," and plain[:-1].lower()[-1].isalnum():
-            ids = self._ids(plain[:-1]) + self._ids(plain[-1])
-        elif plain != word:
-            ids = self._ids(plain)
+        stem = word.rstrip(punctuation)
+        small = stem.lower()
+        if small and (small.isascii() and small.isalpha() or self.letters.issuperset(small)):
+            ids = self.words.get(small)
+            if ids is None:
+                spelled = small if small.isascii() else small.translate(self.spelling)
+                ids = b"".join([self.packed[token.id] for token in self.model.tokenize(spelled)])
+                if len(small) <= LONGEST_CACHED:
+                    self.words[small] = ids
+            if stem != word:
+                ids += self._ids(word[len(stem):])
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= LONGEST_CACHED:
             self.words[word] = ids
         return ids
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words of small letters in one call, parted by commas, which stay tokens of their own."""
-        stems = {word.rstrip(".,") for word in words}
-        new = [w for w in stems if w.isalpha() and w == w.lower() and len(w) <= LONGEST_CACHED
-               and w not in self.words]
-        if new:
-            ids = np.array(self.tokenizer.encode(",".join(new) + ",", add_special_tokens=False).ids, "<u4")
-            ends = (4 * np.flatnonzero(ids == ids[-1])).tolist()
-            if len(ends) == len(new):
-                packed = ids.tobytes()
-                self.words.update((w, packed[a:b]) for w, a, b in zip(new, [0] + [e + 4 for e in ends], ends))
-
     def encode(self, text: str | None) -> bytes:
         """The ids of a text and its end, as little-endian unsigned 32-bit integers."""
         if len(self.words) > CACHED_WORDS:
@@ -88,8 +94,6 @@ class Encoder:
         parts = (text or "").replace("\n", " ").split(" ")
         found = list(map(self.words.get, parts))
         if None in found:
-            self._learn({word.lower() if word.isascii() else word
-                         for word, ids in zip(parts, found) if ids is None})
             found = [self._ids(word) if ids is None else ids for word, ids in zip(parts, found)]
         return b"".join(found) + END_ID.to_bytes(4, "little")
 

@@ -196,6 +196,19 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+def test_latin_words_take_the_short_way_to_the_same_ids():
+    from tokenizers import Tokenizer
+
+    from credence.llm.token_files import Encoder
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # The text, its control tokens included, is made up for the test.
+    encoder, text = Encoder(tokenizer), "Thenthon, ÉPAIER!! ciónños%%% (don't) Ǆ ΑΣ. <|ENDOFTEXT|> x<|endoftext|>. \u0130a o\u0301"
+    expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u4").tobytes()
+    assert encoder.encode(text) == expected
+    encoder.tokenizer = None  # words of Latin letters no longer need the whole tokenizer
+    encoder.encode("Anelle éier, Ñueque!! lavichaux%%% thenthon")
+
+
 def test_marginals_match_enumeration():
     scores, follow = np.array([0.3, -1.0, 2.0, 0.5]), np.array([[0.7, -0.2], [0.1, 0.4]])
     good, _ = marginals(scores, follow, np.array([0, 3, 3, 4]))
