@@ -17,7 +17,10 @@ HIDDEN = 24
 WINDOW = 24
 STREAMS = (64, 256)
 STREAM_TOKENS = 4096
-SLICE = 16_384
+SLICE = 4096
+GROUP = 512
+SHORT_RUN = 8
+SAFE_SCORE = 80.0  # its exponential, and the sum of many, fit 32-bit floats
 
 
 @dataclass
@@ -53,30 +56,48 @@ def new_network(counts: np.ndarray, seed: int = 0) -> Network:
     return net
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 def step(net: Network, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
     """The state after reading a token in each stream, and what backpropagation needs."""
-    given, kept = net.inputs[tokens], state @ net.state
-    gates = _sigmoid(given[:, :2 * HIDDEN] + kept[:, :2 * HIDDEN])
-    update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    fresh = np.tanh(given[:, 2 * HIDDEN:] + reset * kept[:, 2 * HIDDEN:])
-    return fresh + update * (state - fresh), (tokens, state, update, reset, fresh, kept[:, 2 * HIDDEN:])
-
-
-def _log_softmax(scores: np.ndarray, target: np.ndarray, with_chances: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the target in each last dimension and, if asked for, all probabilities less one
-    at the target: the gradient of its negative."""
-    scores -= scores.max(axis=-1, keepdims=True)
-    picked = np.take_along_axis(scores, target[..., None], axis=-1)[..., 0]
+    return _step(_by_gate(net.inputs[tokens]), _by_gate(net.state), state)
+
+
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    """A copy with a matrix for each of the three gates, so that each lies in one piece of memory."""
+    return np.ascontiguousarray(np.moveaxis(weights.reshape(*weights.shape[:-1], 3, HIDDEN), -2, -3))
+
+
+def _step(given: np.ndarray, recurrent: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """``step`` with the inputs and the weights of the state by gate."""
+    kept = state @ recurrent
+    gates = given[:2] + kept[:2]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    update, reset = gates
+    fresh = reset * kept[2]
+    fresh += given[2]
+    np.tanh(fresh, out=fresh)
+    after = state - fresh
+    after *= update
+    after += fresh
+    return after, (state, update, reset, fresh, kept[2])
+
+
+def _log_softmax(scores: np.ndarray, target: np.ndarray, weights: np.ndarray, with_chances: bool) -> np.ndarray:
+    """Log probability of the target in each row. If asked for, ``scores`` becomes all probabilities less
+    one at the target: the gradient of its negative. States lie between -1 and 1, so ``weights`` bound
+    the scores that they give."""
+    if np.abs(weights).sum(axis=-2).max() > SAFE_SCORE:
+        scores -= scores.max(axis=1, keepdims=True)
+    at = np.arange(len(scores)), target
+    picked = scores[at]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=-1)
+    total = scores @ np.ones(scores.shape[1], scores.dtype)
     if with_chances:
-        scores /= total[..., None]
-        np.put_along_axis(scores, target[..., None], np.exp(picked - np.log(total))[..., None] - 1, axis=-1)
-    return picked - np.log(total), scores
+        scores *= (1 / total)[:, None]
+        scores[at] -= 1
+    return picked - np.log(total)
 
 
 def predict(net: Network, states: np.ndarray, targets: np.ndarray, grads: Network | None = None
@@ -84,34 +105,47 @@ def predict(net: Network, states: np.ndarray, targets: np.ndarray, grads: Networ
     """Log probability of the target after each state; with ``grads``, also adds up the gradients
     of their negative sum and returns that of the states.
 
-    Classes with similar numbers of targets are computed together, padded to the largest of them.
+    States are sorted by the class of their target, so each class has one run of rows.
     """
     size, trained = net.words.shape[2], grads is not None
-    order = np.argsort(targets, kind="stable")
-    kind, place = np.divmod(targets[order], size)
-    ones = np.concatenate([states[order], np.ones((len(states), 1), np.float32)], axis=1)
-    logs, slopes = _log_softmax(ones @ net.classes, kind, trained)
-    back = None
+    kind = (targets // size).astype(np.min_scalar_type(len(net.words)))
+    order = np.argsort(kind, kind="stable")
+    kind, place = kind[order], targets[order] % size
+    ones = np.ones((len(states), HIDDEN + 1), states.dtype)
+    ones[:, :-1] = states[order]
+    scores = ones @ net.classes
+    logs = _log_softmax(scores, kind, net.classes, trained)
     if trained:
-        grads.classes += ones.T @ slopes
-        back = slopes @ net.classes[:-1].T
-    firsts = np.searchsorted(kind, np.arange(len(net.words) + 1))
-    counts = np.diff(firsts)
-    scale = np.frexp(counts)[1]
-    for group in np.unique(scale[counts > 0]):
-        kinds = np.flatnonzero(scale == group)
-        within = np.arange(counts[kinds].max()) < counts[kinds, None]
-        rows = np.where(within, firsts[kinds, None] + np.arange(within.shape[1]), firsts[kinds, None])
-        given, weights = ones[rows], net.words[kinds]
-        inner, slopes = _log_softmax(given @ weights, place[rows], trained)
-        logs[rows[within]] += inner[within]
-        if trained:
-            slopes *= within[..., None]
-            grads.words[kinds] += given.transpose(0, 2, 1) @ slopes
-            back[rows[within]] += (slopes @ weights[:, :-1].transpose(0, 2, 1))[within]
-    given = np.empty_like(order)
-    given[order] = np.arange(len(order))
-    return logs[given], None if back is None else back[given]
+        grads.classes += ones.T @ scores
+        back = scores @ net.classes[:-1].T
+    bounds = np.searchsorted(kind, np.arange(len(net.words) + 1)).tolist()
+    runs = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+    scores = np.empty((len(states), size), states.dtype)
+    for k, rows in runs:
+        np.matmul(ones[rows], net.words[k], out=scores[rows])
+    logs += _log_softmax(scores, place, net.words, trained)
+    found = np.empty_like(logs)
+    found[order] = logs
+    if not trained:
+        return found, None
+    for k, rows in runs:
+        grads.words[k] += ones[rows].T @ scores[rows]
+        back[rows] += scores[rows] @ net.words[k, :-1].T
+    slopes = np.empty_like(back)
+    slopes[order] = back
+    return found, slopes
+
+
+def _sum_runs(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows; ``first`` names the first row of each. Short runs are added up together."""
+    counts = np.diff(first, append=len(rows))
+    sums = rows[first]
+    for k in range(1, SHORT_RUN):
+        short = np.flatnonzero((counts > k) & (counts <= SHORT_RUN))
+        sums[short] += rows[first[short] + k]
+    for i in np.flatnonzero(counts > SHORT_RUN):
+        sums[i] = rows[first[i]:first[i] + counts[i]].sum(axis=0)
+    return sums
 
 
 def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end: int
@@ -122,36 +156,39 @@ def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end:
     Streams hold whole documents, each closed by ``end``; the state starts anew after it.
     """
     grads = Network(np.empty(0), *(np.zeros_like(x) for x in (net.state, net.classes, net.words)))
-    states, memory = [state], []
-    for now in tokens[:-1]:
-        state, kept = step(net, now, state * (now != end)[:, None])
+    given, recurrent = _by_gate(net.inputs[tokens[:-1]]), _by_gate(net.state)
+    carries = (tokens[:-1] != end)[..., None].astype(state.dtype)
+    states, memory = [], []
+    for t in range(len(given)):
+        state, kept = _step(given[t], recurrent, state * carries[t])
         states.append(state)
         memory.append(kept)
     targets = tokens[1:]
-    _, back = predict(net, np.concatenate(states[1:]), targets.ravel(), grads)
+    _, back = predict(net, np.concatenate(states), targets.ravel(), grads)
     back = back.reshape(len(targets), -1, HIDDEN)
-    before, update, reset, fresh, kept = (np.stack([m[i] for m in memory]) for i in range(1, 6))
-    to_fresh = (1 - update) * (1 - fresh ** 2)
-    to_update = (before - fresh) * update * (1 - update)
-    to_reset = kept * reset * (1 - reset)
-    carries = (tokens[:-1] != end)[..., None].astype(np.float32)
+    back_weights = np.ascontiguousarray(recurrent.transpose(0, 2, 1))
     carried = np.zeros_like(state)
-    d_given = np.empty((*targets.shape, 3 * HIDDEN), np.float32)
-    d_kept = np.empty_like(d_given)
+    slopes = np.empty((4, *back.shape), back.dtype)  # of update, reset, fresh, and the state's part of fresh
     for t in range(len(targets) - 1, -1, -1):
+        before, update, reset, fresh, kept = memory[t]
+        to_update, to_reset, to_fresh, to_kept = slopes[:, t]
         slope = back[t] + carried
-        d_fresh = slope * to_fresh[t]
-        d_given[t, :, :HIDDEN] = slope * to_update[t]
-        d_given[t, :, HIDDEN:2 * HIDDEN] = d_fresh * to_reset[t]
-        d_given[t, :, 2 * HIDDEN:] = d_fresh
-        d_kept[t, :, :2 * HIDDEN] = d_given[t, :, :2 * HIDDEN]
-        d_kept[t, :, 2 * HIDDEN:] = d_fresh * reset[t]
-        carried = (slope * update[t] + d_kept[t] @ net.state.T) * carries[t]
-    grads.state += before.reshape(-1, HIDDEN).T @ d_kept.reshape(-1, 3 * HIDDEN)
+        carried = slope * update
+        np.multiply(slope - carried, 1 - fresh * fresh, out=to_fresh)
+        np.multiply(carried * (1 - update), before - fresh, out=to_update)
+        np.multiply(to_fresh, reset, out=to_kept)
+        np.multiply(to_kept * (1 - reset), kept, out=to_reset)
+        carried += to_update @ back_weights[0]
+        carried += to_reset @ back_weights[1]
+        carried += to_kept @ back_weights[2]
+        carried *= carries[t]
+    slopes = slopes.reshape(4, -1, HIDDEN)
+    before = np.concatenate([m[0] for m in memory])
+    grads.state += np.concatenate([before.T @ slopes[i] for i in (0, 1, 3)], axis=1)
     read = tokens[:-1].ravel()
     order = np.argsort(read, kind="stable")
     distinct, first = np.unique(read[order], return_index=True)
-    grads.inputs = np.add.reduceat(d_given.reshape(len(read), -1)[order], first)
+    grads.inputs = _sum_runs(np.concatenate(slopes[:3], axis=1)[order], first)
     return grads, distinct, states[-1]
 
 
@@ -180,46 +217,66 @@ def train(net: Network, documents: list[np.ndarray], end: int, windows: int = 0,
             state = np.zeros((n_streams, HIDDEN), np.float32)
         grads, read, state = _window_gradients(net, streams[at:at + WINDOW + 1], state, end)
         pace = rate * min(1.0, 2 * (1 - done - share * k / (windows + 1)))
+        scale = math.sqrt(1 - 0.99 ** k)
         for n in names:
             gradient = getattr(grads, n)
-            gradient /= n_streams * WINDOW
+            gradient *= 0.1 / (n_streams * WINDOW)
             rows = read if n == "inputs" else slice(None)
             mean, square = first[n][rows], second[n][rows]
             mean *= 0.9
-            mean += 0.1 * gradient
+            mean += gradient
             square *= 0.99
-            square += 0.01 * np.square(gradient, out=gradient)
-            first[n][rows], second[n][rows] = mean, square
-            spread = np.sqrt(square / (1 - 0.99 ** k))
-            spread += 1e-6
-            getattr(net, n)[rows] -= pace / (1 - 0.9 ** k) * np.divide(mean, spread, out=spread)
+            square += np.square(gradient, out=gradient)
+            if n == "inputs":
+                first[n][rows], second[n][rows] = mean, square
+            change = np.sqrt(square, out=gradient)
+            change += 1e-6 * scale
+            np.divide(mean, change, out=change)
+            change *= pace * scale / (1 - 0.9 ** k)
+            getattr(net, n)[rows] -= change
     return net
 
 
 def log_likelihoods(net: Network, tokens: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
     """Natural log probability of each whole document, its end included.
 
-    Document i is ``tokens[bounds[i]:bounds[i + 1]]``. All documents advance together, the longest
-    first; states are kept for a window, its tokens are scored at once, and the last state goes on.
+    Document i is ``tokens[bounds[i]:bounds[i + 1]]``. Documents of similar length advance together, in
+    groups whose states fit a processor's cache.
     """
     lengths = np.diff(bounds) + 1  # with the end
+    starts = bounds[:-1] + np.arange(len(lengths))
+    tokens = np.insert(tokens, bounds[1:], end)
+    gates = _by_gate(net.inputs), _by_gate(net.state)
     order = np.argsort(-lengths, kind="stable")
-    starts, lengths = bounds[:-1][order], lengths[order]
-    totals = np.zeros(len(order))
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
-    tokens = np.append(tokens, end)
-    state, now = np.zeros((len(order), HIDDEN), np.float32), np.full(len(order), end)
+    found = np.empty(len(order))
+    for first in range(0, len(order), GROUP):
+        group = order[first:first + GROUP]
+        found[group] = _group_likelihoods(net, gates, tokens, starts[group], lengths[group], end)
+    return found
+
+
+def _group_likelihoods(net: Network, gates: tuple[np.ndarray, np.ndarray], tokens: np.ndarray, starts: np.ndarray,
+                       lengths: np.ndarray, end: int) -> np.ndarray:
+    """Log probability of each document of a group, the longest first.
+
+    States are kept for a window, its tokens are scored at once, and the last state goes on.
+    """
+    inputs, recurrent = gates
+    totals = np.zeros(len(lengths))
+    active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()
+    state, now = np.zeros((len(lengths), HIDDEN), np.float32), np.full(len(lengths), end)
     held: list[tuple[np.ndarray, np.ndarray]] = []
     n_held = 0
     for t, n in enumerate(active):
-        state, _ = step(net, now[:n], state[:n])
-        now = np.where(lengths[:n] - 1 > t, tokens[np.minimum(starts[:n] + t, len(tokens) - 1)], end)
+        state, _ = _step(inputs.take(now[:n], axis=1), recurrent, state[:n])
+        now = tokens[starts[:n] + t]
         held.append((state, now))
         n_held += n
         if n_held >= SLICE or t == len(active) - 1:
             logs, _ = predict(net, np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]))
-            totals += np.bincount(np.concatenate([np.arange(len(h[1])) for h in held]), logs, len(totals))
+            first = 0
+            for _, read in held:
+                totals[:len(read)] += logs[first:first + len(read)]
+                first += len(read)
             held, n_held = [], 0
-    found = np.empty(len(order))
-    found[order] = totals
-    return found
+    return totals

@@ -52,3 +52,21 @@ def test_whole_texts_equal_single_steps():
     found = lm.log_likelihoods(net, np.concatenate(texts), bounds, END)
     expected = [-_loss(net, np.concatenate([[END], text, [END]])[:, None]) for text in texts]
     assert np.allclose(found, expected, atol=1e-4)
+
+
+def test_groups_of_texts_and_large_weights_equal_single_steps(monkeypatch):
+    monkeypatch.setattr(lm, "GROUP", 2)
+    rng = np.random.default_rng(5)
+    net, texts = _network(), [rng.integers(0, 11, n) for n in (3, 40, 0, 9, 9)]
+    net.words *= 30
+    assert np.abs(net.words).sum(axis=1).max() > lm.SAFE_SCORE
+    bounds = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
+    expected = [-_loss(net, np.concatenate([[END], text, [END]])[:, None]) for text in texts]
+    assert np.allclose(lm.log_likelihoods(net, np.concatenate(texts), bounds, END), expected, atol=1e-4)
+
+
+def test_sums_of_short_and_long_runs():
+    counts = np.array([1, 2, lm.SHORT_RUN, lm.SHORT_RUN + 1, 1, 50])
+    first = np.cumsum(counts) - counts
+    rows = np.random.default_rng(6).normal(size=(counts.sum(), 3))
+    assert np.allclose(lm._sum_runs(rows, first), np.add.reduceat(rows, first))
