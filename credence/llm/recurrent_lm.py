@@ -17,10 +17,11 @@ HIDDEN = 24
 WINDOW = 24
 STREAMS = (64, 256)
 STREAM_TOKENS = 4096
-SLICE = 4096
+SLICE = 16_384
+BLOCK = 1024
 GROUP = 512
 SHORT_RUN = 8
-SAFE_SCORE = 80.0  # its exponential, and the sum of many, fit 32-bit floats
+SAFE_SCORE = 70.0  # its exponential, and weighted sums of many, fit 32-bit floats
 
 
 @dataclass
@@ -58,19 +59,30 @@ def new_network(counts: np.ndarray, seed: int = 0) -> Network:
 
 def step(net: Network, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
     """The state after reading a token in each stream, and what backpropagation needs."""
-    return _step(_by_gate(net.inputs[tokens]), _by_gate(net.state), state)
+    return _step(_read_inputs(net.inputs, tokens), _by_gate(net.state), state)
+
+
+def _read_inputs(inputs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The rows of some tokens as ``_by_gate`` gives them."""
+    gates = np.arange(3).reshape(-1, *[1] * tokens.ndim)
+    return _halved(inputs.reshape(-1, HIDDEN).take(tokens.astype(np.intp) * 3 + gates, axis=0))
 
 
 def _by_gate(weights: np.ndarray) -> np.ndarray:
     """A copy with a matrix for each of the three gates, so that each lies in one piece of memory."""
-    return np.ascontiguousarray(np.moveaxis(weights.reshape(*weights.shape[:-1], 3, HIDDEN), -2, -3))
+    return _halved(np.ascontiguousarray(np.moveaxis(weights.reshape(-1, 3, HIDDEN), 1, 0)))
+
+
+def _halved(gates: np.ndarray) -> np.ndarray:
+    """Halve the first two gates in place: their logistic function is computed as tanh(x / 2) / 2 + 1 / 2."""
+    gates[:2] *= 0.5
+    return gates
 
 
 def _step(given: np.ndarray, recurrent: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
     """``step`` with the inputs and the weights of the state by gate."""
     kept = state @ recurrent
     gates = given[:2] + kept[:2]
-    gates *= 0.5
     np.tanh(gates, out=gates)
     gates *= 0.5
     gates += 0.5
@@ -84,20 +96,24 @@ def _step(given: np.ndarray, recurrent: np.ndarray, state: np.ndarray) -> tuple[
     return after, (state, update, reset, fresh, kept[2])
 
 
-def _log_softmax(scores: np.ndarray, target: np.ndarray, weights: np.ndarray, with_chances: bool) -> np.ndarray:
-    """Log probability of the target in each row. If asked for, ``scores`` becomes all probabilities less
-    one at the target: the gradient of its negative. States lie between -1 and 1, so ``weights`` bound
-    the scores that they give."""
-    if np.abs(weights).sum(axis=-2).max() > SAFE_SCORE:
+def _log_softmax(scores: np.ndarray, target: np.ndarray, large: bool
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the target in each row, and the factor that makes ``scores`` the gradient of its
+    negative: all probabilities less one at the target. ``large`` scores are made smaller first."""
+    if large:
         scores -= scores.max(axis=1, keepdims=True)
-    at = np.arange(len(scores)), target
-    picked = scores[at]
+    at = np.arange(0, scores.size, scores.shape[1]) + target
+    picked = scores.take(at)
     np.exp(scores, out=scores)
     total = scores @ np.ones(scores.shape[1], scores.dtype)
-    if with_chances:
-        scores *= (1 / total)[:, None]
-        scores[at] -= 1
-    return picked - np.log(total)
+    scores.reshape(-1)[at] -= total
+    return picked - np.log(total), (1 / total)[:, None]
+
+
+def _gives_large_scores(weights: np.ndarray) -> bool:
+    """Whether scores may be too large for their exponentials. States lie between -1 and 1, so the
+    weights bound the scores that they give."""
+    return bool((np.ones(weights.shape[-2], weights.dtype) @ np.abs(weights)).max() > SAFE_SCORE)
 
 
 def predict(net: Network, states: np.ndarray, targets: np.ndarray, grads: Network | None = None
@@ -105,35 +121,44 @@ def predict(net: Network, states: np.ndarray, targets: np.ndarray, grads: Networ
     """Log probability of the target after each state; with ``grads``, also adds up the gradients
     of their negative sum and returns that of the states.
 
-    States are sorted by the class of their target, so each class has one run of rows.
+    States are sorted by the class of their target, so each class has one run of rows. They are taken
+    in blocks whose scores fit a processor's cache.
     """
     size, trained = net.words.shape[2], grads is not None
     kind = (targets // size).astype(np.min_scalar_type(len(net.words)))
     order = np.argsort(kind, kind="stable")
     kind, place = kind[order], targets[order] % size
     ones = np.ones((len(states), HIDDEN + 1), states.dtype)
-    ones[:, :-1] = states[order]
-    scores = ones @ net.classes
-    logs = _log_softmax(scores, kind, net.classes, trained)
-    if trained:
-        grads.classes += ones.T @ scores
-        back = scores @ net.classes[:-1].T
-    bounds = np.searchsorted(kind, np.arange(len(net.words) + 1)).tolist()
-    runs = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
-    scores = np.empty((len(states), size), states.dtype)
-    for k, rows in runs:
-        np.matmul(ones[rows], net.words[k], out=scores[rows])
-    logs += _log_softmax(scores, place, net.words, trained)
-    found = np.empty_like(logs)
-    found[order] = logs
-    if not trained:
-        return found, None
-    for k, rows in runs:
-        grads.words[k] += ones[rows].T @ scores[rows]
-        back[rows] += scores[rows] @ net.words[k, :-1].T
-    slopes = np.empty_like(back)
-    slopes[order] = back
-    return found, slopes
+    ones[:, :-1] = states.take(order, axis=0)
+    large = _gives_large_scores(net.classes), _gives_large_scores(net.words)
+    logs, slopes = np.empty(len(states), states.dtype), np.empty_like(states) if trained else None
+    for first in range(0, len(states), BLOCK):
+        block = slice(first, first + BLOCK)
+        given, found = ones[block], kind[block]
+        scores = given @ net.classes
+        logs[block], factor = _log_softmax(scores, found, large[0])
+        if trained:
+            grads.classes += (given * factor).T @ scores
+            back = scores @ net.classes[:-1].T
+            back *= factor
+        classes = range(int(found[0]), int(found[-1]) + 1)
+        cuts = [0, *np.searchsorted(found, np.array(classes, found.dtype), side="right").tolist()]
+        runs = [(k, slice(a, b)) for k, a, b in zip(classes, cuts, cuts[1:]) if a < b]
+        scores = np.empty((len(given), size), states.dtype)
+        for k, rows in runs:
+            np.matmul(given[rows], net.words[k], out=scores[rows])
+        more, factor = _log_softmax(scores, place[block], large[1])
+        logs[block] += more
+        if trained:
+            given, part = given * factor, np.empty_like(back)
+            for k, rows in runs:
+                grads.words[k] += given[rows].T @ scores[rows]
+                np.matmul(scores[rows], net.words[k, :-1].T, out=part[rows])
+            part *= factor
+            np.add(back, part, out=slopes[block])
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return logs[places], slopes.take(places, axis=0) if trained else None
 
 
 def _sum_runs(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -156,17 +181,20 @@ def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end:
     Streams hold whole documents, each closed by ``end``; the state starts anew after it.
     """
     grads = Network(np.empty(0), *(np.zeros_like(x) for x in (net.state, net.classes, net.words)))
-    given, recurrent = _by_gate(net.inputs[tokens[:-1]]), _by_gate(net.state)
-    carries = (tokens[:-1] != end)[..., None].astype(state.dtype)
+    given, recurrent = _read_inputs(net.inputs, tokens[:-1]), _by_gate(net.state)
+    anew = [np.flatnonzero(ended) for ended in tokens[:-1] == end]
     states, memory = [], []
-    for t in range(len(given)):
-        state, kept = _step(given[t], recurrent, state * carries[t])
+    for t, ended in enumerate(anew):
+        if len(ended):
+            state = state.copy()
+            state[ended] = 0
+        state, kept = _step(given[:, t], recurrent, state)
         states.append(state)
         memory.append(kept)
     targets = tokens[1:]
     _, back = predict(net, np.concatenate(states), targets.ravel(), grads)
     back = back.reshape(len(targets), -1, HIDDEN)
-    back_weights = np.ascontiguousarray(recurrent.transpose(0, 2, 1))
+    back_weights = np.ascontiguousarray(net.state.T).reshape(3, HIDDEN, HIDDEN)
     carried = np.zeros_like(state)
     slopes = np.empty((4, *back.shape), back.dtype)  # of update, reset, fresh, and the state's part of fresh
     for t in range(len(targets) - 1, -1, -1):
@@ -181,15 +209,17 @@ def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end:
         carried += to_update @ back_weights[0]
         carried += to_reset @ back_weights[1]
         carried += to_kept @ back_weights[2]
-        carried *= carries[t]
+        carried[anew[t]] = 0
     slopes = slopes.reshape(4, -1, HIDDEN)
     before = np.concatenate([m[0] for m in memory])
     grads.state += np.concatenate([before.T @ slopes[i] for i in (0, 1, 3)], axis=1)
     read = tokens[:-1].ravel()
     order = np.argsort(read, kind="stable")
-    distinct, first = np.unique(read[order], return_index=True)
-    grads.inputs = _sum_runs(np.concatenate(slopes[:3], axis=1)[order], first)
-    return grads, distinct, states[-1]
+    read = read[order]
+    first = np.flatnonzero(np.concatenate([[True], read[1:] != read[:-1]]))
+    rows = slopes.reshape(-1, HIDDEN).take(order[:, None] + len(order) * np.arange(3), axis=0)
+    grads.inputs = _sum_runs(rows.reshape(len(order), -1), first)
+    return grads, read[first], states[-1]
 
 
 def train(net: Network, documents: list[np.ndarray], end: int, windows: int = 0, done: float = 0.0,
@@ -202,7 +232,8 @@ def train(net: Network, documents: list[np.ndarray], end: int, windows: int = 0,
     ``share`` that starts when ``done`` of it is over.
     """
     rng = np.random.default_rng(seed)
-    text = np.concatenate([[end], *(np.append(documents[i], end) for i in rng.permutation(len(documents)))])
+    closing = np.array([end], np.min_scalar_type(len(net.inputs)))
+    text = np.concatenate([closing, *(part for i in rng.permutation(len(documents)) for part in (documents[i], closing))])
     n_streams = min(max(len(text) // STREAM_TOKENS, STREAMS[0]), STREAMS[1])
     per_pass = max(-(-(len(text) - 1) // (n_streams * WINDOW)), 1)
     # Each stream ends with the token that the next begins with, so that every token is predicted.

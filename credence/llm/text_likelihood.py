@@ -10,7 +10,7 @@ it side by side, each on its part of the texts, and between rounds the copies ar
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ PIECE_WEIGHTS = 65_536
 WINDOW_WORDS = 2_000_000
 # The text whose rare words one task keeps apart by their hash.
 BUCKET_BYTES = 1 << 25
+FIRST_BITS = 18
 
 _COUNTED = "bucket int, words binary, counts binary"
 _SCORED = ("row_key bigint, doc_id bigint, n_tokens bigint, n_known bigint, log_all double, log_other double, "
@@ -105,10 +106,11 @@ def _fit(docs: DataFrame, words: np.ndarray, counts: np.ndarray) -> lm.Network:
     cuts = np.cumsum([math.prod(shape) for shape in shapes])[:-1]
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _numberer(words, other)
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column("text")):
                 found, _, bounds = word_hashes(data, offsets)
-                tokens = _numbers(found, words, other).astype(np.min_scalar_type(other))
+                tokens = numbers(found)
                 rows = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.record_batch([batch.column("round").slice(first, last - first),
                                        pa.array(rows, pa.binary())], ["round", "tokens"])
@@ -151,13 +153,37 @@ def _mean_weights(copies: pa.Table) -> pa.Table:
                      "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
 
 
-def _numbers(found: np.ndarray, words: np.ndarray, other: int) -> np.ndarray:
-    """Token numbers of word hashes: the place among ``words`` in order of frequency, or ``other``."""
-    if not len(words):
-        return np.full(len(found), other)
+def _finder(words: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives for each of some word hashes whether it is among ``words``, which are sorted, and where.
+
+    The search starts at the first word with the same leading bits; hashes are spread evenly, so few share them.
+    """
+    shift, last = np.uint64(64 - FIRST_BITS), len(words) - 1
+    sizes = np.bincount((words >> shift).astype(np.int64), minlength=1 << FIRST_BITS)
+    starts = np.minimum(np.cumsum(sizes) - sizes, max(last, 0)).astype(np.int32)
+
+    def find(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = starts.take((found >> shift).astype(np.int64))
+        if last < 0:
+            return np.zeros(len(found), bool), at
+        for _ in range(sizes.max() - 1):
+            at += words.take(at) < found
+            np.minimum(at, last, out=at)
+        return words.take(at) == found, at
+
+    return find
+
+
+def _numberer(words: np.ndarray, other: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from word hashes to token numbers: the place among ``words`` in order of frequency, or ``other``."""
     order = np.argsort(words)
-    at = np.minimum(np.searchsorted(words[order], found), len(words) - 1)
-    return np.where(words[order][at] == found, order[at], other)
+    find, numbers = _finder(words[order]), np.append(order, other).astype(np.min_scalar_type(other))
+
+    def number(found: np.ndarray) -> np.ndarray:
+        known, at = find(found)
+        return numbers.take(np.where(known, at, len(order)))
+
+    return number
 
 
 def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
@@ -193,20 +219,22 @@ def text_likelihoods(docs: DataFrame, training: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, times, modelled, rank, weights = shared.value
         network = lm.Network(**weights)
-        logs = np.log10(times + SMOOTHING)
+        find = _finder(frequent)
+        # Words that are not frequent have the place after the last.
+        logs = np.append(np.log10(times + SMOOTHING), 0.0)
+        numbers = np.append(np.where(modelled, rank, other), other).astype(np.int32)
         next_key = TaskContext.get().partitionId() << 31
         for batch in batches:
             tokens, counts, rows = [], [], []
             for first, last, data, offsets in text_chunks(batch.column("text")):
                 words, _, bounds = word_hashes(data, offsets)
                 text = np.repeat(np.arange(last - first), np.diff(bounds))
-                at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
-                common = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
-                known = common & modelled[at] if len(frequent) else common
-                tokens.append(np.where(known, rank[at], other).astype(np.int32) if len(frequent)
-                              else np.full(len(words), other, np.int32))
+                common, at = find(words)
+                at = np.where(common, at, len(frequent))
+                tokens.append(numbers.take(at))
+                known = tokens[-1] != other
                 counts.append(np.diff(bounds))
-                value = np.where(common, logs[at], 0.0) if len(frequent) else np.zeros(len(words))
+                value = logs.take(at)
                 n = last - first
                 keys = next_key + np.arange(n)
                 next_key += n

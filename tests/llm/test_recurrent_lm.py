@@ -70,3 +70,13 @@ def test_sums_of_short_and_long_runs():
     first = np.cumsum(counts) - counts
     rows = np.random.default_rng(6).normal(size=(counts.sum(), 3))
     assert np.allclose(lm._sum_runs(rows, first), np.add.reduceat(rows, first))
+
+
+def test_blocks_of_states_give_the_same_gradients(monkeypatch):
+    rng = np.random.default_rng(7)
+    net, tokens = _network(), rng.integers(0, 12, (9, 6))
+    whole, read, _ = lm._window_gradients(net, tokens, np.zeros((6, lm.HIDDEN)), END)
+    monkeypatch.setattr(lm, "BLOCK", 5)
+    parts, same, _ = lm._window_gradients(net, tokens, np.zeros((6, lm.HIDDEN)), END)
+    assert np.array_equal(read, same)
+    assert all(np.allclose(getattr(whole, name), getattr(parts, name)) for name in vars(whole))
