@@ -18,7 +18,7 @@ WINDOW = 24
 STREAMS = (64, 256)
 STREAM_TOKENS = 4096
 SLICE = 16_384
-BLOCK = 1024
+BLOCK = 352
 GROUP = 512
 SHORT_RUN = 8
 SAFE_SCORE = 70.0  # its exponential, and weighted sums of many, fit 32-bit floats
@@ -210,9 +210,8 @@ def _window_gradients(net: Network, tokens: np.ndarray, state: np.ndarray, end:
         carried += to_reset @ back_weights[1]
         carried += to_kept @ back_weights[2]
         carried[anew[t]] = 0
-    slopes = slopes.reshape(4, -1, HIDDEN)
-    before = np.concatenate([m[0] for m in memory])
-    grads.state += np.concatenate([before.T @ slopes[i] for i in (0, 1, 3)], axis=1)
+    before = np.stack([m[0].T for m in memory])  # by step: small products are quicker than one long one
+    grads.state += np.concatenate([(before @ slopes[i]).sum(axis=0) for i in (0, 1, 3)], axis=1)
     read = tokens[:-1].ravel()
     order = np.argsort(read, kind="stable")
     read = read[order]
