Split updates: read the corpus twice instead of four times

Symptom: update_splits_from_feed read the corpus four times to find what a delivery changes, and shuffled all of its text in three of them, to keep a few articles.
Evidence: On 72,000 articles, three semi joins on ids shuffled 79, 92 and 79 MB of the job's 458 MB, because Spark could not tell beforehand how few ids there were.
Fix: One pass hashes title and content to find the affected ids; they are written, so that Spark can broadcast them where they are few, and a second pass reads only the needed columns of those articles. Merging a feed takes the columns to keep.
Effect: at 1 GB of input CPU 482 -> 404 s, shuffle 2.41 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 238 -> 238 MB; at 6 GB of input CPU 1294 -> 1020 s, shuffle 27.16 -> 12.20 GB, spill 0.00 -> 0.00 GB, read 19.41 -> 13.03 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 420 -> 398 s, shuffle 2.41 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 238 -> 238 MB.

@@ -8,6 +8,7 @@ compares. ``apply_changes`` then brings the written splits from the one state to
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from credence.sources import versioned
 from credence.sources.splits import read_splits, write_splits
 
 ADDED, REMOVED, REPLACED = "added", "removed", "replaced"
+_VERSION_COLUMNS = (*ARTICLE_COLUMNS, "updated_at")
 
 
 def resolved_splits(corpus: DataFrame) -> DataFrame:
@@ -26,25 +28,40 @@ def resolved_splits(corpus: DataFrame) -> DataFrame:
     return prepare_splits(latest_article_versions(corpus))
 
 
-def _revised(corpus: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """The articles that the feed carries, as they were (``after`` is false) and as they become."""
-    known = corpus.join(feed_rows.select("id").distinct(), "id", "left_semi")
-    was = latest_article_versions(known).select(*ARTICLE_COLUMNS, F.lit(False).alias("after"))
-    return was.unionByName(merge_feed_into_corpus(known, feed_rows).select(*ARTICLE_COLUMNS, F.lit(True).alias("after")))
+def _pairs(versions: DataFrame) -> DataFrame:
+    """The id and a hash of the title and content of each row that has both; others never reach a split."""
+    complete = F.col("title").isNotNull() & F.col("content").isNotNull()
+    return versions.where(complete).select("id", F.xxhash64(*DEDUP_KEYS).alias("pair"))
 
 
-def _rivals(corpus: DataFrame, revised: DataFrame) -> DataFrame:
-    """Newest versions of all other articles that may share their title and content with a revised one.
+def _affected_ids(corpus: DataFrame, feed_rows: DataFrame, work: str) -> DataFrame:
+    """Ids of the articles that the feed carries (``delivered`` is true) and of their rivals: all others that
+    may share their title and content with one of them, before or after its revision.
 
-    Some may not, where only an older version does or hashes collide. They are the same before and
-    after, so they make no difference.
+    Some rivals may share nothing, where only an older version does or hashes collide. They are the same before
+    and after, so they make no difference.
     """
-    pair = F.xxhash64(*DEDUP_KEYS).alias("pair")
-    complete = F.col("title").isNotNull() & F.col("content").isNotNull()  # others never reach a split
-    pairs = revised.where(complete).select(pair).distinct()
-    ids = corpus.where(complete).select("id", pair).join(pairs, "pair", "left_semi").select("id").distinct()
-    ids = ids.join(revised.select("id").distinct(), "id", "left_anti")
-    return latest_article_versions(corpus.join(ids, "id", "left_semi")).select(*ARTICLE_COLUMNS)
+    delivered = feed_rows.select("id", F.lit(True).alias("delivered")).distinct()
+    pairs = _pairs(corpus).persist(StorageLevel.DISK_ONLY)
+    try:
+        revised = pairs.join(delivered, "id", "left_semi").union(_pairs(feed_rows)).select("pair").distinct()
+        revised = versioned.write_version(revised, f"{work}/pairs")
+        rivals = pairs.join(revised, "pair", "left_semi").select("id", F.lit(False).alias("delivered"))
+        ids = delivered.union(rivals).groupBy("id").agg(F.max("delivered").alias("delivered"))
+        return versioned.write_version(ids, f"{work}/ids")
+    finally:
+        pairs.unpersist()
+
+
+def _affected_articles(corpus: DataFrame, feed_rows: DataFrame, work: str) -> DataFrame:
+    """Newest corpus version of each article that the feed can affect, with ``delivered`` and its time as text.
+
+    The corpus is read twice: for the hashes that tell the ids, and for the text of those ids alone. Hashes and
+    ids are written first, so that Spark knows their size and can broadcast them instead of shuffling the corpus.
+    """
+    affected = corpus.join(_affected_ids(corpus, feed_rows, work), "id")
+    latest = latest_article_versions(affected, [F.col("updated_at").alias("time"), F.col("delivered")])
+    return latest.select(*ARTICLE_COLUMNS, F.col("time").alias("updated_at"), "delivered")
 
 
 def split_changes(corpus: DataFrame, valid_feed_rows: DataFrame, work: str) -> DataFrame:
@@ -54,12 +71,12 @@ def split_changes(corpus: DataFrame, valid_feed_rows: DataFrame, work: str) -> D
     those of the splits afterwards, or before for removed rows. Intermediate tables and the result are
     written under the folder ``work``. A feed that the corpus already holds gives no rows.
     """
-    feed_rows = versioned.write_version(valid_feed_rows, f"{work}/feed_rows")
-    revised = versioned.write_version(_revised(corpus, feed_rows), f"{work}/revised")
-    rivals = versioned.write_version(_rivals(corpus, revised), f"{work}/rivals")
-    was, now = (prepare_splits(revised.where(state).select(*ARTICLE_COLUMNS).unionByName(rivals))
-                .select(*DEDUP_KEYS, F.struct("id", "type", "split").alias(name))
-                for name, state in (("was", "NOT after"), ("now", "after")))
+    feed_rows = versioned.write_version(valid_feed_rows.select("file_id", "row_no", *_VERSION_COLUMNS), f"{work}/feed_rows")
+    before = versioned.write_version(_affected_articles(corpus, feed_rows, work), f"{work}/affected")
+    revised = merge_feed_into_corpus(before.where("delivered"), feed_rows, _VERSION_COLUMNS)
+    after = revised.unionByName(before.where("NOT delivered").select(*_VERSION_COLUMNS))
+    was, now = (prepare_splits(articles).select(*DEDUP_KEYS, F.struct("id", "type", "split").alias(name))
+                for name, articles in (("was", before), ("now", after)))
     differing = was.join(now, list(DEDUP_KEYS), "full_outer").where(~F.col("was").eqNullSafe(F.col("now")))
     change = F.when(F.col("was").isNull(), ADDED).when(F.col("now").isNull(), REMOVED).otherwise(REPLACED)
     row = F.coalesce("now", "was")
